@@ -1,0 +1,66 @@
+"""Weighted sums of term counts, for many linear models at once.
+
+SQL has neither a hashed lookup inside a row nor a product of a sparse vector and a matrix. Spelling
+them out with higher-order functions, or with an explode and a join, costs two to three times the
+CPU of these Arrow kernels, and the join also shuffles every comment. The kernels are closures over
+broadcast weights, so workers don't need this package installed.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from threadlens.functions.text import MAX_GRAM, words_and_breaks
+from threadlens.functions.vectors import nonzero_indices, nonzero_values
+
+_DOUBLES = pa.list_(pa.float64())
+
+
+def text_products(
+    spark: SparkSession, text: Column, terms: list[str], weights: np.ndarray
+) -> Column:
+    """Per model, the sum of `weights[model, term]` over the `feature_tokens` of a text."""
+    shipped = spark.sparkContext.broadcast((pa.array(terms, pa.string()), weights))
+
+    @F.arrow_udf("array<double>")
+    def products(texts: pa.Array) -> pa.Array:
+        known_terms, models = shipped.value
+        row_of_word = pc.list_parent_indices(texts).to_numpy()
+        words = texts.flatten()
+        words = pc.if_else(pc.equal(words, ""), None, words)
+        link = pa.scalar("_", words.type)
+
+        grams, tokens, rows = words, [], []
+        for reach in range(MAX_GRAM):
+            if reach:
+                grams = pc.binary_join_element_wise(grams[:-1], words[reach:], link)
+            row = row_of_word[reach:]
+            whole = np.asarray(grams.is_valid()) & (row == row_of_word[: len(row)])
+            without_grams = np.flatnonzero(np.bincount(row[whole], minlength=len(texts)) == 0)
+            tokens += [grams.filter(whole), pa.array([""] * len(without_grams), words.type)]
+            rows += [row[whole], without_grams]
+
+        term = pc.index_in(pa.concat_arrays(tokens), known_terms).fill_null(-1).to_numpy()
+        row, term = np.concatenate(rows)[term >= 0], term[term >= 0]
+        sums = np.column_stack([np.bincount(row, model[term], len(texts)) for model in models])
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), len(models)).cast(_DOUBLES)
+
+    return products(words_and_breaks(text))
+
+
+def vector_products(spark: SparkSession, vector: str, group: Column, weights: np.ndarray) -> Column:
+    """Per model of the row's `group`, the dot product of `weights[group, model]` and a vector."""
+    shipped = spark.sparkContext.broadcast(weights.swapaxes(0, 1))
+
+    @F.arrow_udf("array<double>")
+    def products(groups: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        models = shipped.value
+        row = pc.list_parent_indices(indices).to_numpy()
+        cell = groups.to_numpy()[row], indices.flatten().to_numpy()
+        count = values.flatten().to_numpy()
+        sums = np.column_stack([np.bincount(row, m[cell] * count, len(groups)) for m in models])
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), len(models)).cast(_DOUBLES)
+
+    return products(group, nonzero_indices(vector), nonzero_values(vector))
