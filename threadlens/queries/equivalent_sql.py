@@ -1,26 +1,28 @@
 """Plain DuckDB SQL that states what a query returns. The tests compare each query with it.
 
 `sql/<query>.sql` holds one statement, and `sql/steps/` the steps that several of them share. A
-statement reads the tables, and any other statement or step by its name.
+statement reads the tables, and any other statement or step by its name. They are written to be
+obviously right on small data, not to be fast.
 """
 
 import re
+from collections.abc import Iterable
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def statements(folder: Path = SQL_FOLDER) -> dict[str, str]:
-    """Each statement in `folder` by name, with what it builds on as common table expressions."""
-    paths = sorted(folder.glob("*.sql"))
-    texts = {path.stem: path.read_text().strip() for path in (*SQL_FOLDER.rglob("*.sql"), *paths)}
+def statements(paths: Iterable[Path] | None = None) -> dict[str, str]:
+    """Runnable SQL by name, for all queries or for the given files."""
+    wanted = sorted(SQL_FOLDER.glob("*.sql") if paths is None else paths)
+    texts = {path.stem: path.read_text("utf-8") for path in (*SQL_FOLDER.rglob("*.sql"), *wanted)}
 
-    def needs(name: str) -> list[str]:
-        used = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]) if other in texts]
-        return list(dict.fromkeys([step for other in used for step in needs(other)] + [name]))
+    def steps(name: str) -> list[str]:
+        used = filter(texts.__contains__, re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]))
+        return list(dict.fromkeys([step for other in used for step in steps(other)] + [name]))
 
-    def complete(name: str) -> str:
-        steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]}\n)" for step in needs(name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+    def runnable(name: str) -> str:
+        tables = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in steps(name))
+        return f"WITH {tables}\nSELECT * FROM {name}"
 
-    return {path.stem: complete(path.stem) for path in paths}
+    return {path.stem: runnable(path.stem) for path in wanted}
