@@ -11,55 +11,47 @@ MARKS = ".,?!:;"
 SYMBOLS = "*(){}[]<>/+=_~`'\"@#$%^&"
 
 MAX_GRAM = 3
+# Stands in for the n-grams of a size that a text is too short for, so a model can weigh shortness.
+FILLER = ""
 
 
 def _escaped(characters: str) -> str:
     return "".join("\\" + character for character in characters)
 
 
-# Java tests a class of single Latin-1 characters with one table lookup, but a class with ranges
-# range by range. So the rare wide spaces are replaced first and stay out of the busy patterns.
+# Unicode white space and the four ASCII separators: those within Latin-1, and those beyond it.
 _SPACE = r" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0"
-_WIDE_SPACE = r"[\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WIDE_SPACE = r"\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_ANY_SPACE = _SPACE + _WIDE_SPACE
 _EDGE = _escaped(MARKS + SYMBOLS)
 
 # In both link patterns the second branch steps over a near miss and keeps it. Without it the
 # search would start again at each `[` or `http` of a long run, which takes quadratic time.
 _MARKDOWN_LINK = r"\[([^\]]*+)\]\([^)]*+\)|(\[[^\]]*+(?:\]\([^)]*+\z)?)"
-_BARE_LINK = rf"http[^{_SPACE}][^{_SPACE}.]*+\.[^{_SPACE}]++|(http[^{_SPACE}]*+)"
+_BARE_LINK = rf"http[^{_ANY_SPACE}][^{_ANY_SPACE}.]*+\.[^{_ANY_SPACE}]++|(http[^{_ANY_SPACE}]*+)"
 
 # A word (group 1) runs from the first to the last character of a token that is no mark or symbol.
 _WORD_OR_MARK = rf"([^{_SPACE}{_EDGE}][^{_SPACE}]*(?<![{_EDGE}]))|[{_escaped(MARKS)}]"
 
 
-def _plain_spaces(text: Column) -> Column:
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, _WIDE_SPACE, " "))
-
-
-def _link_labels_only(text: Column) -> Column:
-    replaced = F.regexp_replace(text, _MARKDOWN_LINK, "$1$2")
-    return F.when(text.contains("]("), replaced).otherwise(text)
-
-
-def _without_bare_links(text: Column) -> Column:
-    return F.when(text.contains("http"), F.regexp_replace(text, _BARE_LINK, "$1")).otherwise(text)
+def normalized(text: Column) -> Column:
+    """The text in lower case, with markdown links reduced to their label and bare links removed."""
+    for sign, link, kept in (("](", _MARKDOWN_LINK, "$1$2"), ("http", _BARE_LINK, "$1")):
+        text = F.when(text.contains(sign), F.regexp_replace(text, link, kept)).otherwise(text)
+    return F.lower(text)
 
 
-def _extract(text: Column, group: int) -> Column:
-    for step in (_plain_spaces, _link_labels_only, _without_bare_links):
-        text = bind(text, step)
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_MARK), group)
+def _words_and_marks(text: Column, group: int) -> Column:
+    # Java tests a class of single Latin-1 characters with one table lookup, but a class with ranges
+    # range by range. So the rare wide spaces are replaced first and stay out of the busy pattern.
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.when(is_ascii, text).otherwise(F.regexp_replace(text, f"[{_WIDE_SPACE}]", " "))
+    return F.regexp_extract_all(bind(plain, normalized), F.lit(_WORD_OR_MARK), group)
 
 
 def clean_tokens(text: Column) -> Column:
     """The lower-case words and marks of a text in order, without links and edge symbols."""
-    return _extract(text, 0)
-
-
-def words_and_breaks(text: Column) -> Column:
-    """`clean_tokens` with an empty string in place of each mark."""
-    return _extract(text, 1)
+    return _words_and_marks(text, 0)
 
 
 def clean_text(text: Column) -> Column:
@@ -79,17 +71,16 @@ def ngram_lists(text: Column, max_gram: int = MAX_GRAM) -> Column:
 
         return F.array_compact(words if size == 1 else F.transform(words, starting_at))
 
+    def lists(words: Column) -> Column:
+        return F.when(words.isNotNull(), F.array(*[grams(words, n + 1) for n in range(max_gram)]))
+
     # A mark leaves a null among the words, and `concat` voids every n-gram that touches a null.
-    words = F.transform(words_and_breaks(text), lambda word: F.when(word != "", word))
-    return bind(words, lambda bound: F.array(*[grams(bound, n + 1) for n in range(max_gram)]))
+    return bind(F.transform(_words_and_marks(text, 1), lambda w: F.when(w != "", w)), lists)
 
 
 def feature_tokens(text: Column, max_gram: int = MAX_GRAM) -> Column:
-    """The tokens that classifiers count: all n-gram lists end to end.
-
-    An empty list leaves one empty string, which lets a model weigh the shortness of a text.
-    """
-    filler = F.array(F.lit(""))
+    """The tokens that classifiers count: all n-gram lists end to end, `FILLER` for an empty one."""
+    filler = F.array(F.lit(FILLER))
     return F.flatten(
         F.transform(
             ngram_lists(text, max_gram),

@@ -1,10 +1,15 @@
-"""Expressions over the sparse count vectors of Spark ML."""
+"""Expressions over the sparse count vectors of Spark ML, for which SQL has no functions."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadlens.functions.counting import matrix_rows
+
 
 def nonzero_indices(vector: str) -> Column:
     """The positions of a sparse vector's cells, ascending."""
@@ -26,3 +31,29 @@ def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     )
     encoded = F.to_json(F.struct(layout.alias("vector")))
     return F.from_json(encoded, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def terms_at(spark: SparkSession, indices: Column, terms: list[str]) -> Column:
+    """The `terms` that a list of positions stands for."""
+    shipped = spark.sparkContext.broadcast(pa.array(terms, pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def spelled_out(lists: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(lists.offsets, shipped.value.take(lists.values))
+
+    return spelled_out(indices)
+
+
+def vector_products(spark: SparkSession, vector: str, group: Column, weights: np.ndarray) -> Column:
+    """Per model of the row's `group`, the dot product of `weights[group, model]` and a vector."""
+    shipped = spark.sparkContext.broadcast(weights.swapaxes(0, 1))
+
+    @F.arrow_udf("array<double>")
+    def products(groups: pa.Array, indices: pa.Array, values: pa.Array) -> pa.Array:
+        row = pc.list_parent_indices(indices).to_numpy()
+        cell = groups.to_numpy()[row], indices.flatten().to_numpy()
+        count = values.flatten().to_numpy()
+        sums = [np.bincount(row, model[cell] * count, len(groups)) for model in shipped.value]
+        return matrix_rows(np.column_stack(sums))
+
+    return products(group, nonzero_indices(vector), nonzero_values(vector))

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.functions.dates import utc_date, utc_month
 from threadlens.operators.comments import has_known_author
 from threadlens.operators.scoring import Model, score
-from threadlens.operators.terms import ngram_rows
+from threadlens.operators.terms import is_ngram, token_tallies, tokens_where
 from threadlens.operators.totals import by_tag, count_flags, share, totals_by
 from threadlens.tags import TAGS
 
@@ -72,18 +73,24 @@ def score_percentiles(
 def frequent_ngrams(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Per n-gram size, all terms above `min_share` of the tokens, and none below half of it.
 
-    The frequent-items sketch is sized so that no count is off by a quarter of `min_share`, and
-    terms are reported from the middle of the undecided band upwards.
+    This is lossy counting. Where a term has at most a quarter of `min_share` of a batch, its tokens
+    count only towards the total. That keeps the long tail out of the shuffle, and leaves no count
+    short by more than a quarter of `min_share` of the total.
     """
-    candidates, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    top = F.call_function("approx_top_k", F.col("term"), F.lit(candidates), F.lit(tracked))
+    slack = min_share / 4
+    is_notable = F.col("n_tokens") > slack * F.col("n_in_batch")
+    counts = (
+        token_tallies(comments)
+        .where(is_ngram())
+        .groupBy("gram_size", F.when(is_notable, F.col("term")).alias("term"))
+        .agg(F.sum("n_tokens").alias("occurrences"))
+    )
+    counts = materialize(counts, "ngram-counts")
+    totals = counts.groupBy("gram_size").agg(F.sum("occurrences").alias("total"))
     return (
-        ngram_rows(comments)
-        .dropna(subset="term")
-        .groupBy("gram_size")
-        .agg(top.alias("top"), F.count("*").alias("total"))
-        .select("gram_size", F.inline("top").alias("term", "occurrences"), "total")
-        .where(F.col("occurrences") >= 0.75 * min_share * F.col("total"))
+        counts.dropna(subset="term")
+        .join(F.broadcast(totals), "gram_size")
+        .where(F.col("occurrences") > (min_share - slack) * F.col("total"))
     )
 
 
@@ -92,11 +99,11 @@ def vocabulary_growth(comments: DataFrame) -> DataFrame:
     dated = comments.select(utc_month(), "body").dropna(subset="month")
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("gram_size").orderBy("month"))
     return (
-        ngram_rows(dated, "month")
+        token_tallies(dated, "month")
         .groupBy("month", "gram_size")
         .agg(
-            F.count("term").alias("n_tokens"),
-            F.hll_sketch_agg("term", HLL_PRECISION).alias("sketch"),
+            tokens_where(is_ngram()).alias("n_tokens"),
+            F.hll_sketch_agg(F.when(is_ngram(), F.col("term")), HLL_PRECISION).alias("sketch"),
         )
         .withColumn("n_terms", F.hll_sketch_estimate("sketch"))
         .withColumn("n_terms_to_date", F.hll_sketch_estimate(to_date))
@@ -107,11 +114,11 @@ def vocabulary_growth(comments: DataFrame) -> DataFrame:
 def with_random_draw(scan: DataFrame, seed: int = 0) -> DataFrame:
     """Add `draw`, a random 64-bit number, to a scan of Parquet files.
 
-    It hashes the row's place in its file. So equal rows draw independently, and a row draws the
-    same in every pass, task attempt and rerun, however the files are split.
+    It hashes the row's `id` and its place in its file. So equal rows draw independently, and a row
+    draws the same in every pass, task attempt and rerun, however the files are split or moved.
     """
-    place = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    return scan.withColumn("draw", F.xxhash64(F.lit(seed), *place))
+    place = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scan.withColumn("draw", F.xxhash64(F.lit(seed), "id", *place))
 
 
 def sample_each_month(rows: DataFrame, one_in: int = 10) -> DataFrame:

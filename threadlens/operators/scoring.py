@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.linear import text_products
+from threadlens.functions.counting import text_products
 from threadlens.functions.text import feature_tokens
 from threadlens.operators.vocabulary import MAX_TERMS
 from threadlens.tags import TAGS, tag_columns

@@ -1,47 +1,67 @@
 """The terms behind the numbers: what drives flags, what goes with labels, and what is rising."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from threadlens.functions.counting import tally_batches
 from threadlens.functions.dates import utc_month
-from threadlens.functions.text import feature_tokens, ngram_lists
+from threadlens.functions.text import FILLER, MAX_GRAM, normalized
 from threadlens.functions.vectors import nonzero_indices
 from threadlens.operators.scoring import Model, flag
-from threadlens.operators.totals import by_tag, sums, top_places, totals_by
+from threadlens.operators.totals import by_tag, sums, top_places
 from threadlens.operators.vocabulary import Vocabulary
-from threadlens.tags import tag_columns
+from threadlens.tags import TAGS, tag_columns
 
 
-def ngram_rows(comments: DataFrame, *keys: str) -> DataFrame:
-    """`keys`, `gram_size` and `term` for every n-gram of every `body`.
+def token_tallies(
+    comments: DataFrame, *keys: str, max_gram: int = MAX_GRAM, once_per_text: bool = False
+) -> DataFrame:
+    """Partial counts of the feature tokens of every `body`, to be added up. Needs no shuffle.
 
-    A comment without n-grams of some size gives one row with a null term, so that its group is
-    still there after an aggregation.
+    A row tells that a batch of comments has `n_tokens` of a `term` and `gram_size` under the same
+    `keys`, out of `n_in_batch` n-grams of that size. Fillers are listed as terms, so every key has
+    rows of every size, but aren't part of `n_in_batch`.
     """
-    lists = F.posexplode(ngram_lists(F.col("body"))).alias("position", "grams")
-    return comments.select(*keys, lists).select(
-        *keys, (F.col("position") + 1).alias("gram_size"), F.explode_outer("grams").alias("term")
+    texts = comments.select(*keys, normalized(F.col("body")).alias("body"))
+    key_fields = "".join(f"`{name}` {data_type}, " for name, data_type in texts.dtypes[:-1])
+    return texts.mapInArrow(
+        partial(tally_batches, max_gram=max_gram, once_per_text=once_per_text),
+        f"{key_fields}gram_size int, term string, n_tokens bigint, n_in_batch double",
     )
 
 
+def is_ngram() -> Column:
+    """Whether the row's `term` comes from the text rather than being a filler."""
+    return F.col("term") != FILLER
+
+
+def tokens_where(condition: Column) -> Column:
+    """The aggregate that adds up `n_tokens` of the rows that meet a condition."""
+    return F.sum(F.when(condition, F.col("n_tokens")).otherwise(0))
+
+
 def flag_driving_terms(
     comments: DataFrame, model: Model, term_weights: DataFrame, places: int = 25
 ) -> DataFrame:
     """Per tag, the terms that add most to the margins of the comments that it flags."""
-    flags, weights = tag_columns("pred"), tag_columns("weight")
-    tokens = F.when(F.greatest(*flags) == 1, feature_tokens(F.col("body")))
-    occurrences = (
-        flag(comments, model)
-        .select(*flags, F.explode(tokens).alias("term"))
+    flags = tag_columns("pred")
+    flagged = flag(comments.select("body"), model).where(F.greatest(*flags) == 1)
+    counts = [tokens_where(F.col(tag.flag) == 1).alias(tag.column("occurrences")) for tag in TAGS]
+    terms = (
+        token_tallies(flagged, *flags)
         .join(term_weights, "term")
+        .groupBy("term", *tag_columns("weight"))
+        .agg(*counts)
     )
     contributions = (
-        by_tag(totals_by(occurrences, "term", *weights), "count", "weight")
-        .withColumn("contribution", F.col("count") * F.col("weight"))
+        by_tag(terms, "occurrences", "weight")
+        .withColumn("contribution", F.col("occurrences") * F.col("weight"))
         .where(F.col("contribution") > 0)
     )
     return top_places(contributions, ["tag"], "contribution", "term", places).select(
-        "tag", "place", "term", F.col("count").alias("occurrences"), "contribution"
+        "tag", "place", "term", "occurrences", "contribution"
     )
 
 
@@ -76,15 +96,15 @@ def vocabulary_coverage(comments: DataFrame, vocabulary: Vocabulary) -> DataFram
     """Per month and n-gram size, how much of the text the vocabulary knows."""
     is_known = F.col("index").isNotNull()
     return (
-        ngram_rows(comments.withColumn("month", utc_month()), "month")
+        token_tallies(comments.withColumn("month", utc_month()), "month")
         .groupBy("month", "gram_size", "term")
-        .agg(F.count("term").alias("n_tokens"))
+        .agg(tokens_where(is_ngram()).alias("n_tokens"))
         .join(F.broadcast(vocabulary.table(comments.sparkSession)), "term", "left")
         .groupBy("month", "gram_size")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.when(is_known, F.col("n_tokens")).otherwise(0)).alias("n_known"),
-            F.count(F.when(~is_known, F.col("term"))).alias("n_unknown_terms"),
+            tokens_where(is_known).alias("n_known"),
+            F.count_if(is_ngram() & ~is_known).alias("n_unknown_terms"),
         )
         .withColumn("coverage", F.try_divide("n_known", "n_tokens"))
     )
@@ -104,11 +124,11 @@ def trending_terms(comments: DataFrame, min_comments: int = 5, places: int = 20)
         .withColumn("rows_before", month_before("rows_now", Window.orderBy("month")))
         .where(F.col("rows_before") > 0)
     )
-    distinct_terms = F.array_distinct(F.flatten(ngram_lists(F.col("body"))))
     terms = (
-        dated.select("month", F.explode(distinct_terms).alias("term"))
+        token_tallies(dated, "month", once_per_text=True)
+        .where(is_ngram())
         .groupBy("month", "term")
-        .agg(F.count("*").alias("n_now"))
+        .agg(F.sum("n_tokens").alias("n_now"))
         .withColumn("n_before", month_before("n_now", Window.partitionBy("term").orderBy("month")))
         .where(F.col("n_now") >= min_comments)
         .withColumn("ratio", F.col("n_now") / (F.col("n_before") + 1))

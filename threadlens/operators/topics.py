@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.cluster import materialize, small_frame, spread
-from threadlens.functions.text import ngram_lists
-from threadlens.functions.vectors import sparse_vector
+from threadlens.functions.vectors import sparse_vector, terms_at
+from threadlens.operators.terms import is_ngram, token_tallies
 from threadlens.operators.threads import thread_property, with_title
 from threadlens.operators.totals import add_totals, subject_shares
 from threadlens.operators.vocabulary import Vocabulary, most_frequent
@@ -52,7 +52,7 @@ def topic_sentiment(
     ).fit(documents)
 
     leading = model.describeTopics(n_leading).select(
-        "topic", F.transform("termIndices", lambda i: vocabulary.term(i)).alias("leading_terms")
+        "topic", terms_at(spark, F.col("termIndices"), vocabulary.terms).alias("leading_terms")
     )
     mixture = vector_to_array(F.col("topicDistribution"))
     weight = F.array_max(mixture)
@@ -95,8 +95,8 @@ def informative_words(
 def _word_counts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     titles = thread_property(submissions, "body", F.col("title"))
     texts = comments.select("link_id", "body").dropna().unionByName(titles)
-    words = F.explode(ngram_lists(F.col("body"), max_gram=1)[0]).alias("term")
-    return texts.select("link_id", words).groupBy("link_id", "term").count()
+    words = token_tallies(texts, "link_id", max_gram=1).where(is_ngram())
+    return words.groupBy("link_id", "term").agg(F.sum("n_tokens").alias("count"))
 
 
 def _count_vectors(word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

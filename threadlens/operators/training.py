@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.cluster import cached, concurrently, small_frame
-from threadlens.functions.linear import vector_products
+from threadlens.functions.vectors import vector_products
 from threadlens.operators.scoring import LinearModel
+from threadlens.operators.totals import sums
 from threadlens.operators.vocabulary import Vocabulary
 from threadlens.tags import TAGS, Tag, tag_columns
 
@@ -20,6 +22,19 @@ MAX_ITERATIONS = 10
 
 # Each iteration of each fit is a Spark job, so tasks with fewer rows would be mostly overhead.
 ROWS_PER_TASK = 50_000
+# Each running fit keeps its own standardised copy of the rows in executor storage.
+CONCURRENT_FITS = 12
+
+
+class Recipe(NamedTuple):
+    """What to fit: a tag, the strength of the L2 penalty, and perhaps a `fold` to leave out."""
+
+    tag: Tag
+    strength: float = STRENGTH
+    held_out: int | None = None
+
+
+USUAL_RECIPES = tuple(map(Recipe, TAGS))
 
 
 @dataclass(frozen=True)
@@ -51,35 +66,35 @@ def sized_for_fitting(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def fit_classifiers(
-    training: DataFrame,
-    vocabulary: Vocabulary,
-    wanted: Sequence[tuple[Tag, float]] = tuple((tag, STRENGTH) for tag in TAGS),
-    max_iterations: int = MAX_ITERATIONS,
+    training: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe] = USUAL_RECIPES
 ) -> list[Classifier]:
-    """One classifier per (tag, L2 strength), from rows with `features` and the six labels.
+    """One classifier per recipe, from rows with `features`, the six labels and perhaps a `fold`.
 
     The fits share one cached copy of the rows and run side by side, which keeps the executors
     busy while any one of them is between iterations.
     """
-    n_terms = len(vocabulary.terms)
-    with cached(training.select("features", *tag_columns("label"))) as rows:
-        positives = [F.count_if(F.col(tag.label) == 1).alias(tag.label) for tag in TAGS]
-        counts = rows.agg(F.count("*").alias("n_rows"), *positives).first()
-        sized = sized_for_fitting(rows, counts.n_rows)
-
-        def fit(choice: tuple[Tag, float]) -> Classifier:
-            tag, strength = choice
+    n_terms, labels = len(vocabulary.terms), tag_columns("label")
+    fold = F.col("fold") if "fold" in training.columns else F.lit(0).alias("fold")
+    with cached(training.select("features", *labels, fold)) as rows:
+        folds = rows.groupBy("fold").agg(F.count("*").alias("n_rows"), *sums(*labels)).collect()
+
+        def fit(recipe: Recipe) -> Classifier:
+            tag, strength, held_out = recipe
+            used = [sizes for sizes in folds if sizes.fold != held_out]
+            n_rows = sum(sizes.n_rows for sizes in used)
+            n_positive = sum(sizes[tag.label] for sizes in used)
             described = (tag.name, tag.threshold, strength)
-            if counts[tag.label] in (0, counts.n_rows):
-                return Classifier(*described, [0.0] * n_terms, None, int(counts[tag.label] > 0))
-            learner = LogisticRegression(
-                labelCol=tag.label, regParam=strength, maxIter=max_iterations
-            )
-            model = learner.fit(sized)
+            if n_positive in (0, n_rows):
+                return Classifier(*described, [0.0] * n_terms, None, int(n_positive > 0))
+
+            seen = rows if held_out is None else rows.where(F.col("fold") != held_out)
+            model = LogisticRegression(
+                labelCol=tag.label, regParam=strength, maxIter=MAX_ITERATIONS
+            ).fit(sized_for_fitting(seen, n_rows))
             weights = model.coefficients.toArray()[:n_terms].tolist()
             return Classifier(*described, weights, model.intercept)
 
-        return concurrently(training.sparkSession, fit, wanted)
+        return concurrently(training.sparkSession, fit, recipes, CONCURRENT_FITS)
 
 
 def as_model(vocabulary: Vocabulary, classifiers: Sequence[Classifier]) -> LinearModel:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from threadlens.cluster import cached, concurrently, materialize, small_frame
 from threadlens.functions.dates import utc_month
-from threadlens.functions.linear import vector_products
 from threadlens.functions.text import MAX_GRAM
+from threadlens.functions.vectors import vector_products
 from threadlens.operators.evaluation import area_under_roc, auc_by_tag
 from threadlens.operators.scoring import probability, with_flags
 from threadlens.operators.totals import by_tag
 from threadlens.operators.training import (
     STRENGTH,
+    Recipe,
     fit_classifiers,
     margins_of_features,
     sized_for_fitting,
@@ -70,21 +72,16 @@ def cross_validate(
     rows = training.select("id", "features", *tag_columns("label"))
     rows = materialize(assign_folds(rows, folds, seed), "folds")
     numbers = range(1, folds + 1)
-    wanted = [(tag, strength) for strength in strengths for tag in TAGS]
-    fitted = concurrently(
-        spark,
-        lambda fold: fit_classifiers(rows.where(F.col("fold") != fold), vocabulary, wanted),
-        numbers,
-        limit=2,
-    )
+    recipes = [Recipe(*choice) for choice in product(TAGS, strengths, numbers)]
+    fitted = dict(zip(recipes, fit_classifiers(rows, vocabulary, recipes), strict=True))
 
     def judged(strength: float) -> DataFrame:
-        groups = [[c for c in of_fold if c.strength == strength] for of_fold in fitted]
+        groups = [[fitted[Recipe(tag, strength, fold)] for tag in TAGS] for fold in numbers]
         margins = margins_of_features(rows, groups, F.col("fold") - 1)
         return margins.withColumn("strength", F.lit(float(strength)))
 
     areas = area_under_roc(reduce(DataFrame.union, map(judged, strengths)), "strength", "fold")
-    grid = [(tag.name, strength, fold) for tag, strength in wanted for fold in numbers]
+    grid = [(tag.name, strength, fold) for tag, strength, fold in recipes]
     all_folds = Window.partitionBy("tag", "strength")
     return (
         small_frame(spark, grid, "tag string, strength double, fold int")

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.cluster import small_frame
-from threadlens.functions.reuse import constant
+from threadlens.functions.counting import text_term_counts
 from threadlens.functions.text import MAX_GRAM, feature_tokens
-from threadlens.functions.vectors import nonzero_indices, nonzero_values
+from threadlens.functions.vectors import nonzero_indices, nonzero_values, terms_at
 
 MIN_DOC_FREQ = 5
 # The size limit of a vocabulary, and so of everything that is shipped to the executors with one.
@@ -42,10 +42,6 @@ class Vocabulary:
         model = jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms)
         return CountVectorizerModel(model).setInputCol("tokens").setOutputCol("features")
 
-    def term(self, index: Column) -> Column:
-        """The term that a position of a count vector stands for."""
-        return F.get(constant(self.terms, "array<string>"), index)
-
     def table(self, spark: SparkSession) -> DataFrame:
         """The terms as rows of `index` and `term`."""
         return small_frame(spark, enumerate(self.terms), "index int, term string")
@@ -56,11 +52,22 @@ def vectorize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return vocabulary.vectorizer(documents.sparkSession).transform(documents).drop("tokens")
 
 
-def with_term_counts(vectors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace `features` by the lists `terms`, in code point order, and `counts`."""
-    terms = F.transform(nonzero_indices("features"), lambda index: vocabulary.term(index))
-    counts = nonzero_values("features").cast("array<int>")
-    return vectors.withColumns({"terms": terms, "counts": counts}).drop("features")
+def describe_features(vectors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace `features` by the number of its terms, the sum of its counts and those `terms`."""
+    indices = nonzero_indices("features")
+    n_tokens = F.aggregate(nonzero_values("features"), F.lit(0.0), lambda total, n: total + n)
+    described = {
+        "n_terms": F.size(indices),
+        "n_tokens": n_tokens.cast("bigint"),
+        "terms": terms_at(vectors.sparkSession, indices, vocabulary.terms),
+    }
+    return vectors.withColumns(described).drop("features")
+
+
+def count_terms(rows: DataFrame, vocabulary: Vocabulary, text: str = "body") -> DataFrame:
+    """Replace the `text` column by its known `terms`, in code point order, and their `counts`."""
+    counted = text_term_counts(rows.sparkSession, F.col(text), vocabulary.terms)
+    return rows.withColumn(text, counted).select("*", f"{text}.*").drop(text)
 
 
 def term_frequencies(

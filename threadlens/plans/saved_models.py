@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.cluster import spread
 from threadlens.operators.scoring import score
-from threadlens.operators.training import Classifier, as_model, fit_classifiers
+from threadlens.operators.training import Classifier, Recipe, as_model, fit_classifiers
 from threadlens.operators.validation import choose_strengths, cross_validate
 from threadlens.operators.vocabulary import Vocabulary
 from threadlens.plans.ingest import accepted, ingest
@@ -68,6 +68,6 @@ def tune_strengths(
     comparison = choose_strengths(validated.get())
     best = dict(comparison.where("chosen").select("tag", "strength").collect())
     vocabulary = stages.vocabulary.get()
-    wanted = [(tag, best[tag.name]) for tag in TAGS]
-    winners.save(vocabulary, fit_classifiers(stages.training.get(), vocabulary, wanted))
+    recipes = [Recipe(tag, best[tag.name]) for tag in TAGS]
+    winners.save(vocabulary, fit_classifiers(stages.training.get(), vocabulary, recipes))
     return comparison

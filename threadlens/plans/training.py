@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from threadlens.cluster import spread
 from threadlens.operators.labels import binarize_ratings, match_labels
 from threadlens.operators.scoring import score
-from threadlens.operators.training import STRENGTH, Classifier, as_model, fit_classifiers
+from threadlens.operators.training import STRENGTH, Classifier, Recipe, as_model, fit_classifiers
 from threadlens.operators.validation import cross_validate
 from threadlens.operators.vocabulary import (
     MIN_DOC_FREQ,
@@ -61,8 +61,8 @@ class TrainingStages:
 
         @cache
         def fit_missing() -> dict[str, Classifier]:
-            wanted = [(tag, strength) for tag in TAGS if not stages[tag].is_finished()]
-            fitted = fit_classifiers(self.training.get(), self.vocabulary.get(), wanted)
+            missing = [Recipe(tag, strength) for tag in TAGS if not stages[tag].is_finished()]
+            fitted = fit_classifiers(self.training.get(), self.vocabulary.get(), missing)
             return {classifier.tag: classifier for classifier in fitted}
 
         stages = {

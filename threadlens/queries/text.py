@@ -7,7 +7,7 @@ from threadlens.cluster import spread
 from threadlens.functions import text
 from threadlens.operators import cleaning, estimates, terms, topics
 from threadlens.operators.comments import prepare_comments
-from threadlens.operators.vocabulary import tokenize, vectorize, with_term_counts
+from threadlens.operators.vocabulary import count_terms, tokenize
 from threadlens.plans.corpus import Corpus
 
 
@@ -36,9 +36,7 @@ def restore_contractions(spark: SparkSession, folder: str) -> DataFrame:
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every prepared comment as counts of the saved vocabulary of the labelled ones."""
     corpus = Corpus(spark, folder)
-    vocabulary = corpus.training().vocabulary.get()
-    vectors = vectorize(tokenize(corpus.comments().select("id", "body")), vocabulary)
-    return with_term_counts(vectors, vocabulary)
+    return count_terms(corpus.comments().select("id", "body"), corpus.training().vocabulary.get())
 
 
 def vocabulary_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:

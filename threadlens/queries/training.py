@@ -7,7 +7,7 @@ from threadlens.cluster import spread
 from threadlens.operators import labels, terms, validation
 from threadlens.operators.comments import prepare_comments
 from threadlens.operators.training import weights_table
-from threadlens.operators.vocabulary import term_frequencies, with_term_counts
+from threadlens.operators.vocabulary import describe_features, term_frequencies
 from threadlens.plans.corpus import Corpus
 from threadlens.plans.saved_models import SavedModel, tune_strengths
 from threadlens.tags import tag_columns
@@ -31,14 +31,8 @@ def labelled_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The saved training table, with each row's features spelled out as terms."""
     stages = Corpus(spark, folder).training()
-    n_tokens = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return with_term_counts(stages.training.get(), stages.vocabulary.get()).select(
-        "id",
-        *tag_columns("label"),
-        F.size("terms").alias("n_terms"),
-        n_tokens.alias("n_tokens"),
-        "terms",
-    )
+    rows = stages.training.get().select("id", *tag_columns("label"), "features")
+    return describe_features(rows, stages.vocabulary.get())
 
 
 def label_term_association(spark: SparkSession, folder: str) -> DataFrame:
