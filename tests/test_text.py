@@ -93,12 +93,19 @@ def test_feature_tokens_of_hand_traced_cases(spark):
     assert evaluate(spark, FEATURES, text.feature_tokens) == list(FEATURES.values())
 
 
-@pytest.mark.parametrize("name", ["clean_tokens", "ngram_lists", "feature_tokens"])
+@pytest.mark.parametrize("name", ["clean_tokens", "feature_tokens"])
 def test_expression_agrees_with_brute_force(spark, bodies, name):
     expected = list(map(getattr(brute_force, name), bodies))
     assert evaluate(spark, [*bodies, None], getattr(text, name)) == [*expected, None]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_ngrams_agree_with_brute_force(spark, bodies, size):
+    expected = [brute_force.ngram_lists(body)[size - 1] for body in bodies]
+    grams = evaluate(spark, [*bodies, None], lambda body: text.ngrams(text.clean_tokens(body), size))
+    assert grams == [*expected, None]
+
+
 @pytest.mark.parametrize("batch_size", [1, 7, 10_000])
 def test_term_counts_agree_with_brute_force_however_texts_are_batched(spark, bodies, batch_size):
     bodies = bodies[: 300 * batch_size]

@@ -30,8 +30,8 @@ _EDGE = _escaped(MARKS + SYMBOLS)
 _MARKDOWN_LINK = r"\[([^\]]*+)\]\([^)]*+\)|(\[[^\]]*+(?:\]\([^)]*+\z)?)"
 _BARE_LINK = rf"http[^{_ANY_SPACE}][^{_ANY_SPACE}.]*+\.[^{_ANY_SPACE}]++|(http[^{_ANY_SPACE}]*+)"
 
-# A word (group 1) runs from the first to the last character of a token that is no mark or symbol.
-_WORD_OR_MARK = rf"([^{_SPACE}{_EDGE}][^{_SPACE}]*(?<![{_EDGE}]))|[{_escaped(MARKS)}]"
+# A word runs from the first to the last character of a token that is no mark or symbol.
+_WORD_OR_MARK = rf"[^{_SPACE}{_EDGE}][^{_SPACE}]*(?<![{_EDGE}])|[{_escaped(MARKS)}]"
 
 
 def normalized(text: Column) -> Column:
@@ -41,17 +41,13 @@ def normalized(text: Column) -> Column:
     return F.lower(text)
 
 
-def _words_and_marks(text: Column, group: int) -> Column:
+def clean_tokens(text: Column) -> Column:
+    """The lower-case words and marks of a text in order, without links and edge symbols."""
     # Java tests a class of single Latin-1 characters with one table lookup, but a class with ranges
     # range by range. So the rare wide spaces are replaced first and stay out of the busy pattern.
     is_ascii = F.octet_length(text) == F.length(text)
     plain = F.when(is_ascii, text).otherwise(F.regexp_replace(text, f"[{_WIDE_SPACE}]", " "))
-    return F.regexp_extract_all(bind(plain, normalized), F.lit(_WORD_OR_MARK), group)
-
-
-def clean_tokens(text: Column) -> Column:
-    """The lower-case words and marks of a text in order, without links and edge symbols."""
-    return _words_and_marks(text, 0)
+    return F.regexp_extract_all(bind(plain, normalized), F.lit(_WORD_OR_MARK), 0)
 
 
 def clean_text(text: Column) -> Column:
@@ -59,31 +55,35 @@ def clean_text(text: Column) -> Column:
     return F.array_join(clean_tokens(text), " ")
 
 
-def ngram_lists(text: Column, max_gram: int = MAX_GRAM) -> Column:
-    """An array of lists: the unigrams of a text, then its bigrams (`a_b`), and so on."""
+def ngrams(tokens: Column, size: int) -> Column:
+    """Each `size` consecutive words of `clean_tokens`, linked by `_`. None crosses a mark."""
+    return bind(_words_or_nulls(tokens), lambda words: _linked(words, size))
 
-    def grams(words: Column, size: int) -> Column:
-        def starting_at(word: Column, position: Column) -> Column:
-            parts = [word]
-            for offset in range(1, size):
-                parts += [F.lit("_"), F.get(words, position + offset)]
-            return F.concat(*parts)
 
-        return F.array_compact(words if size == 1 else F.transform(words, starting_at))
+def feature_tokens(text: Column, max_gram: int = MAX_GRAM) -> Column:
+    """What classifiers count: unigrams, bigrams and trigrams, with `FILLER` for an empty list."""
 
-    def lists(words: Column) -> Column:
-        return F.when(words.isNotNull(), F.array(*[grams(words, n + 1) for n in range(max_gram)]))
+    def all_sizes(words: Column) -> Column:
+        lists = F.array(*[_linked(words, size) for size in range(1, max_gram + 1)])
+        return F.flatten(F.transform(lists, or_filler))
 
-    # A mark leaves a null among the words, and `concat` voids every n-gram that touches a null.
-    return bind(F.transform(_words_and_marks(text, 1), lambda w: F.when(w != "", w)), lists)
+    def or_filler(grams: Column) -> Column:
+        return F.when(F.size(grams) == 0, F.array(F.lit(FILLER))).otherwise(grams)
 
+    return bind(_words_or_nulls(clean_tokens(text)), all_sizes)
 
-def feature_tokens(text: Column, max_gram: int = MAX_GRAM) -> Column:
-    """The tokens that classifiers count: all n-gram lists end to end, `FILLER` for an empty one."""
-    filler = F.array(F.lit(FILLER))
-    return F.flatten(
-        F.transform(
-            ngram_lists(text, max_gram),
-            lambda grams: F.when(F.size(grams) == 0, filler).otherwise(grams),
-        )
-    )
+
+def _words_or_nulls(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.when(~F.lit(MARKS).contains(token), token))
+
+
+def _linked(words: Column, size: int) -> Column:
+    """A mark is a null among the words, and `concat` voids every n-gram that touches a null."""
+
+    def starting_at(word: Column, position: Column) -> Column:
+        parts = [word]
+        for offset in range(1, size):
+            parts += [F.lit("_"), F.get(words, position + offset)]
+        return F.concat(*parts)
+
+    return F.array_compact(words if size == 1 else F.transform(words, starting_at))

@@ -1,10 +1,17 @@
 """Who voices the sentiment. Lost accounts share one name, so they are left out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import utc_month
 from threadlens.operators.comments import has_known_author
-from threadlens.operators.totals import add_totals, count_flags, tag_shares
+from threadlens.operators.totals import (
+    add_totals,
+    count_flags,
+    subject_shares,
+    tag_shares,
+    totals_by,
+)
 
 
 def author_sentiment(scored: DataFrame) -> DataFrame:
@@ -34,3 +41,19 @@ def author_sentiment(scored: DataFrame) -> DataFrame:
         .agg(*[value.alias(name) for name, value in activity.items()], *add_totals())
         .select("author", "n_comments", *activity, *tag_shares())
     )
+
+
+def cohort_sentiment(scored: DataFrame) -> DataFrame:
+    """The shares per subject, month and `cohort`, the month of an author's first comment.
+
+    A move in the monthly series shows within cohorts if people changed their minds, and only
+    between them if different people are posting.
+    """
+    months = totals_by(scored.where(has_known_author()), "author", utc_month())
+    cohorts = (
+        months.dropna(subset="month")
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("author")))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("n_authors"), *add_totals())
+    )
+    return subject_shares(cohorts, "cohort", "month", "n_authors", "n_comments")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.reuse import constant
-from threadlens.functions.text import clean_text, clean_tokens, ngram_lists
+from threadlens.functions.text import clean_tokens, ngrams
 
 # The longest lookup table that is put into the query plan. Longer ones are joined.
 MAX_INLINE_CONTRACTIONS = 1_000
@@ -12,13 +12,13 @@ MAX_INLINE_CONTRACTIONS = 1_000
 
 def sanitize(comments: DataFrame) -> DataFrame:
     """Each comment's clean text, and its unigrams, bigrams and trigrams as space-separated text."""
-    body = F.col("body")
-    texts = comments.select("id", clean_text(body).alias("clean"), ngram_lists(body).alias("grams"))
-    lists = [
-        F.array_join(F.col("grams")[position], " ").alias(name)
-        for position, name in enumerate(("unigrams", "bigrams", "trigrams"))
-    ]
-    return texts.select("id", "clean", *lists)
+    tokens = F.col("tokens")
+    lists = {"clean": tokens}
+    for size, name in enumerate(("unigrams", "bigrams", "trigrams"), start=1):
+        lists[name] = ngrams(tokens, size)
+    return comments.withColumn("tokens", clean_tokens(F.col("body"))).select(
+        "id", *[F.array_join(values, " ").alias(name) for name, values in lists.items()]
+    )
 
 
 def restore_contractions(

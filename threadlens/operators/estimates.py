@@ -1,7 +1,7 @@
 """Cheap answers with bounded error, from mergeable sketches or from a sample.
 
-A sketch has a fixed size, so these reports shuffle a few kilobytes per task and group however
-many distinct authors or terms there are.
+A sketch has a bounded size, so what these reports shuffle doesn't depend on how many distinct
+authors or terms there are.
 """
 
 import math
@@ -23,8 +23,8 @@ HLL_PRECISION = 14
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
-# A month's random draws are counted in 2^16 equal ranges.
-_DRAW_RANGE_BITS = 16
+# A month's random draws are counted in 2^14 equal ranges.
+_DRAW_RANGE_BITS = 14
 
 
 def flagged_authors(scored: DataFrame) -> DataFrame:
@@ -124,8 +124,8 @@ def with_random_draw(scan: DataFrame, seed: int = 0) -> DataFrame:
 def sample_each_month(rows: DataFrame, one_in: int = 10) -> DataFrame:
     """From each `month`, exactly one row in `one_in`, rounded up: those with the lowest `draw`.
 
-    No month is sorted. A histogram of the draws tells which of their ranges are taken whole, and
-    only the one range in which the month's quota runs out is ranked. Adds `month_rows`.
+    No month is sorted. A histogram of the draws tells in which of their ranges a month's quota runs
+    out; rows up to there are ranked within their range only. Adds `month_rows`.
     """
     ranged = rows.withColumn("range", F.shiftright("draw", 64 - _DRAW_RANGE_BITS))
     whole_month = Window.partitionBy("month")
@@ -138,16 +138,15 @@ def sample_each_month(rows: DataFrame, one_in: int = 10) -> DataFrame:
         .where(F.col("left").between(1, F.col("count")))
         .withColumnsRenamed({"month": "quota_month", "range": "last_range"})
     )
-    # One row per calendar month at most.
-    planned = ranged.join(F.broadcast(quotas), F.col("month").eqNullSafe(F.col("quota_month")))
-    remainder = (
-        planned.where(F.col("range") == F.col("last_range"))
-        .withColumn("place", F.row_number().over(whole_month.orderBy("draw")))
-        .where(F.col("place") <= F.col("left"))
+    place = F.row_number().over(Window.partitionBy("month", "range").orderBy("draw"))
+    return (
+        # The quotas have one row per calendar month at most.
+        ranged.join(F.broadcast(quotas), F.col("month").eqNullSafe(F.col("quota_month")))
+        .where(F.col("range") <= F.col("last_range"))
+        .withColumn("place", place)
+        .where((F.col("range") < F.col("last_range")) | (F.col("place") <= F.col("left")))
+        .select(*rows.columns, "month_rows")
     )
-    columns = [*rows.columns, "month_rows"]
-    whole_ranges = planned.where(F.col("range") < F.col("last_range"))
-    return whole_ranges.select(columns).union(remainder.select(columns))
 
 
 def sampled_monthly_sentiment(comments: DataFrame, model: Model, one_in: int = 10) -> DataFrame:

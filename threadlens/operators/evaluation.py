@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from threadlens.cluster import small_frame
 from threadlens.functions.dates import utc_month
-from threadlens.operators.scoring import (
-    Model,
-    flag,
-    margins_to_probabilities,
-    probability,
-    with_flags,
-)
+from threadlens.operators.scoring import Model, flag, margins_to_probabilities, with_flags
 from threadlens.operators.totals import by_tag, share, sums, totals_by
 from threadlens.tags import TAGS
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.fields import decimal_number
-from threadlens.operators.totals import by_tag
-from threadlens.tags import SUBJECTS, TAGS, rating_column
+from threadlens.operators.totals import by_tag, sums
+from threadlens.tags import STANCES, SUBJECTS, TAGS, rating_column
 
 RATING_COLUMNS = tuple(map(rating_column, SUBJECTS))
 
@@ -49,7 +49,7 @@ def class_balance(rated: DataFrame) -> DataFrame:
         positive, valid = tag.column("n_positive"), tag.column("n_valid")
         per_comment += [
             F.sum(tag.label).alias(positive),
-            F.count_if(_rating(tag.subject).isin(-1, 0, 1)).alias(valid),
+            F.count_if(_rating(tag.subject).isin(*STANCES)).alias(valid),
         ]
         overall += [
             total(positive).alias(positive),
@@ -60,3 +60,33 @@ def class_balance(rated: DataFrame) -> DataFrame:
     kinds = ("n_positive", "n_invalid", "n_conflicting")
     trainable = F.col("n_positive").between(1, n_rows - 1).alias("trainable")
     return by_tag(wide, *kinds).select("tag", "n_rows", *kinds, trainable)
+
+
+def rater_agreement(labels: DataFrame) -> DataFrame:
+    """Per subject, how often two readable ratings of a comment agree, and Krippendorff's alpha.
+
+    No classifier can be shown to beat the raters, so this bounds what the other measures can reach.
+    Agreeing pairs follow from each comment's count per stance; the pairs are never listed.
+    """
+    cells = [cell for subject in SUBJECTS for cell in (F.lit(subject), _rating(subject))]
+    votes = {f"votes_{position}": stance for position, stance in enumerate(STANCES)}
+    n_ratings = sum(map(F.col, votes))
+    alike = sum(F.col(name) * ((F.col(name) - 1) / (n_ratings - 1)) for name in votes)
+    observed, by_chance = F.col("alike_within") / n_ratings, alike / n_ratings
+    return (
+        labels.dropna(subset="input_id")
+        .select("input_id", F.stack(F.lit(len(SUBJECTS)), *cells).alias("subject", "rating"))
+        .groupBy("input_id", "subject")
+        .agg(*[F.count_if(F.col("rating") == votes[name]).alias(name) for name in votes])
+        .where(n_ratings > 1)
+        .groupBy("subject")
+        .agg(F.count("*").alias("n_comments"), F.sum(alike).alias("alike_within"), *sums(*votes))
+        .select(
+            "subject",
+            "n_comments",
+            n_ratings.alias("n_ratings"),
+            observed.alias("agreement"),
+            by_chance.alias("chance_agreement"),
+            F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
+        )
+    )

@@ -1,13 +1,34 @@
-"""Checks on the input: what the comment filter removes, and which keys repeat or dangle."""
+"""Checks on the input: its fields, what the filter removes, and which keys repeat or dangle."""
 
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.functions.dates import utc_month
+from threadlens.functions.fields import json_field_types
 from threadlens.operators.comments import QUOTE_MARKER, SARCASM_MARKER, bare_id, is_scorable
+from threadlens.operators.totals import sums
+
+
+def profile_json(lines: DataFrame) -> DataFrame:
+    """How many objects of each `source` have each top-level field with each JSON type."""
+    # Every object also reports one null field, whose count is the number of objects.
+    fields = F.array_append(json_field_types(F.col("raw_line")), F.lit(None))
+    counts = (
+        lines.select("source", F.inline(fields))
+        .groupBy("source", "field_name", "json_type")
+        .agg(F.count("*").alias("n_lines"))
+    )
+    counts = materialize(counts, "json-fields")
+    objects = counts.where(F.isnull("json_type")).select("source", F.col("n_lines").alias("n_all"))
+    return (
+        counts.dropna(subset="json_type")
+        .join(objects, "source")
+        .withColumn("share", F.col("n_lines") / F.col("n_all"))
+        .drop("n_all")
+    )
 
 
 def filter_audit(comments: DataFrame) -> DataFrame:
@@ -44,13 +65,13 @@ def integrity_report(comments: DataFrame, submissions: DataFrame, labels: DataFr
     def without(n_rows: Column, n_partners: Column) -> Column:
         return F.when(F.col("key").isNull() | (n_partners == 0), n_rows)
 
-    by_comment = _rows_per_key(
-        comments=comments.select("id"),
-        kept=comments.where(is_scorable()).select("id"),
-        labels=labels.select("input_id"),
+    by_comment = _counts_per_key(
+        _counted(comments, "comments", F.col("id"), is_scorable().cast("int").alias("kept")),
+        _counted(labels, "labels", F.col("input_id")),
     )
-    by_thread = _rows_per_key(
-        comments=comments.select(bare_id("link_id")), submissions=submissions.select("id")
+    by_thread = _counts_per_key(
+        _counted(comments, "comments", bare_id("link_id")),
+        _counted(submissions, "submissions", F.col("id")),
     )
     comment_checks = _summed_checks(
         by_comment,
@@ -68,11 +89,14 @@ def integrity_report(comments: DataFrame, submissions: DataFrame, labels: DataFr
     return comment_checks.union(thread_checks)
 
 
-def _rows_per_key(**tables: DataFrame) -> DataFrame:
-    """How often each `key` occurs in each one-column table: one aggregation in place of joins."""
-    tagged = [keys.toDF("key").withColumn("table", F.lit(name)) for name, keys in tables.items()]
-    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
-    return reduce(DataFrame.union, tagged).groupBy("key").agg(*counts)
+def _counted(table: DataFrame, name: str, key: Column, *more_counts: Column) -> DataFrame:
+    return table.select(key.alias("key"), F.lit(1).alias(name), *more_counts)
+
+
+def _counts_per_key(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Both tables' counts side by side. Unlike a join, an aggregation doesn't mind hot keys."""
+    rows = left.unionByName(right, allowMissingColumns=True).fillna(0)
+    return rows.groupBy("key").agg(*sums(*rows.columns[1:]))
 
 
 def _summed_checks(keys: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from threadlens.cluster import small_frame
 from threadlens.functions.dates import utc_month
 from threadlens.operators.comments import has_known_author
-from threadlens.operators.totals import add_totals, by_subject, by_tag, share, tag_shares, totals_by
+from threadlens.operators.totals import (
+    add_totals,
+    by_subject,
+    by_tag,
+    share,
+    sums,
+    tag_shares,
+    totals_by,
+)
 
 # The fifty states, spelled as a flair has to spell them.
 US_STATES = (
@@ -48,6 +56,34 @@ def state_sentiment_gap(totals: DataFrame) -> DataFrame:
     return by_subject(totals).select("subject", "state", gap.alias("sentiment"))
 
 
+def state_sentiment_intervals(scored: DataFrame, states: DataFrame, z: float = 1.96) -> DataFrame:
+    """`state_sentiment` with a margin of `z` standard errors; null where one voice speaks alone.
+
+    Comments by one author aren't independent, so the error is clustered by voice: a known author,
+    or else the comment itself. A state that a few prolific posters carry gets a wide interval.
+    """
+    own_voice = F.when(~has_known_author().eqNullSafe(True), F.col("id"))
+    voices = totals_by(in_a_state(scored, states), "state", "author", own_voice)
+    n, flagged = F.col("n_comments").cast("double"), F.col("count").cast("double")
+    moments = (
+        by_tag(voices, "count")
+        .groupBy("tag", "state")
+        .agg(
+            F.count("*").alias("n_voices"),
+            *sums("n_comments", "count"),
+            F.sum(n * n).alias("nn"),
+            F.sum(n * flagged).alias("nf"),
+            F.sum(flagged * flagged).alias("ff"),
+        )
+    )
+    residuals = F.col("ff") - 2 * share() * F.col("nf") + share() ** 2 * F.col("nn")
+    small_sample = F.try_divide("n_voices", F.col("n_voices") - 1)
+    margin = z * F.sqrt(small_sample * F.greatest(residuals, F.lit(0.0))) / F.col("n_comments")
+    return moments.withColumns({"sentiment": share(), "margin_of_error": margin}).select(
+        "tag", "state", "n_comments", "n_voices", "sentiment", "margin_of_error"
+    )
+
+
 def map_intensity(totals: DataFrame, states: DataFrame) -> DataFrame:
     """A colour-scale value for every state and tag, from 1 at a share of 0 to 0 at a share of 1."""
     every_state = states.select(F.col("state_name").alias("state")).join(totals, "state", "left")

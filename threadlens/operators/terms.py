@@ -47,7 +47,9 @@ def flag_driving_terms(
 ) -> DataFrame:
     """Per tag, the terms that add most to the margins of the comments that it flags."""
     flags = tag_columns("pred")
-    flagged = flag(comments.select("body"), model).where(F.greatest(*flags) == 1)
+    # A filter on the flags would be pushed down as a second scoring; an empty text costs nothing.
+    if_flagged = F.when(F.greatest(*flags) == 1, F.col("body")).otherwise("")
+    flagged = flag(comments.select("body"), model).withColumn("body", if_flagged)
     counts = [tokens_where(F.col(tag.flag) == 1).alias(tag.column("occurrences")) for tag in TAGS]
     terms = (
         token_tallies(flagged, *flags)

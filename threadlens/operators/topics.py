@@ -17,15 +17,16 @@ TOPIC_REPORT = (
     "typical_link_id string, typical_title string, avg_pos double, avg_neg double"
 )
 
-# The online learner updates the topics from a random batch of about this many threads at a time.
-_THREADS_PER_UPDATE = 2_000
+# The online learner updates the topics from one random batch of threads at a time. Together the
+# batches are at least as large as the corpus, and a small corpus is gone through several times.
+_MIN_THREADS_PER_UPDATE = 2_000
 
 
 def topic_sentiment(
     comments: DataFrame,
     threads: DataFrame,
     submissions: DataFrame,
-    n_topics: int = 10,
+    n_topics: int = 12,
     n_leading: int = 10,
     n_updates: int = 20,
     seed: int = 0,
@@ -34,21 +35,18 @@ def topic_sentiment(
 
     `comments` are prepared comments and `threads` the totals of their flags. A thread's document
     is its title and all of its comments; it counts towards the topic with the largest part in it.
-    Threads without a single informative word belong to no topic.
+    Threads without a single topical word belong to no topic.
     """
     spark = comments.sparkSession
     word_counts = materialize(_word_counts(comments, submissions), "thread-words")
-    vocabulary = informative_words(word_counts)
+    vocabulary = topical_words(word_counts)
     if not vocabulary.terms:
         return small_frame(spark, [], TOPIC_REPORT)
 
     documents = spread(materialize(_count_vectors(word_counts, vocabulary), "thread-vectors"))
+    batch_share = min(1.0, max(1 / n_updates, _MIN_THREADS_PER_UPDATE / documents.count()))
     model = LDA(
-        k=n_topics,
-        maxIter=n_updates,
-        subsamplingRate=min(1.0, _THREADS_PER_UPDATE / documents.count()),
-        learningOffset=1.0,
-        seed=seed,
+        k=n_topics, maxIter=n_updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
     ).fit(documents)
 
     leading = model.describeTopics(n_leading).select(
@@ -75,34 +73,44 @@ def topic_sentiment(
     )
 
 
-def informative_words(
-    word_counts: DataFrame,
-    min_threads: int = 5,
-    max_thread_share: float = 0.3,
-    max_terms: int = 20_000,
+def topical_words(
+    word_counts: DataFrame, min_threads: int = 3, min_lift: float = 2.0, max_terms: int = 20_000
 ) -> Vocabulary:
-    """The most frequent words that are neither rare nor so common that they fit any topic."""
-    n_threads = word_counts.agg(F.count_distinct("link_id")).first()[0]
+    """The most frequent words that recur within a thread `min_lift` times as often as by chance.
+
+    Function words, and the praise and abuse that every discussion has, fall on threads at random
+    and have a lift near 1. So they drop out without a stop list, whatever the language.
+    """
+    count = F.col("count")
+    lengths = word_counts.groupBy("link_id").agg(F.sum(count).alias("length"))
+    n_words = word_counts.agg(F.sum(count)).scalar()
+    lift = F.col("repeats") * n_words / F.col("term_freq") ** 2
     words = (
-        word_counts.groupBy("term")
-        .agg(F.count("*").alias("n_threads"), F.sum("count").alias("term_freq"))
-        .where(F.col("n_threads").between(min_threads, max_thread_share * n_threads))
+        word_counts.join(lengths, "link_id")
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("n_threads"),
+            F.sum(count).alias("term_freq"),
+            F.sum(count * ((count - 1) / F.col("length"))).alias("repeats"),
+        )
+        .where((F.col("n_threads") >= min_threads) & (lift >= min_lift))
     )
     chosen = most_frequent(words, max_terms).collect()
     return Vocabulary(sorted(row.term for row in chosen), min_threads, max_terms)
 
 
 def _word_counts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """A word counts once per comment, so that one comment can't make a topic by repeating it."""
     titles = thread_property(submissions, "body", F.col("title"))
     texts = comments.select("link_id", "body").dropna().unionByName(titles)
-    words = token_tallies(texts, "link_id", max_gram=1).where(is_ngram())
+    words = token_tallies(texts, "link_id", max_gram=1, once_per_text=True).where(is_ngram())
     return words.groupBy("link_id", "term").agg(F.sum("n_tokens").alias("count"))
 
 
 def _count_vectors(word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A thread's list has one cell per vocabulary term at most, however many comments it has."""
     cells = F.sort_array(F.collect_list(F.struct("index", "count"))).alias("cells")
-    vector = sparse_vector(len(vocabulary.terms), F.col("cells.index"), F.col("cells.count"))
+    vector = sparse_vector(len(vocabulary), F.col("cells.index"), F.col("cells.count"))
     return (
         word_counts.join(F.broadcast(vocabulary.table(word_counts.sparkSession)), "term")
         .groupBy("link_id")

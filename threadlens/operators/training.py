@@ -73,7 +73,7 @@ def fit_classifiers(
     The fits share one cached copy of the rows and run side by side, which keeps the executors
     busy while any one of them is between iterations.
     """
-    n_terms, labels = len(vocabulary.terms), tag_columns("label")
+    n_terms, labels = len(vocabulary), tag_columns("label")
     fold = F.col("fold") if "fold" in training.columns else F.lit(0).alias("fold")
     with cached(training.select("features", *labels, fold)) as rows:
         folds = rows.groupBy("fold").agg(F.count("*").alias("n_rows"), *sums(*labels)).collect()

@@ -24,7 +24,7 @@ from threadlens.operators.training import (
     sized_for_fitting,
 )
 from threadlens.operators.vocabulary import Vocabulary, fit_vocabulary, tokenize, vectorize
-from threadlens.tags import SUBJECTS, TAGS, polar_tags, tag_columns
+from threadlens.tags import STANCES, SUBJECTS, TAGS, polar_tags, tag_columns
 
 FOLDS = 5
 SEED = 2016
@@ -32,8 +32,6 @@ SEED = 2016
 # 2017-11-01 UTC, a year after the corpus begins.
 FIRST_TEST_SECOND = 1_509_494_400
 
-STANCES = (-1, 0, 1)
-
 _COPIES_PER_TASK = 100_000
 
 
@@ -210,7 +208,7 @@ def _split_in_time(
 
 def _test_summary(vocabulary: Vocabulary) -> list[Column | str]:
     return [
-        F.lit(len(vocabulary.terms)).cast("bigint").alias("n_terms"),
+        F.lit(len(vocabulary)).cast("bigint").alias("n_terms"),
         (F.col("n_positive") + F.col("n_negative")).alias("n_test"),
         "n_positive",
         "auc",

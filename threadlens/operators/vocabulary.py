@@ -32,6 +32,9 @@ class Vocabulary:
     min_doc_freq: int = MIN_DOC_FREQ
     max_terms: int = MAX_TERMS
 
+    def __len__(self) -> int:
+        return len(self.terms)
+
     def vectorizer(self, spark: SparkSession) -> CountVectorizerModel:
         """The Spark ML transformer that adds `features`, the counts of these terms in `tokens`."""
         # `from_vocabulary` makes a gateway call per term, a minute's worth for a full vocabulary.

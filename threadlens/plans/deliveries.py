@@ -12,8 +12,8 @@ from threadlens.operators.scoring import Model, score
 from threadlens.operators.timeline import daily_shares
 from threadlens.operators.totals import add_totals, sums, totals_by
 from threadlens.plans.stages import AsParquet
+from threadlens.sources.files import OwnFolders
 from threadlens.sources.stored_table import StoredTable
-from threadlens.sources.versions import Versions
 
 _BY_DATE = AsParquet(("date",))
 
@@ -37,7 +37,7 @@ class DailyLedger:
         applied = self._days.note()
         if name in applied:
             return
-        folder = Versions.new_folder()
+        folder = OwnFolders(self._spark, self._scored_folder).new()
         scored = score(prepare_comments(comments), self._model).withColumn("date", utc_date())
         with cached(scored):
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.

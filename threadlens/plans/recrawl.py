@@ -19,7 +19,10 @@ def newer_fetches(fetches: DataFrame, stored: DataFrame, *columns: str) -> DataF
 
     The stored row's `retrieved_on` and other `columns` come along in the struct `stored`.
     """
-    known = stored.select("id", F.struct("retrieved_on", *columns).alias("stored"))
+    # A left join can't broadcast its left side, but this semi join can broadcast the ids of a small
+    # crawl, and the stored table is then filtered where it lies.
+    refetched = stored.join(fetches.select("id").distinct(), "id", "semi")
+    known = refetched.select("id", F.struct("retrieved_on", *columns).alias("stored"))
     is_newer = F.isnull("stored") | (F.col("retrieved_on") > F.col("stored.retrieved_on"))
     return latest_fetches(fetches).join(known, "id", "left").where(is_newer)
 

@@ -1,12 +1,11 @@
 """The standard set of 34 reports."""
 
-from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.cluster import cached, small_frame
+from threadlens.cluster import concurrently, materialize, small_frame
 from threadlens.functions.dates import utc_date
 from threadlens.operators import states, threads, timeline, votes
 from threadlens.operators.totals import totals_by
@@ -28,39 +27,44 @@ def write_reports(
     scored: DataFrame, submissions: DataFrame, state_names: DataFrame, folder: ReportFolder
 ) -> None:
     """Write all reports with four passes over the scored table: by thread, day, score and state."""
-    with ExitStack() as stack:
-
-        def shared(rows: DataFrame) -> DataFrame:
-            return stack.enter_context(cached(rows))
-
-        by_thread = shared(threads.thread_totals(scored))
-        by_state = shared(states.state_totals(scored, state_names))
-        daily = timeline.daily_shares(shared(totals_by(scored, utc_date())))
-        by_score = shared(votes.sentiment_by_comment_score(scored))
-        top = shared(threads.top_threads(by_thread, submissions))
-        points = shared(votes.with_submission_score(by_thread, submissions))
-        by_submission = votes.sentiment_by_submission_score(points)
-        state_shares = states.state_sentiment(by_state)
-        state_gaps = states.state_sentiment_gap(by_state)
-
-        reports = {"overall_scatter": votes.combined_sentiment_by_submission_score(points)}
-        for subject in SUBJECTS:
-            about, pair = F.col("subject") == subject, f"{subject}P-{subject}N"
-            # One row per calendar day at most, so a single sorted file is in order.
-            in_date_order = daily.where(about).coalesce(1).sortWithinPartitions("date")
-            reports[daily_report_name(subject)] = in_date_order
-            reports[f"map_data_diff_{pair}"] = state_gaps.where(about).coalesce(1)
-            reports[f"scatter_sub_{pair}"] = by_submission.where(about)
-            for size in SCORE_GROUP_SIZES:
-                reports[f"scatter_com_{size}_{pair}"] = by_score.where(about)
-        for tag in TAGS:
-            about = F.col("tag") == tag.name
-            reports[f"map_data_{tag.name}"] = state_shares.where(about).coalesce(1)
-            for minimum in threads.MIN_COMMENTS:
-                listed = top.where(about & (F.col("min_comments") == minimum))
-                best_first = listed.sortWithinPartitions(F.desc("average"), "link_id")
-                reports[f"top_{minimum}-{tag.name}"] = best_first
-        folder.write(reports)
+    by_thread, by_day, by_score, by_state = _computed_once(
+        threads.thread_totals(scored),
+        totals_by(scored, utc_date()),
+        votes.sentiment_by_comment_score(scored),
+        states.state_totals(scored, state_names),
+    )
+    top, points = _computed_once(
+        threads.top_threads(by_thread, submissions).hint("rebalance"),
+        votes.with_submission_score(by_thread, submissions),
+    )
+    daily = timeline.daily_shares(by_day)
+    by_submission = votes.sentiment_by_submission_score(points)
+    state_shares = states.state_sentiment(by_state)
+    state_gaps = states.state_sentiment_gap(by_state)
+
+    reports = {"overall_scatter": votes.combined_sentiment_by_submission_score(points)}
+    for subject in SUBJECTS:
+        about, pair = F.col("subject") == subject, f"{subject}P-{subject}N"
+        # One row per calendar day at most, so a single sorted file is in order.
+        in_date_order = daily.where(about).coalesce(1).sortWithinPartitions("date")
+        reports[daily_report_name(subject)] = in_date_order
+        reports[f"map_data_diff_{pair}"] = state_gaps.where(about)
+        reports[f"scatter_sub_{pair}"] = by_submission.where(about)
+        for size in SCORE_GROUP_SIZES:
+            reports[f"scatter_com_{size}_{pair}"] = by_score.where(about)
+    for tag in TAGS:
+        about = F.col("tag") == tag.name
+        reports[f"map_data_{tag.name}"] = state_shares.where(about)
+        for minimum in threads.MIN_COMMENTS:
+            listed = top.where(about & (F.col("min_comments") == minimum))
+            best_first = listed.sortWithinPartitions(F.desc("average"), "link_id")
+            reports[f"top_{minimum}-{tag.name}"] = best_first
+    folder.write(reports)
+
+
+def read_daily_reports(folder: ReportFolder) -> DataFrame:
+    """The written daily reports of all subjects as one table."""
+    return reduce(DataFrame.union, folder.read(*map(daily_report_name, SUBJECTS)).values())
 
 
 def summarize_reports(folder: ReportFolder) -> DataFrame:
@@ -75,3 +79,7 @@ def summarize_reports(folder: ReportFolder) -> DataFrame:
     names = small_frame(rows.sparkSession, [[name] for name in reports], "report string")
     sums = rows.groupBy("report").agg(F.count("*").alias("n_rows"), F.sum("total").alias("total"))
     return names.join(sums, "report", "left").fillna(0)
+
+
+def _computed_once(*tables: DataFrame) -> list[DataFrame]:
+    return concurrently(tables[0].sparkSession, lambda rows: materialize(rows, "totals"), tables)

@@ -1,12 +1,14 @@
 """Trained models under a path of their own, usable without the data they were trained on."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadlens.cluster import spread
+from threadlens.cluster import small_frame, spread
+from threadlens.operators.evaluation import model_shift
 from threadlens.operators.scoring import score
+from threadlens.operators.totals import by_tag, totals_by
 from threadlens.operators.training import Classifier, Recipe, as_model, fit_classifiers
 from threadlens.operators.validation import choose_strengths, cross_validate
 from threadlens.operators.vocabulary import Vocabulary
@@ -21,36 +23,68 @@ STRENGTH_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
 class SavedModel:
-    """A vocabulary and its six classifiers with their thresholds. Saving adds a version."""
+    """A vocabulary and its six classifiers with their thresholds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = Versions(spark, path)
 
     def save(self, vocabulary: Vocabulary, classifiers: Sequence[Classifier]) -> None:
-        file = f"{self._versions.new_folder()}/model.json"
-        document = {"vocabulary": asdict(vocabulary), "classifiers": [*map(asdict, classifiers)]}
-        files.write_json(self._spark, self._versions.path(file), document)
-        self._versions.publish({"file": file})
+        """Add a version, unless the current one is the same model."""
+        if self._versions.count() and self.load() == (vocabulary, list(classifiers)):
+            return
+        folder = self._versions.new_folder()
+        document = {"vocabulary": vars(vocabulary), "classifiers": [*map(vars, classifiers)]}
+        files.write_json(self._spark, self._versions.path(f"{folder}/model.json"), document)
+        self._versions.publish([folder])
 
     def load(self) -> tuple[Vocabulary, list[Classifier]]:
-        return self._read(self._versions.current()["file"])
+        return self._read(*self._versions.current()["folders"])
 
     def as_input(self) -> Input:
         """The current version as a model that scores text, for stages that depend on it."""
-        file = self._versions.current()["file"]
-        return Input(file, lambda: as_model(*self._read(file)))
+        (folder,) = self._versions.current()["folders"]
+        return Input(folder, lambda: as_model(*self._read(folder)))
 
-    def _read(self, file: str) -> tuple[Vocabulary, list[Classifier]]:
-        document = files.read_json(self._spark, self._versions.path(file))
+    def _read(self, folder: str) -> tuple[Vocabulary, list[Classifier]]:
+        document = files.read_json(self._spark, self._versions.path(f"{folder}/model.json"))
         classifiers = [Classifier(**fields) for fields in document["classifiers"]]
         return Vocabulary(**document["vocabulary"]), classifiers
 
 
 def score_dump(workspace: Workspace, model: SavedModel, path: str) -> Stage:
     """The stage that holds the comments under `path`, flagged by a saved model without training."""
-    comments = ingest(workspace, "comments", path).through(accepted).through(spread)
-    return workspace.stage("scored_dump", score, comments, model.as_input())
+    return workspace.stage("scored_dump", score, _dump_comments(workspace, path), model.as_input())
+
+
+def roll_out(
+    workspace: Workspace,
+    vocabulary: Vocabulary,
+    classifiers: Sequence[Classifier],
+    model: SavedModel,
+    path: str,
+) -> DataFrame:
+    """Save new classifiers as `model`, load them back, and flag the comments under `path`.
+
+    Tells per tag what was loaded, what was written, and in `n_changed` how many flags differ from
+    those of the classifiers before saving.
+    """
+    model.save(vocabulary, classifiers)
+    written = by_tag(totals_by(score_dump(workspace, model, path).get()), "count")
+
+    before, loaded = as_model(vocabulary, classifiers), as_model(*model.load())
+    shift = model_shift(_dump_comments(workspace, path).get(), before, loaded)
+    n_changed = F.sum(F.col("n_gained") + F.col("n_lost")).alias("n_changed")
+    settings = [
+        (tag.name, threshold, len(loaded.terms))
+        for tag, threshold in zip(TAGS, loaded.thresholds, strict=True)
+    ]
+    return (
+        small_frame(workspace.spark, settings, "tag string, threshold double, n_terms bigint")
+        .join(written.withColumnsRenamed({"n_comments": "n_scored", "count": "n_flagged"}), "tag")
+        .join(shift.groupBy("tag").agg(n_changed), "tag", "left")
+        .fillna(0, "n_changed")
+    )
 
 
 def tune_strengths(
@@ -71,3 +105,7 @@ def tune_strengths(
     recipes = [Recipe(tag, best[tag.name]) for tag in TAGS]
     winners.save(vocabulary, fit_classifiers(stages.training.get(), vocabulary, recipes))
     return comparison
+
+
+def _dump_comments(workspace: Workspace, path: str) -> Input:
+    return ingest(workspace, "comments", path).through(accepted).through(spread)

@@ -9,15 +9,17 @@ was cut short is built again.
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Sized
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import threadlens
+from threadlens.cluster import small_frame
 from threadlens.sources import files, schemas
 from threadlens.sources.versions import Versions
 
@@ -76,7 +78,7 @@ class AsJson:
     kind: type
 
     def save(self, spark: SparkSession, value: Any, path: str) -> None:
-        files.write_json(spark, f"{path}/value.json", asdict(value))
+        files.write_json(spark, f"{path}/value.json", vars(value))
 
     def load(self, spark: SparkSession, path: str) -> Any:
         return self.kind(**files.read_json(spark, f"{path}/value.json"))
@@ -101,6 +103,20 @@ class Workspace:
         """The stage that holds `build(*values of the inputs, **settings)`; Parquet by default."""
         return Stage(self, name, build, inputs, settings, form or AsParquet())
 
+    def log(self) -> DataFrame:
+        """`stage`, `action` and `n_rows` of each stage touched; a model has no number of rows."""
+
+        def entry(stage: Stage, action: str) -> DataFrame:
+            value = stage.get()
+            if isinstance(value, DataFrame):
+                size = value.agg(F.count("*").alias("n_rows"))
+            else:
+                n_rows = len(value) if isinstance(value, Sized) else None
+                size = small_frame(self.spark, [[n_rows]], "n_rows bigint")
+            return size.select(F.lit(stage.name).alias("stage"), F.lit(action).alias("action"), "*")
+
+        return reduce(DataFrame.union, [entry(*touched) for touched in self.actions.items()])
+
 
 class Stage(Input):
     """An input that is saved. Nothing is built or read until its value or location is asked for."""
@@ -132,18 +148,17 @@ class Stage(Input):
 
     def location(self) -> str:
         """The folder that holds the stage, which is built first if need be."""
-        record, action = self._versions.latest(), "loaded"
-        if record is None:
-            record, action = self._build_and_publish(), "built"
+        action = "loaded" if self.is_finished() else "built"
+        if action == "built":
+            self._build_and_publish()
         if self not in self._workspace.actions:
             self._workspace.actions[self] = action
             logger.info("%s %s", action, self.name)
-        return self._versions.path(record["folder"])
+        return self._versions.path(self._versions.current()["folders"][0])
 
-    def _build_and_publish(self) -> dict:
-        record = {"folder": self._versions.new_folder(), **self._origin}
-        self._form.save(self._workspace.spark, self._build(), self._versions.path(record["folder"]))
+    def _build_and_publish(self) -> None:
+        folder = self._versions.new_folder()
+        self._form.save(self._workspace.spark, self._build(), self._versions.path(folder))
         # A run beside this one may have finished the same stage first; its result is as good.
         with suppress(FileExistsError):
-            self._versions.publish(record)
-        return record
+            self._versions.publish([folder], **self._origin)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.cluster import scratch_folder, spread
-from threadlens.operators import quality
+from threadlens.operators import moderation, quality
 from threadlens.plans.corpus import Corpus
 from threadlens.plans.recrawl import CommentTable, ScoredTable
 from threadlens.sources import dumps
@@ -22,7 +22,7 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines that can't be loaded, with the reason, saved as a quarantine table."""
 
     def rejects(source: str, lines: DataFrame) -> DataFrame:
-        rejected = dumps.PARSERS[source](lines).dropna(subset="reason")
+        rejected = dumps.PARSERS[source](spread(lines)).dropna(subset="reason")
         return rejected.select(
             F.lit(source).alias("source"), "line_id", "file_name", "reason", "raw_line"
         )
@@ -42,7 +42,7 @@ def json_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
         corpus.table(LINE_TABLES[source]).select(F.lit(source).alias("source"), "raw_line")
         for source in ("comments", "submissions")
     )
-    return dumps.profile_json(spread(comments.union(submissions)))
+    return quality.profile_json(spread(comments.union(submissions)))
 
 
 def comment_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +72,10 @@ def rescore_recrawled_comments(spark: SparkSession, folder: str) -> DataFrame:
     table.merge(spread(corpus.table("forum_comments")))
     table.merge(corpus.table("comment_recrawls"))
     return table.read()
+
+
+def sentiment_by_later_fate(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentiment of comments that the second crawl found unchanged, edited or taken down."""
+    corpus = Corpus(spark, folder)
+    crawls = map(corpus.table, ("forum_comments", "comment_recrawls"))
+    return moderation.sentiment_by_fate(*crawls, corpus.model())

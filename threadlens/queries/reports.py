@@ -118,6 +118,12 @@ def state_sentiment_gap(spark: SparkSession, folder: str) -> DataFrame:
     return states.state_sentiment_gap(_state_totals(Corpus(spark, folder)))
 
 
+def state_sentiment_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's shares with their margin of error, to tell real differences from noise."""
+    corpus = Corpus(spark, folder)
+    return states.state_sentiment_intervals(corpus.scored(), corpus.states())
+
+
 def state_map_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """A colour-scale value for every state and tag, including states without comments."""
     corpus = Corpus(spark, folder)
@@ -141,6 +147,11 @@ def author_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return authors.author_sentiment(Corpus(spark, folder).scored())
 
 
+def author_cohort_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly shares by the month in which authors first posted: new minds or new people?"""
+    return authors.cohort_sentiment(Corpus(spark, folder).scored())
+
+
 def approx_flagged_authors(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different people voice each sentiment per day, per month and overall."""
     return estimates.flagged_authors(Corpus(spark, folder).scored())

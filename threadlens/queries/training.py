@@ -23,6 +23,11 @@ def label_class_balance(spark: SparkSession, folder: str) -> DataFrame:
     return labels.class_balance(_rated(Corpus(spark, folder)))
 
 
+def rater_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How well people agree on the comments that were rated more than once."""
+    return labels.rater_agreement(Corpus(spark, folder).table("hand_labels"))
+
+
 def labelled_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The terms found in at least five labelled comments, with their frequencies."""
     return term_frequencies(Corpus(spark, folder).training().clean.get())

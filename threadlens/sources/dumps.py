@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from threadlens.functions.fields import csv_record, integer, json_field_types, json_object
+from threadlens.functions.fields import csv_record, integer, json_object
 from threadlens.functions.reuse import evaluated_once
 from threadlens.sources import schemas
 
@@ -57,24 +57,6 @@ def parse_labels(lines: DataFrame) -> DataFrame:
 PARSERS = {"comments": parse_comments, "submissions": parse_submissions, "labels": parse_labels}
 
 
-def profile_json(lines: DataFrame) -> DataFrame:
-    """How many objects of each `source` have each top-level field with each JSON type."""
-    # Every object also reports one null field, whose count is the number of objects.
-    fields = F.array_append(json_field_types(F.col("raw_line")), F.lit(None))
-    counts = (
-        lines.select("source", F.inline(fields))
-        .groupBy("source", "field_name", "json_type")
-        .agg(F.count("*").alias("n_lines"))
-    )
-    n_objects = F.max("n_lines").alias("n_objects")
-    return (
-        counts.join(counts.groupBy("source").agg(n_objects), "source")
-        .withColumn("share", F.col("n_lines") / F.col("n_objects"))
-        .where(F.col("json_type").isNotNull())
-        .drop("n_objects")
-    )
-
-
 def _is_blank() -> Column:
     return F.col("raw_line").rlike(r"\A *+\r?\z")
 

@@ -1,7 +1,8 @@
-"""Small files on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Small files on any file system that Spark can reach. Nothing here overwrites."""
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,24 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "{}:{}".format(*listing.agg(F.count("*"), digest).first())
+
+
+class OwnFolders:
+    """Hands out new folders under `root`, and can remove those again but nothing else."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._names: set[str] = set()
+
+    def new(self) -> str:
+        """The name of a folder that no other attempt or run writes to."""
+        name = f"data-{uuid.uuid4().hex}"
+        self._names.add(name)
+        return name
+
+    def remove_all_but(self, needed: Collection[str]) -> None:
+        for name in self._names.difference(needed):
+            file_system, location = _locate(self._spark, f"{self._root}/{name}")
+            file_system.delete(location, True)
+            self._names.remove(name)

@@ -37,18 +37,19 @@ class ReportFolder:
 
         concurrently(self._spark, write_one, reports)
         schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
-        self._versions.publish({"folder": folder, "schemas": schemas})
+        self._versions.publish([folder], schemas=schemas)
 
     def location(self) -> str:
         """The folder that holds the current set."""
-        return self._versions.path(self._versions.current()["folder"])
+        return self._versions.path(self._versions.current()["folders"][0])
 
-    def read(self) -> dict[str, DataFrame]:
-        """The current reports by name, with the types they were written with."""
+    def read(self, *names: str) -> dict[str, DataFrame]:
+        """The named or else all current reports, with the types they were written with."""
         record = self._versions.current()
+        (folder,), schemas = record["folders"], record["schemas"]
         return {
             name: self._spark.read.options(**_READ_CSV)
-            .schema(StructType.fromJson(schema))
-            .csv(self._versions.path(f"{record['folder']}/{name}"))
-            for name, schema in record["schemas"].items()
+            .schema(StructType.fromJson(schemas[name]))
+            .csv(self._versions.path(f"{folder}/{name}"))
+            for name in names or schemas
         }

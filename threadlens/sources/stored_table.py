@@ -91,5 +91,4 @@ class StoredTable:
         return folder
 
     def _publish(self, folders: list[str], rows: DataFrame, note: dict | None) -> None:
-        schema = rows.schema.jsonValue()
-        self._versions.publish({"folders": folders, "schema": schema, "note": note or {}})
+        self._versions.publish(folders, schema=rows.schema.jsonValue(), note=note or {})

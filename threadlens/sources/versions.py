@@ -2,16 +2,22 @@
 
 A job writes into a new folder and then publishes it with a small numbered record. Readers follow
 the newest record, so they never see half of a write, and a stopped job leaves the previous version
-in force. Superseded folders are left to the retention rules of the storage.
+in force. A writer that publishes again and again, as a stream does, removes the folders that it
+wrote itself once they have been out of use for a few versions. Those of earlier runs stay.
 """
 
-import uuid
 from bisect import bisect_left
+from collections import deque
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
 from threadlens.sources import files
 
+# A reader has until this many newer versions are out to finish with the one it opened.
+KEPT_VERSIONS = 10
+
 
 class Versions:
     """The published versions of one output under `root`. Meant for one writer at a time."""
@@ -19,14 +25,14 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_folders = files.OwnFolders(spark, self.root)
+        self._recent_folders: deque[Sequence[str]] = deque(maxlen=KEPT_VERSIONS)
 
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
-    @staticmethod
-    def new_folder() -> str:
-        """The name of a folder that no other attempt writes to."""
-        return f"data-{uuid.uuid4().hex[:12]}"
+    def new_folder(self) -> str:
+        return self._own_folders.new()
 
     def count(self) -> int:
         """How many versions are published; found by bisection, as a stream publishes very many."""
@@ -51,8 +57,12 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published at {self.root}")
         return record
 
-    def publish(self, record: dict) -> None:
+    def publish(self, folders: Sequence[str], **details) -> None:
+        """Make `folders` the current version. Its record holds them along with the `details`."""
+        record = {"folders": folders, **details}
         files.write_json(self.spark, self._record_path(self.count()), record)
+        self._recent_folders.append(folders)
+        self._own_folders.remove_all_but(set(chain(*self._recent_folders)))
 
     def _record_path(self, number: int) -> str:
         return self.path(f"_versions/{number:010d}.json")

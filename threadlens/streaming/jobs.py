@@ -11,8 +11,13 @@ from threadlens.sources import dumps, schemas
 
 FILES_PER_BATCH = 1_000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB, which after a batch saves only what that batch changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_table(
@@ -82,13 +87,13 @@ class LiveJob:
 def state_on_disk(spark: SparkSession):
     """Have queries started in this block keep their state in RocksDB instead of on the heap.
 
-    For state that grows with the input. A store that the session has chosen itself is respected.
+    For state that grows with the input. Settings that the session has made itself are respected.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 SUBJECTS = ("dem", "gop", "djt")
 
+# A hand rating calls a comment against, neutral about, or for a subject.
+STANCES = (-1, 0, 1)
+
 # A comment is flagged when its probability is strictly above the threshold of the tag's polarity.
 THRESHOLDS = {"P": 0.2, "N": 0.25}
 
