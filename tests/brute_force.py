@@ -63,7 +63,9 @@ def objective(counts, labels, weights, intercept, strength=1.0) -> float:
 def exact_fit(counts, labels, strength=1.0) -> tuple[np.ndarray, float]:
     """The weights and intercept at the minimum of `objective`, by Newton's method."""
     design = np.column_stack([counts, np.ones(len(counts))])
-    penalty = np.append(strength * counts.var(axis=0, ddof=1), 0)
+    variance = counts.var(axis=0, ddof=1)
+    # Any penalty holds a constant term at 0, since the intercept does its work for free.
+    penalty = np.append(np.where(variance > 0, strength * variance, 1), 0)
     solution = np.zeros(design.shape[1])
     for _ in range(50):
         predicted = logistic(design @ solution)

@@ -9,10 +9,16 @@ from threadlens.plans.corpus import Corpus
 
 
 @pytest.fixture(scope="session")
-def spark():
+def checkpoint_folder(tmp_path_factory) -> str:
+    return str(tmp_path_factory.getbasetemp() / "checkpoints")
+
+
+@pytest.fixture(scope="session")
+def spark(checkpoint_folder):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", checkpoint_folder)
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

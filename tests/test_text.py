@@ -57,7 +57,7 @@ FEATURES = {
     "Hello, world!": ["hello", "world", "", ""],
     "": ["", "", ""],
     "a_b q , r .": ["a_b", "q", "r", "a_b_q", ""],
-    "one * two three. four": ["one", "two", "three", "four", "one_two", "two_three", "one_two_three"],
+    "a * b c. d": ["a", "b", "c", "d", "a_b", "b_c", "a_b_c"],
 }
 
 FRAGMENTS = [
@@ -102,7 +102,7 @@ def test_expression_agrees_with_brute_force(spark, bodies, name):
 @pytest.mark.parametrize("size", [1, 2, 3])
 def test_ngrams_agree_with_brute_force(spark, bodies, size):
     expected = [brute_force.ngram_lists(body)[size - 1] for body in bodies]
-    grams = evaluate(spark, [*bodies, None], lambda body: text.ngrams(text.clean_tokens(body), size))
+    grams = evaluate(spark, [*bodies, None], lambda b: text.ngrams(text.clean_tokens(b), size))
     assert grams == [*expected, None]
 
 
@@ -167,7 +167,8 @@ def test_sanitize_gives_four_texts_or_four_nulls(spark):
 
 @pytest.mark.parametrize("max_inline", [0, 10], ids=["joined", "inline"])
 def test_contractions_are_restored_once_and_only_as_whole_tokens(spark, max_inline):
-    forms = small_frame(spark, [("dont", "don't"), ("well", "dont")], "bare string, restored string")
+    pairs = [("dont", "don't"), ("well", "dont")]
+    forms = small_frame(spark, pairs, "bare string, restored string")
     comments = frame(spark, ["DONT, dont!", "well donts", "", "", "DONT, dont!"])
     assert_same_rows(
         restore_contractions(comments, forms, max_inline),

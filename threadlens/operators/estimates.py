@@ -4,7 +4,6 @@ A sketch has a bounded size, so what these reports shuffle doesn't depend on how
 authors or terms there are.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window

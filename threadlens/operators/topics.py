@@ -46,7 +46,13 @@ def topic_sentiment(
     documents = spread(materialize(_count_vectors(word_counts, vocabulary), "thread-vectors"))
     batch_share = min(1.0, max(1 / n_updates, _MIN_THREADS_PER_UPDATE / documents.count()))
     model = LDA(
-        k=n_topics, maxIter=n_updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
+        k=n_topics,
+        maxIter=n_updates,
+        subsamplingRate=batch_share,
+        learningOffset=1.0,
+        # Under the default prior threads commit to the random first topics, which merges real ones.
+        docConcentration=[1.0],
+        seed=seed,
     ).fit(documents)
 
     leading = model.describeTopics(n_leading).select(

@@ -1,6 +1,6 @@
 """Testing freshly fitted classifiers on labelled rows that they haven't seen."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
@@ -137,24 +137,17 @@ def holdout_predictions(training: DataFrame, vocabulary: Vocabulary, seed: int =
 
 def temporal_holdout(documents: DataFrame, first_test: int = FIRST_TEST_SECOND) -> DataFrame:
     """Fit on the tokenised, labelled rows before `first_test`, and measure each later month."""
-    vocabulary, earlier, later = _split_in_time(documents, first_test)
-    judged = margins_of_features(later, [fit_classifiers(earlier, vocabulary)])
-    return area_under_roc(judged.withColumn("month", utc_month()), "month").select(
-        "tag",
-        "month",
-        F.lit(earlier.count()).cast("bigint").alias("n_train"),
-        *_test_summary(vocabulary),
-    )
+    months = _test_on_later_rows(documents, first_test, lambda rows: area_under_roc(rows, "month"))
+    return months.select("tag", "month", "n_train", "n_terms", "n_test", "n_positive", "auc")
 
 
 def compare_ngram_orders(labelled: DataFrame, first_test: int = FIRST_TEST_SECOND) -> DataFrame:
     """Vocabulary size and later `auc` with unigrams only, with bigrams, and with trigrams too."""
 
     def measure(max_gram: int) -> DataFrame:
-        vocabulary, earlier, later = _split_in_time(tokenize(labelled, max_gram), first_test)
-        judged = margins_of_features(later, [fit_classifiers(earlier, vocabulary)])
+        tested = _test_on_later_rows(tokenize(labelled, max_gram), first_test, auc_by_tag)
         order = F.lit(max_gram).alias("max_gram")
-        return auc_by_tag(judged).select("tag", order, *_test_summary(vocabulary))
+        return tested.select("tag", order, "n_terms", "n_test", "n_positive", "auc")
 
     orders = range(1, MAX_GRAM + 1)
     return reduce(DataFrame.union, concurrently(labelled.sparkSession, measure, orders))
@@ -206,13 +199,21 @@ def _split_in_time(
     return vocabulary, vectorize(earlier, vocabulary), vectorize(later, vocabulary)
 
 
-def _test_summary(vocabulary: Vocabulary) -> list[Column | str]:
-    return [
-        F.lit(len(vocabulary)).cast("bigint").alias("n_terms"),
-        (F.col("n_positive") + F.col("n_negative")).alias("n_test"),
-        "n_positive",
-        "auc",
-    ]
+def _test_on_later_rows(
+    documents: DataFrame, first_test: int, measure: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Fit on the earlier rows and `measure` the `auc` of the later ones; null without a fit."""
+    vocabulary, earlier, later = _split_in_time(documents, first_test)
+    judged = margins_of_features(later, [fit_classifiers(earlier, vocabulary)])
+    n_train = F.lit(earlier.count()).cast("bigint")
+    return measure(judged.withColumn("month", utc_month())).withColumns(
+        {
+            "n_train": n_train,
+            "n_terms": F.lit(len(vocabulary)).cast("bigint"),
+            "n_test": F.col("n_positive") + F.col("n_negative"),
+            "auc": F.when(n_train > 0, F.col("auc")),
+        }
+    )
 
 
 def _stance(subject: str) -> Column:

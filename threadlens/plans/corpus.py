@@ -37,6 +37,10 @@ class Corpus:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def tuned_model_path(self) -> str:
+        """Where the winners of the search over penalty strengths are saved."""
+        return f"{self.workspace.root}/tuned_model"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.path(name))
 

@@ -40,11 +40,13 @@ class Output:
     """Where a streaming job keeps its tables and checkpoints, and how often it looks for input.
 
     Without an `interval`, such as `"1 minute"`, a job works off what has arrived and then ends. A
-    job that is started on the same folder again goes on where it stopped.
+    job that is started with the same `checkpoints` again goes on where it stopped; by default they
+    are kept inside the folder.
     """
 
     folder: str
     interval: str | None = None
+    checkpoints: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -58,7 +60,7 @@ class Output:
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.path(f"checkpoints/{name}")
+        checkpoint = f"{self.checkpoints or self.path('checkpoints')}/{name}"
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
