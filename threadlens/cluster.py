@@ -34,7 +34,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut lineage with a table in the shared folder, which outlives any executor."""
+    """Cut lineage with a table in the shared folder, which outlives any executor.
+
+    This also helps joins. Spark knows the true size of a table when it decides on a broadcast, and
+    it can split the hot keys of a join with a table, but not of one with a running aggregation.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -70,5 +74,5 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, limit:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A local relation of settings or model parameters; reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    columns = [*zip(*rows, strict=True)] or [()] * len(fields)
+    return spark.createDataFrame(pa.table(columns, schema=to_arrow_schema(fields)), fields)

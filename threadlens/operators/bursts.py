@@ -1,6 +1,6 @@
 """Bursts: runs of comments in a thread without a long pause between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.totals import add_totals, count_flags, tag_shares
@@ -21,8 +21,11 @@ def burst_pieces(scored: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataF
     return timed.groupBy("link_id", slot).agg(*span, *count_flags()).drop("slot")
 
 
-def unite(pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
-    """Join the pieces or whole bursts of a thread that overlap or lie close enough together."""
+def unite(pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS, *extra: Column) -> DataFrame:
+    """Join the pieces or whole bursts of a thread that overlap or lie close enough together.
+
+    `extra` are further aggregates over the pieces of each burst.
+    """
     in_time = Window.partitionBy("link_id").orderBy("start_utc", "end_utc")
     latest_end = F.max("end_utc").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("start_utc").cast("double") - latest_end > max_pause
@@ -31,11 +34,27 @@ def unite(pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
         pieces.withColumn("after_pause", after_pause)
         .withColumn("burst", F.count_if("after_pause").over(in_time))
         .groupBy("link_id", "burst")
-        .agg(*span, *add_totals())
+        .agg(*span, *add_totals(), *extra)
         .drop("burst")
     )
 
 
+def grow(bursts: DataFrame, pieces: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
+    """The bursts that new pieces start or change.
+
+    `former_starts` lists the earlier bursts that each takes in: one per time slot at most.
+    """
+    former_start = F.col("former_start")
+    nearby = bursts.join(pieces, "link_id", "semi").withColumn("former_start", F.col("start_utc"))
+    united = unite(
+        pieces.unionByName(nearby, allowMissingColumns=True),
+        max_pause,
+        F.collect_list(former_start).alias("former_starts"),
+        F.bool_or(former_start.isNull()).alias("has_new_piece"),
+    )
+    return united.where("has_new_piece").drop("has_new_piece")
+
+
 def burst_report(bursts: DataFrame, min_comments: int = MIN_COMMENTS) -> DataFrame:
     """The six shares of each burst that has at least `min_comments`."""
     return bursts.where(F.col("n_comments") >= min_comments).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.functions.reuse import constant
 from threadlens.functions.text import clean_tokens, ngrams
 
@@ -67,4 +68,4 @@ def _restore_by_join(comments: DataFrame, contractions: DataFrame) -> DataFrame:
             F.count("restored").cast("int").alias("n_restored"),
         )
     )
-    return keyed.join(texts, "text_key", "left")
+    return keyed.join(materialize(texts, "restored-texts"), "text_key", "left")

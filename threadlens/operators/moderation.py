@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.operators.comments import is_scorable, latest_fetches
 from threadlens.operators.scoring import Model, score
 from threadlens.operators.totals import subject_shares, totals_by
@@ -20,7 +21,7 @@ def sentiment_by_fate(comments: DataFrame, recrawls: DataFrame, model: Model) ->
     """
     columns = ("id", "body", "retrieved_on")
     later = latest_fetches(recrawls.select(*columns)).toDF("id", "later_body", "later_on")
-    refetched = comments.select(*columns).join(recrawls.select("id").distinct(), "id", "semi")
+    refetched = comments.select(*columns).join(materialize(later, "later-fetches"), "id")
     later_body = F.col("later_body")
     fate = (
         F.when(later_body == F.col("body"), "unchanged")
@@ -30,7 +31,6 @@ def sentiment_by_fate(comments: DataFrame, recrawls: DataFrame, model: Model) ->
     )
     pairs = (
         latest_fetches(refetched)
-        .join(later, "id")
         .where(is_scorable() & (F.col("later_on") > F.col("retrieved_on")))
         .select(fate.alias("fate"), "body")
     )

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.functions.counting import text_products
 from threadlens.functions.text import feature_tokens
 from threadlens.operators.vocabulary import MAX_TERMS
@@ -59,7 +60,8 @@ class JoinedModel:
             name: F.coalesce(name, F.lit(0.0)) + intercept
             for name, intercept in zip(tag_columns("margin"), self.intercepts, strict=True)
         }
-        return keyed.join(products, "text_key", "left").withColumns(margins).drop("text_key")
+        joined = keyed.join(materialize(products, "text-products"), "text_key", "left")
+        return joined.withColumns(margins).drop("text_key")
 
 
 Model = LinearModel | JoinedModel

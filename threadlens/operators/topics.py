@@ -89,7 +89,8 @@ def topical_words(
     """
     count = F.col("count")
     lengths = word_counts.groupBy("link_id").agg(F.sum(count).alias("length"))
-    n_words = word_counts.agg(F.sum(count)).scalar()
+    lengths = materialize(lengths, "thread-lengths")
+    n_words = lengths.agg(F.sum("length")).first()[0]
     lift = F.col("repeats") * n_words / F.col("term_freq") ** 2
     words = (
         word_counts.join(lengths, "link_id")

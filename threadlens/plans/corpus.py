@@ -63,12 +63,11 @@ class Corpus:
 
     def scored(self) -> DataFrame:
         """The prepared comments with the existing model's flags in place of their bodies."""
-        comments = self._prepared().through(spread)
-        return self.workspace.stage("flagged", score, comments, self._model()).get()
+        return self._scored().get()
 
     def threads(self) -> DataFrame:
         """The totals of `scored` per thread."""
-        return thread_totals(self.scored())
+        return self.workspace.stage("thread_totals", thread_totals, self._scored()).get()
 
     def probabilities(self) -> DataFrame:
         """Each prepared comment's `id` and six probabilities under the existing model."""
@@ -104,3 +103,7 @@ class Corpus:
 
     def _model(self) -> Input:
         return self.input("term_weights").through(load_model, self.input("tag_intercepts"))
+
+    def _scored(self) -> Input:
+        comments = self._prepared().through(spread)
+        return self.workspace.stage("flagged", score, comments, self._model())

@@ -45,8 +45,11 @@ def top_threads(
     # The batch holds running totals rather than increments, so writing it twice does no harm.
     def publish(touched: DataFrame, _: int) -> None:
         totals.merge(touched)
-        leaders = with_title(leading_threads(totals.read(), [min_comments]), submissions)
-        lists.replace(leaders.select("tag", "place", "link_id", "title", "n_comments", "average"))
+        # Ten rows per tag. Their ids filter the submissions in the scan, ahead of any shuffle.
+        leaders = leading_threads(totals.read(), [min_comments]).toArrow()
+        own_submissions = submissions.where(F.col("id").isin(leaders["link_id"].to_pylist()))
+        titled = with_title(spark.createDataFrame(leaders), own_submissions)
+        lists.replace(titled.select("tag", "place", "link_id", "title", "n_comments", "average"))
 
     threads = thread_totals(score(prepare_comments(comments), model))
     writer = threads.writeStream.outputMode("update").foreachBatch(publish)
@@ -110,13 +113,10 @@ def add_to_bursts(table: StoredTable, scored: DataFrame, batch_id: int, max_paus
     last_batch = table.note().get("batch_id")
     if last_batch is not None and batch_id <= last_batch:
         return
-    note = {"batch_id": batch_id}
+    note, pieces = {"batch_id": batch_id}, bursts.burst_pieces(scored, max_pause)
     if last_batch is None:
-        table.replace(bursts.unite(bursts.burst_pieces(scored, max_pause), max_pause), note)
+        table.replace(bursts.unite(pieces, max_pause), note)
         return
-    with cached(bursts.burst_pieces(scored, max_pause)) as pieces:
-        before = table.read().join(pieces, "link_id", "semi")
-        with cached(bursts.unite(before.unionByName(pieces), max_pause)) as after:
-            changed = after.join(before, ["link_id", "start_utc", "n_comments"], "anti")
-            absorbed = before.join(after, ["link_id", "start_utc"], "anti")
-            table.merge(changed.select(after.columns), absorbed, note)
+    with cached(pieces), cached(bursts.grow(table.read(), pieces, max_pause)) as grown:
+        vacated = F.explode(F.array_remove("former_starts", F.col("start_utc"))).alias("start_utc")
+        table.merge(grown.drop("former_starts"), grown.select("link_id", vacated), note)

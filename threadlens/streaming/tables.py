@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from threadlens.operators.comments import prepare_comments
-from threadlens.operators.labels import binarize_ratings, match_labels
+from threadlens.operators.labels import binarize_ratings
 from threadlens.operators.scoring import LinearModel, score
 from threadlens.plans.ingest import OUTCOME, sort_lines
 from threadlens.plans.recrawl import CommentTable
+from threadlens.streaming.copies import fold_copies, unfold_copies
 from threadlens.streaming.jobs import LiveJob, Output, state_on_disk
 
 
@@ -25,7 +26,8 @@ def score_comments(fetches: DataFrame, model: LinearModel, output: Output) -> Li
     the keys, on disk.
     """
     key = ["id", "retrieved_on"]
-    scored = score(prepare_comments(fetches, "retrieved_on").dropDuplicates(key), model)
+    thinned = fold_copies(prepare_comments(fetches, "retrieved_on"), "copies").drop("copies")
+    scored = score(thinned.dropDuplicates(key), model)
     with state_on_disk(fetches.sparkSession):
         return output.append(scored.select(*key, *scored.drop(*key).columns), "scored")
 
@@ -36,9 +38,11 @@ def match_arriving_labels(comments: DataFrame, labels: DataFrame, output: Output
     A comment can be rated at any later time, so both sides stay in the state, on disk. A batch
     looks up only its own ids there.
     """
-    pairs = binarize_ratings(match_labels(prepare_comments(comments), labels))
+    bodies = fold_copies(prepare_comments(comments).select("id", "body"), "comment_copies")
+    rated = binarize_ratings(labels.dropna(subset="input_id")).withColumnRenamed("input_id", "id")
+    pairs = bodies.join(fold_copies(rated, "label_copies"), "id")
     with state_on_disk(comments.sparkSession):
-        return output.append(pairs.drop("created_utc"), "labelled")
+        return output.append(unfold_copies(pairs, "comment_copies", "label_copies"), "labelled")
 
 
 def merge_recrawls(fetches: DataFrame, table: CommentTable, output: Output) -> LiveJob:
