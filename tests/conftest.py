@@ -7,6 +7,8 @@ from tests.awkward_forum import awkward_tables
 from tests.support import write_tables
 from threadlens.plans.corpus import Corpus
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def checkpoint_folder(tmp_path_factory) -> str:
@@ -20,6 +22,9 @@ def spark(checkpoint_folder):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", checkpoint_folder)
         .config("spark.driver.memory", "6g")
+        # Many tiny jobs never repay the optimising compiler, nor the capture of call sites.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any dependence on the session's zone shows.

@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.cluster import small_frame
 from threadlens.operators.scoring import LinearModel
+from threadlens.queries import equivalent_sql
 from threadlens.sources import schemas
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
@@ -76,13 +78,21 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+def assert_matches_sql(result: DataFrame, sql_file: Path, folder: str) -> None:
+    for name, statement in equivalent_sql.with_steps(sql_file).items():
+        sql_tables(folder).execute(f"CREATE TABLE IF NOT EXISTS {name} AS {statement}")
+    expected = sql_tables(folder).table(sql_file.stem)
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected.fetchall())
+
+
+@cache
+def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
+    """The tables of a folder in DuckDB. One connection each, so that shared steps run once."""
+    connection = duckdb.connect()
+    for name in schemas.TABLES:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    return connection
 
 
 def _is_close(got, wanted) -> bool:

@@ -1,13 +1,13 @@
+"""Every query with a fixed result, against its plain SQL."""
+
 import pytest
 
 from tests.support import assert_matches_sql
 from threadlens.queries import catalog, equivalent_sql
 
-STATEMENTS = equivalent_sql.statements()
-
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("sql_file", equivalent_sql.QUERY_FILES, ids=lambda path: path.stem)
 @pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
-def test_query_returns_what_its_sql_states(spark, request, tables, name):
+def test_query_returns_what_its_sql_states(spark, request, tables, sql_file):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(catalog.queries()[name](spark, folder), STATEMENTS[name], folder)
+    assert_matches_sql(catalog.queries()[sql_file.stem](spark, folder), sql_file, folder)

@@ -158,6 +158,15 @@ def test_long_runs_take_linear_time_and_are_read_to_the_end(spark, unit):
     assert time.monotonic() - started < 20
 
 
+def test_a_batch_of_long_texts_is_counted_whole(spark):
+    repeats = [1_200_000, 0, 3, 700_000, 700_000, 1]
+    rows = small_frame(spark, enumerate("a b " * n for n in repeats), "id int, body string")
+    counted = count_terms(rows.coalesce(1), Vocabulary(["a_b"]))
+    assert [row.counts for row in counted.collect()] == [[n] if n else [] for n in repeats]
+    tallies = token_tallies(rows.coalesce(1), "id").where("term = 'a_b'").select("id", "n_tokens")
+    assert_same_rows(tallies, [(id, n) for id, n in enumerate(repeats) if n])
+
+
 def test_sanitize_gives_four_texts_or_four_nulls(spark):
     assert_same_rows(
         sanitize(frame(spark, ["Go on, now!", None])),

@@ -7,7 +7,8 @@ built once per distinct n-gram of the batch.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ from threadlens.functions.text import FILLER, MARKS, MAX_GRAM, SYMBOLS, normaliz
 # These functions travel with their tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Counting needs many times the memory of the text, so a batch of long texts is taken in portions.
+_PORTION_BYTES = 4 << 20
+
 
 class _Tokens(NamedTuple):
     """The tokens of a batch of texts: token `i` is `terms[code[i]]`, and in the text `row[i]`."""
@@ -37,21 +41,19 @@ def text_products(
     """Per model, the sum of `weights[model, term]` over the tokens of a text."""
     shipped = spark.sparkContext.broadcast((pa.array(terms, pa.string()), weights))
 
-    @F.arrow_udf("array<double>")
     def products(texts: pa.Array) -> pa.Array:
         known_terms, models = shipped.value
         row, term = _find_terms(texts, known_terms)
         sums = np.column_stack([np.bincount(row, model[term], len(texts)) for model in models])
         return matrix_rows(sums)
 
-    return products(normalized(text))
+    return _per_text(products, text, "array<double>")
 
 
 def text_term_counts(spark: SparkSession, text: Column, terms: list[str]) -> Column:
     """A struct of two lists: which of the `terms` a text holds, in their order, and how often."""
     shipped = spark.sparkContext.broadcast(pa.array(terms, pa.string()))
 
-    @F.arrow_udf("terms array<string>, counts array<int>")
     def term_counts(texts: pa.Array) -> pa.Array:
         known_terms = shipped.value
         row, term, count = _count_pairs(*_find_terms(texts, known_terms))
@@ -60,36 +62,16 @@ def text_term_counts(spark: SparkSession, text: Column, terms: list[str]) -> Col
         lists = [pa.ListArray.from_arrays(offsets, flat) for flat in values]
         return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
-    return term_counts(normalized(text))
+    return _per_text(term_counts, text, "terms array<string>, counts array<int>")
 
 
 def tally_batches(
     batches: Iterable[pa.RecordBatch], max_gram: int, once_per_text: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch of (keys..., normalised text) to counts per keys, n-gram size and term."""
+    """Reduce batches of (keys..., normalised text) to counts per keys, n-gram size and term."""
     for batch in batches:
-        *keys, texts = batch.columns
-        group = np.zeros(len(texts), np.int64)
-        for key in keys:
-            group = _first_equal(pa.array(_pack(group, _first_equal(key))))
-
-        lists = list(_token_lists(texts, max_gram))
-        terms, code, row = _concatenated(lists)
-        gram_size = np.repeat(range(1, max_gram + 1), [len(tokens.terms) for tokens in lists])
-        if once_per_text:
-            # Words may hold underscores, so different sequences of them can spell the same term.
-            row, code, _ = _count_pairs(row, _first_equal(terms)[code])
-        row, code, count = _count_pairs(group[row], code)
-
-        is_ngram = np.asarray(pc.not_equal(terms, FILLER))[code]
-        tally = {
-            "gram_size": gram_size[code].astype(np.int32),
-            "term": terms.take(code),
-            "n_tokens": count,
-            "n_in_batch": np.bincount(gram_size[code], count * is_ngram)[gram_size[code]],
-        }
-        columns = [key.take(row) for key in keys] + list(tally.values())
-        yield pa.record_batch(columns, [*batch.schema.names[:-1], *tally])
+        for portion in _portions(batch.columns[-1]):
+            yield _tally(batch[portion], max_gram, once_per_text)
 
 
 def matrix_rows(matrix: np.ndarray) -> pa.Array:
@@ -98,6 +80,48 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
     return rows.cast(pa.list_(pa.float64()))
 
 
+def _per_text(function: Callable[[pa.Array], pa.Array], text: Column, data_type: str) -> Column:
+    @F.arrow_udf(data_type)
+    def in_portions(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[portion]) for portion in _portions(texts)])
+
+    return in_portions(normalized(text))
+
+
+def _portions(texts: pa.Array) -> list[slice]:
+    """Runs of whole texts that cover the batch."""
+    number = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _PORTION_BYTES
+    bounds = [0, *np.flatnonzero(np.diff(number)) + 1, len(texts)]
+    return [slice(start, end) for start, end in pairwise(bounds)]
+
+
+def _tally(batch: pa.RecordBatch, max_gram: int, once_per_text: bool) -> pa.RecordBatch:
+    *keys, texts = batch.columns
+    first_with_same_keys = np.zeros(len(texts), np.int64)
+    for key in keys:
+        pairs = _pack(first_with_same_keys, _first_equal(key))
+        first_with_same_keys = _first_equal(pa.array(pairs))
+
+    lists = list(_token_lists(texts, max_gram))
+    terms, code, row = _concatenated(lists)
+    if once_per_text:
+        # Words may hold underscores, so different sequences of them can spell the same term.
+        row, code, _ = _count_pairs(row, _first_equal(terms)[code])
+    row, code, count = _count_pairs(first_with_same_keys[row], code)
+
+    term = terms.take(code)
+    gram_size = np.repeat(range(1, max_gram + 1), [len(tokens.terms) for tokens in lists])[code]
+    ngrams_per_size = np.bincount(gram_size, count * np.asarray(pc.not_equal(term, FILLER)))
+    tally = {
+        "gram_size": gram_size.astype(np.int32),
+        "term": term,
+        "n_tokens": count,
+        "n_in_batch": ngrams_per_size.astype(np.int64)[gram_size],
+    }
+    columns = [key.take(row) for key in keys] + list(tally.values())
+    return pa.record_batch(columns, [*batch.schema.names[:-1], *tally])
+
+
 def _find_terms(texts: pa.Array, known_terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For every token that is one of `known_terms`: its text, and its place among those terms."""
     terms, code, row = _concatenated(list(_token_lists(texts, MAX_GRAM)))
@@ -128,6 +152,7 @@ def _words(texts: pa.Array) -> tuple[_Tokens, np.ndarray]:
     pieces, piece = _encode(split.flatten())
     row = pc.list_parent_indices(split).to_numpy()
 
+    # A new phrase starts with each text, and wherever the edge of a piece holds a mark.
     marked = pc.ascii_trim(pieces, SYMBOLS)
     opens = np.asarray(pc.not_equal(pc.ascii_ltrim(marked, MARKS), marked), np.int8)[piece]
     closes = np.asarray(pc.not_equal(pc.ascii_rtrim(marked, MARKS), marked), np.int8)[piece]
@@ -173,6 +198,7 @@ def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...
 
 
 def _pack(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of places as single numbers that sort like the pairs."""
     return first << 32 | second
 
 

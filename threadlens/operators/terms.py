@@ -28,7 +28,7 @@ def token_tallies(
     key_fields = "".join(f"`{name}` {data_type}, " for name, data_type in texts.dtypes[:-1])
     return texts.mapInArrow(
         partial(tally_batches, max_gram=max_gram, once_per_text=once_per_text),
-        f"{key_fields}gram_size int, term string, n_tokens bigint, n_in_batch double",
+        f"{key_fields}gram_size int, term string, n_tokens bigint, n_in_batch bigint",
     )
 
 

@@ -6,23 +6,24 @@ obviously right on small data, not to be fast.
 """
 
 import re
-from collections.abc import Iterable
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
+QUERY_FILES = sorted(SQL_FOLDER.glob("*.sql"))
 
+_FILES = {path.stem: path for path in SQL_FOLDER.rglob("*.sql")}
 
-def statements(paths: Iterable[Path] | None = None) -> dict[str, str]:
-    """Runnable SQL by name, for all queries or for the given files."""
-    wanted = sorted(SQL_FOLDER.glob("*.sql") if paths is None else paths)
-    texts = {path.stem: path.read_text("utf-8") for path in (*SQL_FOLDER.rglob("*.sql"), *wanted)}
 
-    def steps(name: str) -> list[str]:
-        used = filter(texts.__contains__, re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]))
-        return list(dict.fromkeys([step for other in used for step in steps(other)] + [name]))
+def with_steps(path: Path) -> dict[str, str]:
+    """A file's statement by name, after all those that it builds on."""
+    text, steps = path.read_text("utf-8"), {}
+    for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+        if name in _FILES:
+            steps |= with_steps(_FILES[name])
+    return steps | {path.stem: text}
 
-    def runnable(name: str) -> str:
-        tables = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in steps(name))
-        return f"WITH {tables}\nSELECT * FROM {name}"
 
-    return {path.stem: runnable(path.stem) for path in wanted}
+def standalone(path: Path) -> str:
+    """A file's statement in a form that needs nothing but the tables."""
+    steps = [f"{name} AS MATERIALIZED (\n{text})" for name, text in with_steps(path).items()]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {path.stem}"
