@@ -26,7 +26,7 @@ GOOD_OR_BAD = LinearModel(["good", "bad"], np.array([[9.0, 0.0], [0.0, 9.0]] * 3
 
 
 def comment(id: str, body: str | None = "plain", **fields) -> dict:
-    """A raw comment row with usable defaults."""
+    """A raw comment row, made up for a test, with usable defaults."""
     defaults = {"author": "ann", "created_utc": NEW_YEAR, "score": 1, "retrieved_on": NEW_YEAR + 60}
     return {"id": id, "body": body, "link_id": "t3_a", "parent_id": "t3_a"} | defaults | fields
 

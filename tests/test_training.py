@@ -166,7 +166,7 @@ def test_the_search_saves_a_refit_of_each_tags_best_strength(spark, folder, labe
     ranked = result.astype({"strength": float}).sort_values(["mean_auc", "strength"])
     best = ranked.groupby("tag").last()
     assert best.chosen.all() and result.chosen.sum() == 6
-    _, saved = SavedModel(spark, Corpus(spark, folder).tuned_model_path()).load()
+    _, saved = SavedModel(spark, Corpus(spark, folder).output_path("tuned_model")).load()
     counts = count_matrix(labelled, labelled)
     for tag, fit in zip(TAGS, saved, strict=True):
         assert (fit.strength, fit.threshold) == (best.strength[tag.name], tag.threshold)

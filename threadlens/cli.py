@@ -23,18 +23,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.command(arguments)
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("threadlens").getOrCreate()
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName("threadlens")
+    return builder.config("spark.ui.enabled", arguments.ui).getOrCreate()
+
+
+def _workspace(arguments: argparse.Namespace) -> Workspace:
+    return Workspace(_session(arguments), arguments.output)
 
 
 def _run(arguments: argparse.Namespace) -> None:
     """Train on, score and report the raw files in INPUT/comments, /submissions and /labels."""
-    print(run_sentiment(_session(), arguments.input, arguments.output).location())
+    print(run_sentiment(_session(arguments), arguments.input, arguments.output).location())
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Load one kind of raw files into Parquet, setting bad lines aside."""
-    stage = ingest(Workspace(_session(), arguments.output), arguments.kind, arguments.input)
+    stage = ingest(_workspace(arguments), arguments.kind, arguments.input)
     rows = stage.get()
     print(f"{accepted(rows).count()} rows, {quarantined(rows).count()} lines set aside")
     print(stage.location())
@@ -42,26 +47,26 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _sanitize(arguments: argparse.Namespace) -> None:
     """Write the clean text, unigrams, bigrams and trigrams of each comment in JSON-lines files."""
-    print(sanitize_files(Workspace(_session(), arguments.output), arguments.input).location())
+    print(sanitize_files(_workspace(arguments), arguments.input).location())
 
 
 def _score(arguments: argparse.Namespace) -> None:
     """Flag a new comment dump with the model that an earlier run saved."""
-    spark = _session()
-    model = SavedModel(spark, arguments.model)
-    print(score_dump(Workspace(spark, arguments.output), model, arguments.input).location())
+    workspace = _workspace(arguments)
+    model = SavedModel(workspace.spark, arguments.model)
+    print(score_dump(workspace, model, arguments.input).location())
 
 
 def _watch(arguments: argparse.Namespace) -> None:
     """Append the comment dumps that arrive in a folder to a table."""
     output = Output(arguments.output, arguments.interval)
-    tables.ingest_comments(watch_dumps(_session(), arguments.input), output).wait()
+    tables.ingest_comments(watch_dumps(_session(arguments), arguments.input), output).wait()
     print(output.path("comments"))
 
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or save its result."""
-    result = catalog.queries()[arguments.name](_session(), arguments.tables)
+    result = catalog.queries()[arguments.name](_session(arguments), arguments.tables)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -77,6 +82,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadlens")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable, *positionals: str) -> argparse.ArgumentParser:

@@ -8,7 +8,7 @@ from threadlens.operators.comments import prepare_comments
 from threadlens.operators.labels import binarize_ratings
 from threadlens.operators.scoring import Model, load_model, margins_to_probabilities, score
 from threadlens.operators.threads import thread_totals
-from threadlens.plans.stages import Input, Workspace, file_input
+from threadlens.plans.stages import Input, Workspace, digest, file_input
 from threadlens.plans.training import TrainingStages
 from threadlens.sources import schemas
 
@@ -37,9 +37,9 @@ class Corpus:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def tuned_model_path(self) -> str:
-        """Where the winners of the search over penalty strengths are saved."""
-        return f"{self.workspace.root}/tuned_model"
+    def output_path(self, name: str) -> str:
+        """Where an output of this corpus lives that each rerun publishes anew."""
+        return f"{self.workspace.root}/{name}/{digest(self.folder)}"
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(self.path(name))

@@ -27,7 +27,8 @@ from threadlens.sources.versions import Versions
 logger = logging.getLogger(__name__)
 
 
-def _digest(*parts: Any) -> str:
+def digest(*parts: Any) -> str:
+    """A folder name that stands for the given settings, keys or paths."""
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:20]
 
 
@@ -44,13 +45,13 @@ class Input:
     def through(self, transform: Callable, *others: "Input") -> "Input":
         """`transform` of this and any other inputs, for steps that are too cheap to save."""
         inputs = (self, *others)
-        key = _digest(transform.__qualname__, [source.key for source in inputs])
+        key = digest(transform.__qualname__, [source.key for source in inputs])
         return Input(key, lambda: transform(*[source.get() for source in inputs]))
 
 
 def file_input(spark: SparkSession, paths: Sequence[str], load: Callable[[], DataFrame]) -> Input:
     """The rows that `load` reads from the files at `paths`."""
-    return Input(_digest([files.fingerprint(spark, path) for path in paths]), load)
+    return Input(digest([files.fingerprint(spark, path) for path in paths]), load)
 
 
 def parquet_input(spark: SparkSession, fields: schemas.Fields, *paths: str) -> Input:
@@ -140,7 +141,7 @@ class Stage(Input):
             "settings": settings,
             "library": threadlens.__version__,
         }
-        key = _digest(name, self._origin)
+        key = digest(name, self._origin)
         self._versions = Versions(workspace.spark, f"{workspace.root}/{name}/{key}")
         super().__init__(key, lambda: form.load(workspace.spark, self.location()))
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.cluster import scratch_folder
 from threadlens.operators import authors, estimates, states, threads, timeline, votes
 from threadlens.operators.comments import prepare_comments
 from threadlens.plans.corpus import Corpus
@@ -13,7 +12,7 @@ from threadlens.sources.report_files import ReportFolder
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 34 standard reports as CSV, and list their row counts and check totals."""
     corpus = Corpus(spark, folder)
-    reports = ReportFolder(spark, scratch_folder(spark, "reports"))
+    reports = ReportFolder(spark, corpus.output_path("reports"))
     write_reports(corpus.scored(), corpus.submissions(), corpus.states(), reports)
     return summarize_reports(reports)
 

@@ -67,7 +67,7 @@ def cross_validation_auc(spark: SparkSession, folder: str) -> DataFrame:
 def regularization_search(spark: SparkSession, folder: str) -> DataFrame:
     """Compare four penalty strengths per tag by cross-validation, and save the best of each."""
     corpus = Corpus(spark, folder)
-    winners = SavedModel(spark, corpus.tuned_model_path())
+    winners = SavedModel(spark, corpus.output_path("tuned_model"))
     comparison = tune_strengths(corpus.workspace, corpus.training(), winners)
     return comparison.withColumn("strength", F.col("strength").cast("string"))
 

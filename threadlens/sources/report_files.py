@@ -1,5 +1,6 @@
 """Reports as CSV files, written by the executors and published as one set."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from threadlens.cluster import concurrently
 from threadlens.sources.versions import Versions
 
+logger = logging.getLogger(__name__)
+
 # Standard quoting and no trimming, so that any title survives the file.
 _CSV = {
     "header": True,
@@ -38,6 +41,7 @@ class ReportFolder:
         concurrently(self._spark, write_one, reports)
         schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
         self._versions.publish([folder], schemas=schemas)
+        logger.info("wrote %d reports to %s", len(reports), self._versions.path(folder))
 
     def location(self) -> str:
         """The folder that holds the current set."""

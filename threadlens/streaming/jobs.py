@@ -11,12 +11,12 @@ from threadlens.sources import dumps, schemas
 
 FILES_PER_BATCH = 1_000
 
-# RocksDB, which after a batch saves only what that batch changed.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# RocksDB, saving only what a batch has changed, with one store per partition of a join, not four.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -89,13 +89,17 @@ class LiveJob:
 def state_on_disk(spark: SparkSession):
     """Have queries started in this block keep their state in RocksDB instead of on the heap.
 
-    For state that grows with the input. Settings that the session has made itself are respected.
+    For state that grows with the input. A store that the session has chosen itself is respected.
     """
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
+
+    def is_unset(name: str) -> bool:
+        return spark.conf.get(name, None) is None
+
+    added = list(filter(is_unset, _STATE_ON_DISK)) if is_unset(_STATE_STORE) else []
+    for name in added:
         spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        for name in unset:
+        for name in added:
             spark.conf.unset(name)
