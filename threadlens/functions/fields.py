@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.reuse import bind
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _END_OF_LINE = "threadlens:end-of-line"
 
 
@@ -24,15 +28,18 @@ def json_object(line: Column, data_type: str) -> Column:
     """A line that is exactly one JSON object, as a string map or a struct with an `id` field.
 
     `from_json` ignores whatever follows the first value, so two records glued together would pass
-    for one. The line is therefore parsed as the head of an array, whose tail must be intact.
+    for one. The line is therefore parsed as the head of an array, whose tail must be intact. The
+    object around that array makes the parser own up to errors that it has stepped over.
     """
-    padded = F.concat(F.lit("["), line, F.lit(f',{{"id":"{_END_OF_LINE}"}}]'))
+    padded = F.concat(F.lit('{"values":['), line, F.lit(f',{{"id":"{_END_OF_LINE}"}}]}}'))
 
-    def head(values: Column) -> Column:
+    def head(parsed: Column) -> Column:
+        values = parsed["values"]
         intact = (F.size(values) == 2) & (F.get(values, 1)["id"] == _END_OF_LINE)
-        return F.when(intact, F.get(values, 0))
+        return F.when(intact & parsed["damaged"].isNull(), F.get(values, 0))
 
-    return bind(F.from_json(padded, f"array<{data_type}>", _STRICT_JSON), head)
+    schema = f"values array<{data_type}>, damaged string"
+    return bind(F.from_json(padded, schema, _STRICT_JSON), head)
 
 
 def json_field_types(line: Column) -> Column:

@@ -150,13 +150,14 @@ class Stage(Input):
 
     def location(self) -> str:
         """The folder that holds the stage, which is built first if need be."""
-        action = "loaded" if self.is_finished() else "built"
-        if action == "built":
+        record, action = self._versions.latest(), "loaded"
+        if record is None:
             self._build_and_publish()
+            record, action = self._versions.current(), "built"
         if self not in self._workspace.actions:
             self._workspace.actions[self] = action
             logger.info("%s %s", action, self.name)
-        return self._versions.path(self._versions.current()["folders"][0])
+        return self._versions.path(record["folders"][0])
 
     def _build_and_publish(self) -> None:
         folder = self._versions.new_folder()

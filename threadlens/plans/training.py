@@ -68,8 +68,8 @@ class TrainingStages:
         stages = {
             tag: workspace.stage(
                 f"model_{tag.name}",
-                lambda *_, tag, strength: fit_missing()[tag],
-                self.training,
+                lambda fitted, tag, strength: fitted[tag],
+                Input(self.training.key, fit_missing),
                 form=AsJson(Classifier),
                 tag=tag.name,
                 strength=strength,
