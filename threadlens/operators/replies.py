@@ -65,9 +65,13 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("depth"),
         F.col("parent_id").startswith(THREAD_PREFIX).eqNullSafe(True).alias("complete"),
         _answered_comment().alias("next"),
+        F.lit(False).alias("is_carried"),
     )
 
     def climb(climbing: DataFrame, arrived: DataFrame) -> DataFrame:
+        # A row that has arrived is carried into the next pass only while a chain still leads to it.
+        targets = climbing.select(F.col("next").alias("id")).distinct()
+        carried = arrived.join(targets, "id", "semi").withColumn("is_carried", F.lit(True))
         ancestors = climbing.union(arrived)
         for _ in range(_HOPS_PER_PASS):
             climbing = _look_up_next(climbing, ancestors).select(
@@ -76,11 +80,14 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
                 (F.col("depth") + F.coalesce(F.col("found.depth") + 1, F.lit(0))).alias("depth"),
                 F.coalesce("found.complete", "complete").alias("complete"),
                 "found.next",
+                "is_carried",
             )
-        return climbing
+        return climbing.union(carried)
 
     arrived, circling = _until_chains_end(start, climb)
-    rooted = arrived.select("id", "root_id", F.col("depth").cast("int"), "complete")
+    rooted = arrived.where(~F.col("is_carried")).select(
+        "id", "root_id", F.col("depth").cast("int"), "complete"
+    )
     return rooted.unionByName(circling.select("id", "complete"), allowMissingColumns=True)
 
 
@@ -184,8 +191,9 @@ def _look_up_next(rows: DataFrame, table: DataFrame) -> DataFrame:
 def _until_chains_end(
     rows: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """Repeat `advance(rows with a next, rows without)`, and return the rows without and with one.
+    """Replace the rows by `advance(rows with a next, rows without)` until that gets no further.
 
+    Returns the rows without a `next` from all passes, and those of the last pass that have one.
     Every pass brings some row to the end of its chain as long as any chain has an end. So once the
     number of rows under way stops falling, only those in or below a cycle are left.
     """
@@ -194,8 +202,8 @@ def _until_chains_end(
     while True:
         rows = materialize(rows, "reply-pass")
         finished.append(rows.where(~has_next))
-        arrived, climbing = reduce(DataFrame.union, finished), rows.where(has_next)
+        climbing = rows.where(has_next)
         n_climbing = climbing.count()
         if n_climbing in (0, n_before):
-            return arrived, climbing
-        rows, n_before = advance(climbing, arrived), n_climbing
+            return reduce(DataFrame.union, finished), climbing
+        rows, n_before = advance(climbing, finished[-1]), n_climbing

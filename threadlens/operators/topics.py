@@ -26,7 +26,7 @@ def topic_sentiment(
     comments: DataFrame,
     threads: DataFrame,
     submissions: DataFrame,
-    n_topics: int = 12,
+    n_topics: int = 20,
     n_leading: int = 10,
     n_updates: int = 20,
     seed: int = 0,
@@ -35,7 +35,8 @@ def topic_sentiment(
 
     `comments` are prepared comments and `threads` the totals of their flags. A thread's document
     is its title and all of its comments; it counts towards the topic with the largest part in it.
-    Threads without a single topical word belong to no topic.
+    Threads without a single topical word belong to no topic. Ask for more topics than you expect:
+    spare ones stay nearly empty, whereas too few merge real ones.
     """
     spark = comments.sparkSession
     word_counts = materialize(_word_counts(comments, submissions), "thread-words")
