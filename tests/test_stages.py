@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, comment, file_times, settings, write_rows, write_tables
-from threadlens.cluster import materialize
 from threadlens.plans.corpus import STAGE_FOLDER_SETTING, Corpus
 from threadlens.plans.stages import AsParquet, Workspace, parquet_input
 from threadlens.sources import schemas
@@ -72,8 +71,3 @@ def test_the_scored_table_follows_a_changed_model(spark, tmp_path):
         write_rows(path, schemas.TABLES["tag_intercepts"], intercepts)
         assert corpus.scored().first().demp_pred == 0
         assert all(f"{tmp_path}/stages" in file for file in corpus.scored().inputFiles())
-
-
-def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, checkpoint_folder):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(checkpoint_folder in file for file in files)

@@ -2,7 +2,7 @@
 
 import random
 
-from tests.support import GOOD_OR_BAD, comment, comment_frame
+from tests.support import GOOD_OR_BAD, comment, comment_frame, write_tables
 from threadlens.cluster import small_frame
 from threadlens.operators.comments import prepare_comments
 from threadlens.operators.scoring import score
@@ -40,8 +40,17 @@ def test_planted_topics_are_recovered_with_their_sentiment(spark, empty_folder):
     found = {frozenset(row.leading_terms): row for row in report.where("subject = 'dem'").collect()}
     for mood, words in PLANTED.items():
         topic = found[frozenset([mood, *words])]
-        assert (topic.n_threads, topic.typical_title) == (20, f"On {words[0]}")
+        assert (topic.n_threads, topic.busiest_title) == (20, f"On {words[0]}")
         assert (topic.avg_pos, topic.avg_neg) == (mood == "good", mood == "bad")
 
     without_threads = thread_topic_sentiment(spark, empty_folder)
     assert without_threads.isEmpty() and without_threads.dtypes == report.dtypes
+
+
+def test_a_forum_with_one_topical_word_has_one_topic(spark, tmp_path):
+    comments = [
+        comment(f"c{n}", "the tax" if n % 12 < 3 else "the", link_id=f"t3_{n % 12}")
+        for n in range(120)
+    ]
+    report = thread_topic_sentiment(spark, write_tables(tmp_path, {"forum_comments": comments}))
+    assert report.select("leading_terms", "n_threads").collect() == [(["tax"], 3)] * 3

@@ -1 +1 @@
-"""Column expressions. They need no shuffle and work on batch and streaming frames alike."""
+"""Row-level functions. They need no shuffle and work on batch and streaming frames alike."""

@@ -78,17 +78,20 @@ def frequent_ngrams(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     slack = min_share / 4
     is_notable = F.col("n_tokens") > slack * F.col("n_in_batch")
+    # All tokens count under a null term, so the total is exact even if a retry batches them anew.
+    counted_under = F.array_distinct(F.array(F.lit(None), F.when(is_notable, F.col("term"))))
     counts = (
         token_tallies(comments)
         .where(is_ngram())
-        .groupBy("gram_size", F.when(is_notable, F.col("term")).alias("term"))
+        .withColumn("term", F.explode(counted_under))
+        .groupBy("gram_size", "term")
         .agg(F.sum("n_tokens").alias("occurrences"))
     )
     counts = materialize(counts, "ngram-counts")
-    totals = counts.groupBy("gram_size").agg(F.sum("occurrences").alias("total"))
+    totals = counts.where(F.isnull("term")).select("gram_size", F.col("occurrences").alias("total"))
     return (
         counts.dropna(subset="term")
-        .join(F.broadcast(totals), "gram_size")
+        .join(totals, "gram_size")
         .where(F.col("occurrences") > (min_share - slack) * F.col("total"))
     )
 

@@ -125,7 +125,7 @@ def threshold_sweep(probabilities: DataFrame, judged: DataFrame) -> DataFrame:
 
 def error_corrected_shares(scored: DataFrame, judged: DataFrame) -> DataFrame:
     """Monthly flagged shares, and the true shares that the hit and false alarm rates imply."""
-    rates = confusion(judged).select(
+    six_rates = confusion(judged).select(
         "tag",
         F.col("recall_score").alias("hits"),
         F.try_divide("fp", F.col("fp") + F.col("tn")).alias("false_alarms"),
@@ -135,7 +135,7 @@ def error_corrected_shares(scored: DataFrame, judged: DataFrame) -> DataFrame:
     corrected = F.when(hits > false_alarms, F.least(F.greatest(implied, F.lit(0.0)), F.lit(1.0)))
     return (
         by_tag(totals_by(scored, utc_month()), "count")
-        .join(F.broadcast(rates), "tag")
+        .join(F.broadcast(six_rates), "tag")
         .withColumns({"raw_share": share(), "corrected_share": corrected})
         .select("tag", "month", "n_comments", "raw_share", "corrected_share")
     )

@@ -70,6 +70,7 @@ def flag_driving_terms(
 def label_association(training: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per tag and term, the chi-square statistic of "holds the term" against "has the label"."""
     labels = tag_columns("label")
+    # Six rows: the class sizes of each tag.
     classes = by_tag(training.agg(F.count("*").alias("n_rows"), *sums(*labels)), "label")
     holding = (
         training.select(*labels, F.explode(nonzero_indices("features")).alias("index"))

@@ -66,6 +66,7 @@ def top_threads(
 
     Places are given out first, so a thread without a submission shortens its list.
     """
+    # At most `places` rows per tag and minimum size, however many threads there are.
     leaders = F.broadcast(leading_threads(threads, min_comments, places))
     titles = submissions.select(F.col("id").alias("link_id"), "title")
     return titles.join(leaders, "link_id").select(

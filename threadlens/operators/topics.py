@@ -1,12 +1,14 @@
-"""Discussion topics, learned from the words of whole threads with latent Dirichlet allocation."""
+"""Discussion topics: clusters of threads that use the same words, found by spherical k-means."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.cluster import materialize, small_frame, spread
-from threadlens.functions.vectors import sparse_vector, terms_at
+from threadlens.cluster import materialize, small_frame
+from threadlens.functions.vectors import sparse_vector
 from threadlens.operators.terms import is_ngram, token_tallies
 from threadlens.operators.threads import thread_property, with_title
 from threadlens.operators.totals import add_totals, subject_shares
@@ -14,12 +16,10 @@ from threadlens.operators.vocabulary import Vocabulary, most_frequent
 
 TOPIC_REPORT = (
     "subject string, topic int, leading_terms array<string>, n_threads bigint, n_comments bigint, "
-    "typical_link_id string, typical_title string, avg_pos double, avg_neg double"
+    "busiest_link_id string, busiest_title string, avg_pos double, avg_neg double"
 )
 
-# The online learner updates the topics from one random batch of threads at a time. Together the
-# batches are at least as large as the corpus, and a small corpus is gone through several times.
-_MIN_THREADS_PER_UPDATE = 2_000
+_THREADS_PER_TASK = 20_000
 
 
 def topic_sentiment(
@@ -28,15 +28,13 @@ def topic_sentiment(
     submissions: DataFrame,
     n_topics: int = 20,
     n_leading: int = 10,
-    n_updates: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Per topic and subject: leading terms, size, most typical thread, and sentiment shares.
+    """Per topic and subject: leading terms, size, busiest thread, and sentiment shares.
 
     `comments` are prepared comments and `threads` the totals of their flags. A thread's document
-    is its title and all of its comments; it counts towards the topic with the largest part in it.
-    Threads without a single topical word belong to no topic. Ask for more topics than you expect:
-    spare ones stay nearly empty, whereas too few merge real ones.
+    is its title and all of its comments. Threads without a single topical word have no topic.
+    Ask for more topics than you expect: spare ones split a large topic, but too few merge two.
     """
     spark = comments.sparkSession
     word_counts = materialize(_word_counts(comments, submissions), "thread-words")
@@ -44,39 +42,32 @@ def topic_sentiment(
     if not vocabulary.terms:
         return small_frame(spark, [], TOPIC_REPORT)
 
-    documents = spread(materialize(_count_vectors(word_counts, vocabulary), "thread-vectors"))
-    batch_share = min(1.0, max(1 / n_updates, _MIN_THREADS_PER_UPDATE / documents.count()))
-    model = LDA(
-        k=n_topics,
-        maxIter=n_updates,
-        subsamplingRate=batch_share,
-        learningOffset=1.0,
-        # Under the default prior threads commit to the random first topics, which merges real ones.
-        docConcentration=[1.0],
-        seed=seed,
-    ).fit(documents)
-
-    leading = model.describeTopics(n_leading).select(
-        "topic", terms_at(spark, F.col("termIndices"), vocabulary.terms).alias("leading_terms")
-    )
-    mixture = vector_to_array(F.col("topicDistribution"))
-    weight = F.array_max(mixture)
-    main_topic = (F.array_position(mixture, weight) - 1).cast("int")
+    documents = materialize(_count_vectors(word_counts, vocabulary), "thread-vectors")
+    # The first centres are drawn per partition, so the layout must follow from the data alone.
+    n_tasks = math.ceil(documents.count() / _THREADS_PER_TASK)
+    model = KMeans(
+        k=n_topics, distanceMeasure="cosine", weightCol="n_terms", predictionCol="topic", seed=seed
+    ).fit(documents.repartition(n_tasks, "link_id").sortWithinPartitions("link_id"))
+
+    def leading_terms(centre: np.ndarray) -> list[str]:
+        heaviest = np.argsort(-centre, kind="stable")[:n_leading]
+        return [vocabulary.terms[index] for index in heaviest if centre[index] > 0]
+
+    leading = enumerate(map(leading_terms, model.clusterCenters()))
     topics = (
         model.transform(documents)
-        .select("link_id", main_topic.alias("topic"), weight.alias("weight"))
         .join(threads, "link_id")
         .groupBy("topic")
         .agg(
             F.count("*").alias("n_threads"),
-            F.max(F.struct("weight", "link_id"))["link_id"].alias("link_id"),
+            F.max(F.struct("n_comments", "link_id"))["link_id"].alias("link_id"),
             *add_totals(),
         )
+        .join(small_frame(spark, leading, "topic int, leading_terms array<string>"), "topic")
     )
-    described = with_title(topics.join(F.broadcast(leading), "topic"), submissions)
     columns = ("topic", "leading_terms", "n_threads", "n_comments", "link_id", "title")
-    return subject_shares(described, *columns).withColumnsRenamed(
-        {"link_id": "typical_link_id", "title": "typical_title"}
+    return subject_shares(with_title(topics, submissions), *columns).withColumnsRenamed(
+        {"link_id": "busiest_link_id", "title": "busiest_title"}
     )
 
 
@@ -123,5 +114,5 @@ def _count_vectors(word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         word_counts.join(F.broadcast(vocabulary.table(word_counts.sparkSession)), "term")
         .groupBy("link_id")
         .agg(cells)
-        .select("link_id", vector.alias("features"))
+        .select("link_id", vector.alias("features"), F.size("cells").alias("n_terms"))
     )

@@ -46,7 +46,7 @@ class Vocabulary:
         return CountVectorizerModel(model).setInputCol("tokens").setOutputCol("features")
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The terms as rows of `index` and `term`."""
+        """The terms as rows of `index` and `term`: at most `max_terms`, so fit to broadcast."""
         return small_frame(spark, enumerate(self.terms), "index int, term string")
 
 
