@@ -5,13 +5,20 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from threadlens.sources.files import OwnFolders
+
+BROADCAST_ROWS_SETTING = "spark.threadlens.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -44,6 +51,55 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many rows of a few numbers each may be sent to every executor."""
+    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+
+
+class Table(NamedTuple):
+    """Rows saved in the shared folder, and how many they are."""
+
+    rows: DataFrame
+    n_rows: int
+
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows.sparkSession, self.n_rows)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """Narrow rows for a join: broadcast if they are few, else shuffled with hot keys split."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def save_table(rows: DataFrame, purpose: str) -> Table:
+    """Like `materialize`, and count the rows on their way."""
+    return _write_counted(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Tables that only the steps of one job read. They are removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = shared_folder(spark)
+        self._folders = OwnFolders(spark, self._root)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folders.remove_all_but(())
+
+    def save(self, rows: DataFrame) -> Table:
+        return _write_counted(rows, f"{self._root}/{self._folders.new()}")
+
+
+def _write_counted(rows: DataFrame, path: str) -> Table:
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path)
+    return Table(rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["n_rows"])
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits for costly text work.
 
