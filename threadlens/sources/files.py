@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_after(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """What follows `prefix` in the names of a folder's entries that begin with it."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -36,10 +44,21 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(json.dumps(document).encode())
     finally:
         stream.close()
+    _name_draft(file_system, draft, location)
+
+
+def write_folder(spark: SparkSession, root: str, name: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill a hidden folder under `root`, which gets its `name` once it is whole."""
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    _name_draft(*_locate(spark, draft), _locate(spark, f"{root}/{name}")[1])
+
+
+def _name_draft(file_system, draft, location) -> None:
     if file_system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(location.toString())
     if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+        raise OSError(f"could not create {location}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadlens.cluster import concurrently
-from threadlens.sources.versions import Versions
+from threadlens.sources import files
 
 logger = logging.getLogger(__name__)
 
@@ -23,37 +23,55 @@ _CSV = {
 # its stand-in for null is not the empty text.
 _READ_CSV = _CSV | {"multiLine": True, "nullValue": "\0null\0"}
 
+_SET_PREFIX = "set-"
+
 
 class ReportFolder:
-    """A set of named reports. Each write takes the place of the whole previous set at once."""
+    """Sets of named reports, in the folders `set-000001`, `set-000002` and so on.
+
+    A folder gets its name only when all its reports are written. So the highest number is always
+    the current set, which takes the place of all earlier ones, and any tool can find it by name.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._root = path.rstrip("/")
 
     def write(self, reports: Mapping[str, DataFrame]) -> None:
-        """Write each report, with a header, into a folder of its name."""
-        folder = self._versions.new_folder()
+        """Write a new set, with each report and its header in a folder of its name."""
+
+        def write_set(folder: str) -> None:
+            def write_one(name: str) -> None:
+                reports[name].write.options(**_CSV).csv(f"{folder}/{name}")
 
-        def write_one(name: str) -> None:
-            reports[name].write.options(**_CSV).csv(self._versions.path(f"{folder}/{name}"))
+            concurrently(self._spark, write_one, reports)
+            schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
+            files.write_json(self._spark, f"{folder}/_schemas.json", schemas)
 
-        concurrently(self._spark, write_one, reports)
-        schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
-        self._versions.publish([folder], schemas=schemas)
-        logger.info("wrote %d reports to %s", len(reports), self._versions.path(folder))
+        files.write_folder(self._spark, self._root, _set_name(self._newest() + 1), write_set)
+        logger.info("wrote %d reports to %s", len(reports), self.location())
 
     def location(self) -> str:
-        """The folder that holds the current set."""
-        return self._versions.path(self._versions.current()["folders"][0])
+        """The folder of the current set. Raises `FileNotFoundError` if there is none."""
+        if not (number := self._newest()):
+            raise FileNotFoundError(f"no reports have been written to {self._root}")
+        return f"{self._root}/{_set_name(number)}"
 
     def read(self, *names: str) -> dict[str, DataFrame]:
         """The named or else all current reports, with the types they were written with."""
-        record = self._versions.current()
-        (folder,), schemas = record["folders"], record["schemas"]
+        folder = self.location()
+        schemas = files.read_json(self._spark, f"{folder}/_schemas.json")
         return {
             name: self._spark.read.options(**_READ_CSV)
             .schema(StructType.fromJson(schemas[name]))
-            .csv(self._versions.path(f"{folder}/{name}"))
+            .csv(f"{folder}/{name}")
             for name in names or schemas
         }
+
+    def _newest(self) -> int:
+        numbers = filter(str.isdecimal, files.names_after(self._spark, self._root, _SET_PREFIX))
+        return max(map(int, numbers), default=0)
+
+
+def _set_name(number: int) -> str:
+    return f"{_SET_PREFIX}{number:06d}"
