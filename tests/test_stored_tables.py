@@ -40,6 +40,23 @@ def test_merges_insert_replace_and_delete_by_key(spark, tmp_path, max_changes):
     assert_same_rows(table.read("is_last"), [("a", 3, False), ("b", 4, True), (None, 2, False)])
 
 
+def test_small_merges_neither_read_nor_rewrite_the_other_parts(spark, tmp_path):
+    table = CommentTable(spark, str(tmp_path), max_changes=2)
+    table.merge(comment_frame(spark, [comment(id, retrieved_on=0) for id in ("a0001", "z0001")]))
+    (other,) = [file for file in tmp_path.rglob("*.parquet") if b"z0001" in file.read_bytes()]
+    content = other.read_bytes()
+
+    # While its file is corrupted on purpose, any read of the other part fails.
+    other.write_bytes(b"unreadable")
+    for time in range(1, 5):
+        table.merge(comment_frame(spark, [comment(f"a000{time % 2}", retrieved_on=time)]))
+    other.write_bytes(content)
+
+    stored = table.read().select("id", "retrieved_on")
+    assert_same_rows(stored, [("a0000", 4), ("a0001", 3), ("z0001", 0)])
+    assert len(stored.inputFiles()) == 4 and any(other.name in name for name in stored.inputFiles())
+
+
 def test_a_writer_removes_only_what_it_wrote_and_no_recent_version_needs(
     spark, tmp_path, monkeypatch
 ):
@@ -130,6 +147,10 @@ def test_any_title_survives_a_report_file_and_a_rerun_replaces_the_set(spark, tm
     folder.write({"titles": rows.limit(1), "outdated": rows})
     folder.write({"titles": rows, "empty": rows.limit(0)})
 
+    with pytest.raises(PySparkException):
+        folder.write({"titles": rows.withColumn("title", F.raise_error("lost").cast("string"))})
+    assert folder.location() == str(max(tmp_path.glob("set-*"))) == f"{tmp_path}/set-000002"
+
     reports = folder.read()
     assert list(reports) == ["titles", "empty"]
     assert_same_rows(reports["titles"], rows)

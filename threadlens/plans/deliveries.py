@@ -29,7 +29,7 @@ class DailyLedger:
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         self._spark = spark
         self._scored_folder = f"{folder}/scored"
-        self._days = StoredTable(spark, f"{folder}/days", key=["date"])
+        self._days = StoredTable(spark, f"{folder}/days", key=["date"], n_parts=1)
         self._model = model
 
     def apply(self, name: str, comments: DataFrame) -> None:

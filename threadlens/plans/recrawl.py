@@ -1,7 +1,8 @@
 """Stored tables that follow the latest fetch of every comment as crawls are merged in.
 
-A merge writes only the rows that win, and publishes them in one step. Merging a crawl a second
-time finds no winners, so merges can be repeated and replayed in any order.
+A merge reads only the parts of the table that its ids fall into, writes only the rows that win,
+and publishes them in one step. Merging a crawl a second time finds no winners, so merges can be
+repeated and replayed in any order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,12 @@ from threadlens.sources.stored_table import StoredTable
 from threadlens.tags import tag_columns
 
 
-def newer_fetches(fetches: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+def newer_fetches(fetches: DataFrame, table: StoredTable, *columns: str) -> DataFrame:
     """Each id's latest fetch, if the id is new or the fetch is later than the stored one.
 
     The stored row's `retrieved_on` and other `columns` come along in the struct `stored`.
     """
+    stored = table.read(parts=table.parts_of(fetches))
     # A left join can't broadcast its left side, but this semi join can broadcast the ids of a small
     # crawl, and the stored table is then filtered where it lies.
     refetched = stored.join(fetches.select("id").distinct(), "id", "semi")
@@ -28,16 +30,16 @@ def newer_fetches(fetches: DataFrame, stored: DataFrame, *columns: str) -> DataF
 
 
 class CommentTable:
-    """One raw row per comment id."""
+    """One raw row per comment id. `layout` takes the settings of a `StoredTable`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=["id"])
+    def __init__(self, spark: SparkSession, path: str, **layout: int):
+        self._table = StoredTable(spark, path, key=["id"], **layout)
 
     def merge(self, fetches: DataFrame) -> None:
         """Insert new ids, and replace whole rows by later fetches."""
         if self._table.exists():
             change = F.when(F.isnull("stored"), "inserted").otherwise("updated")
-            winners = newer_fetches(fetches, self._table.read())
+            winners = newer_fetches(fetches, self._table)
         else:
             change, winners = F.lit("inserted"), latest_fetches(fetches)
         self._table.merge(winners.withColumn("change", change).drop("stored"))
@@ -61,8 +63,8 @@ class ScoredTable:
 
     _BOOKKEEPING = ("retrieved_on", "body_hash", "is_deleted")
 
-    def __init__(self, spark: SparkSession, path: str, model: Model):
-        self._table = StoredTable(spark, path, key=["id"])
+    def __init__(self, spark: SparkSession, path: str, model: Model, **layout: int):
+        self._table = StoredTable(spark, path, key=["id"], **layout)
         self._model = model
 
     def merge(self, fetches: DataFrame) -> None:
@@ -79,7 +81,7 @@ class ScoredTable:
         is_same_text = F.col("stored").isNotNull() & F.col("body_hash").eqNullSafe(
             F.col("stored.body_hash")
         )
-        with cached(newer_fetches(rows, self._table.read(), "body_hash", *flags)) as newer:
+        with cached(newer_fetches(rows, self._table, "body_hash", *flags)) as newer:
             reused = newer.where(is_same_text).withColumns({f: F.col("stored")[f] for f in flags})
             rescored = score(newer.where(~is_same_text), self._model)
             self._table.merge(rescored.unionByName(reused.drop("body")).drop("stored"))

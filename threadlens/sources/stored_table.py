@@ -1,33 +1,49 @@
-"""A Parquet table that takes updates by key without being rewritten for each of them."""
+"""A Parquet table that takes updates by key without being read or rewritten for each of them."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadlens.sources import files
 from threadlens.sources.versions import Versions
 
+N_PARTS = 256
+
 _DELETED = "_deleted"
-_POSITION = "_position"
+_VERSION = "_version"
+_PART = "stored_part"
+# Ids count up, so keys that differ only in their last few characters tend to change together.
+_RANGE_CHARACTERS = 4
+
+# For each part, the folder with its base rows and then those with its changes.
+_Layout = dict[str, list[str]]
 
 
 class StoredTable:
-    """A base folder and the folders of changed rows that were merged since.
+    """Parts that hold ranges of the first key column, each a base and the changes merged since.
 
-    A merge writes only its own rows, so its cost follows the size of the change. Reading lays the
-    changes over the base; once `max_changes` have piled up, they are folded into a new base.
-    Every write may carry a `note`, which is published together with its rows.
+    A merge writes only its own rows, and a reader can ask for just the parts of some keys, so a
+    batch costs what it touches. Reading lays a part's changes over its base; once `max_changes`
+    have piled up, that part alone is folded into a new base. Every write may carry a `note`, which
+    is published together with its rows. `n_parts` is fixed by a table's first write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        max_changes: int = 16,
+        n_parts: int = N_PARTS,
     ):
         self._spark = spark
         self._versions = Versions(spark, path)
-        self._key = list(key)
+        self.key = list(key)
         self._max_changes = max_changes
+        self._n_parts = (self._versions.latest() or {}).get("n_parts", n_parts)
 
     def exists(self) -> bool:
         return self._versions.count() > 0
@@ -37,58 +53,83 @@ class StoredTable:
         record = self._versions.latest()
         return record["note"] if record else {}
 
-    def read(self, last_write: str | None = None) -> DataFrame:
-        """The current rows. `last_write` names an extra column: did the last write set the row?"""
+    def part(self) -> Column:
+        """The part that a row with the table's key belongs to."""
+        key = F.col(self.key[0]).cast("string") if self.key else F.lit("")
+        key_range = F.left(key, F.length(key) - _RANGE_CHARACTERS)
+        return F.pmod(F.xxhash64(key_range), F.lit(self._n_parts)).cast("string")
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that hold, or would hold, the keys of `rows`."""
+        return rows.agg(F.collect_set(self.part())).first()[0]
+
+    def read(
+        self, last_write: str | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """The current rows, of all or some `parts`.
+
+        `last_write` names an extra column: did the last write set the row?
+        """
         record = self._versions.current()
-        columns = StructType.fromJson(record["schema"]).names
-        schema = StructType.fromJson(record["schema"]).add(_DELETED, "boolean")
-        rows, *changes = [
-            self._spark.read.schema(schema)
-            .parquet(self._versions.path(folder))
-            .withColumn(_POSITION, F.lit(position))
-            for position, folder in enumerate(record["folders"])
-        ]
-        if changes:
-            newest = self._newest(changes)
-            same_key = [rows[name].eqNullSafe(newest[name]) for name in self._key]
-            untouched = rows.join(newest, same_key, "left_anti")
-            rows = untouched.unionByName(newest.where(F.col(_DELETED).isNull()))
-        if last_write:
-            columns.append((F.col(_POSITION) == len(changes)).alias(last_write))
-        return rows.select(*columns)
+        schema = StructType.fromJson(record["schema"])
+        layout = {p: own for p, own in record["layout"].items() if parts is None or p in parts}
+        is_last = [(F.col(_VERSION) == record["version"]).alias(last_write)] if last_write else []
+        return self._resolve(layout, schema).select(*schema.names, *is_last)
 
     def replace(self, rows: DataFrame, note: dict | None = None) -> None:
         """Make `rows` the whole table."""
-        self._publish([self._write(rows)], rows, note)
+        self._publish({}, rows, rows.schema, note)
 
     def merge(
         self, rows: DataFrame, deleted: DataFrame | None = None, note: dict | None = None
     ) -> None:
         """Insert or replace `rows` and remove the keys of `deleted`. No key may occur twice."""
-        record = self._versions.latest()
-        if record is None:
-            self.replace(rows, note)
-            return
-        folders = record["folders"]
-        if len(folders) > self._max_changes:
-            folders = [self._write(self.read())]
+        layout = (self._versions.latest() or {}).get("layout", {})
+        if crowded := {part: own for part, own in layout.items() if len(own) > self._max_changes}:
+            others = {part: own for part, own in layout.items() if part not in crowded}
+            layout = self._add(others, self._resolve(crowded, rows.schema))
         change = rows
         if deleted is not None:
-            tombstones = deleted.select(*self._key, F.lit(True).alias(_DELETED))
+            tombstones = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             change = rows.unionByName(tombstones, allowMissingColumns=True)
-        self._publish([*folders, self._write(change)], rows, note)
-
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        rows = reduce(DataFrame.unionByName, changes)
-        newest = F.max_by(F.struct(*rows.columns), _POSITION).alias("newest")
-        return rows.groupBy(*self._key).agg(newest).select("newest.*")
-
-    def _write(self, rows: DataFrame) -> str:
+        self._publish(layout, change, rows.schema, note)
+
+    def _resolve(self, layout: _Layout, schema: StructType) -> DataFrame:
+        """The newest row of each key that isn't deleted."""
+        stored = StructType([*schema]).add(_VERSION, "long").add(_DELETED, "boolean")
+        bases, changes = [], []
+        for part, folders in layout.items():
+            base, *later = (self._versions.path(f"{folder}/{_PART}={part}") for folder in folders)
+            bases.append(base)
+            changes += later
+        rows = self._spark.read.schema(stored).parquet(*bases)
+        if changes:
+            latest = F.max_by(F.struct(*stored.names), _VERSION).alias("latest")
+            changed = self._spark.read.schema(stored).parquet(*changes)
+            newest = changed.groupBy(*self.key).agg(latest).select("latest.*")
+            same_key = [rows[name].eqNullSafe(newest[name]) for name in self.key]
+            rows = rows.join(newest, same_key, "left_anti").unionByName(newest)
+        return rows.where(F.col(_DELETED).isNull())
+
+    def _add(self, layout: _Layout, rows: DataFrame) -> _Layout:
+        """Write rows into a new folder, and put it on top of the parts that they belong to."""
         folder = self._versions.new_folder()
-        rows.write.parquet(self._versions.path(folder))
-        return folder
-
-    def _publish(self, folders: list[str], rows: DataFrame, note: dict | None) -> None:
-        self._versions.publish(folders, schema=rows.schema.jsonValue(), note=note or {})
+        path, placed = self._versions.path(folder), rows.withColumn(_PART, self.part())
+        # Rebalancing gives a small part one file and splits a large one over many tasks.
+        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        written = files.names_after(self._spark, path, f"{_PART}=")
+        return layout | {part: [*layout.get(part, []), folder] for part in written}
+
+    def _publish(
+        self, layout: _Layout, change: DataFrame, schema: StructType, note: dict | None
+    ) -> None:
+        version = self._versions.count()
+        layout = self._add(layout, change.withColumn(_VERSION, F.lit(version).cast("long")))
+        self._versions.publish(
+            sorted(set(chain(*layout.values()))),
+            layout=layout,
+            n_parts=self._n_parts,
+            version=version,
+            schema=schema.jsonValue(),
+            note=note or {},
+        )
