@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.cluster import small_frame
+from threadlens.cluster import shared_folder, small_frame
 from threadlens.operators.scoring import LinearModel
 from threadlens.queries import equivalent_sql
 from threadlens.sources import schemas
@@ -59,6 +59,11 @@ def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """The tables in the session's shared folder, other than saved stages."""
+    return {path for path in Path(shared_folder(spark)).glob("*") if path.name != "stages"}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     for name, value in values.items():

@@ -7,13 +7,16 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import settings
+from tests.support import comment, settings, write_tables
+from threadlens.cluster import Table
 from threadlens.functions import counting
 from threadlens.operators.comments import prepare_comments
 from threadlens.operators.scoring import score
 from threadlens.operators.vocabulary import tokenize
 from threadlens.queries import inputs, replies, reports, scoring, text, training
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -45,7 +48,9 @@ def test_a_report_reads_only_the_columns_it_needs(spark, awkward_folder, plan_of
 @pytest.mark.parametrize(
     "query", [reports.top_threads, reports.divisive_threads_by_month, text.trending_terms]
 )
-def test_top_lists_are_cut_before_the_shuffle(spark, awkward_folder, plan_of, query):
+def test_top_lists_are_cut_before_the_shuffle(spark, awkward_folder, plan_of, monkeypatch, query):
+    # A list that is saved before it gets its titles would not show in the final plan.
+    monkeypatch.setattr("threadlens.operators.threads.save_table", lambda rows, _: Table(rows, 0))
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query(spark, awkward_folder)))
 
 
@@ -57,7 +62,6 @@ def test_no_text_is_scored_twice(spark, awkward_folder, plan_of, query):
 @pytest.mark.parametrize(
     "query",
     [
-        training.labelled_comments,
         inputs.sentiment_by_later_fate,
         reports.sentiment_by_submission_score,
         reports.sentiment_by_thread_age,
@@ -68,10 +72,61 @@ def test_no_text_is_scored_twice(spark, awkward_folder, plan_of, query):
 def test_growing_tables_are_broadcast_only_if_their_size_allows(
     spark, awkward_folder, plan_of, query
 ):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
         assert not re.search("Broadcast|Cartesian", plan_of(query(spark, awkward_folder)))
 
 
+def test_only_the_bounded_label_filter_is_broadcast_and_few_unrated_bodies_are_shuffled(
+    spark, sample, plan_of
+):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"} | NO_AUTOMATIC_BROADCAST):
+        labelled = training.labelled_comments(spark, sample.folder)
+        n_rated = len(labelled.collect())
+    (broadcast_join,) = re.findall("BroadcastHashJoin.*", plan_of(labelled))
+    assert "filter_word" in broadcast_join
+
+    node = labelled._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    n_shuffled = node.metrics().apply("shuffleRecordsWritten").value()
+    assert "body" in node.output().toString()
+    assert 0 < n_shuffled < 1.2 * n_rated < sample.comments().count() / 5
+
+
+def test_the_join_with_thread_starts_splits_a_hot_thread(spark, tmp_path, plan_of):
+    comments = [
+        comment(f"c{n}", link_id=f"t3_{n % 3 and n % 500}", created_utc=n) for n in range(9_000)
+    ]
+    submissions = [{"id": str(n), "created_utc": 0} for n in range(500)]
+    folder = write_tables(tmp_path, {"forum_comments": comments, "submissions": submissions})
+    easily_skewed = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, NO_AUTOMATIC_BROADCAST | easily_skewed):
+        report = reports.sentiment_by_thread_age(spark, folder)
+        assert sum(row.n_comments for row in report.collect()) == 3 * len(comments)
+    final_plan = plan_of(report).split("Initial Plan")[0]
+    assert "skew=true" in final_plan
+    assert final_plan.count("Exchange hashpartitioning(link_id") == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.top_threads_backfilled,
+        reports.divisive_threads_by_month,
+        reports.sentiment_spike_days,
+    ],
+)
+def test_submissions_are_filtered_before_titles_are_shuffled(spark, awkward_folder, plan_of, query):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        below_the_aggregate = plan_of(query(spark, awkward_folder)).split("partial_min(title")[1]
+    assert re.search("BroadcastHashJoin .*LeftSemi", below_the_aggregate)
+    assert "Exchange hashpartitioning" not in below_the_aggregate
+
+
 def test_task_code_loads_where_the_package_is_not_installed():
     load = "import pickle, sys; sys.modules['threadlens'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps(counting.tally_batches)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.fields import decimal_number
+from threadlens.operators.membership import keep_likely
 from threadlens.operators.totals import by_tag, sums
 from threadlens.tags import STANCES, SUBJECTS, TAGS, rating_column
 
@@ -18,10 +19,12 @@ def match_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per pair of a prepared comment and a rating of it; repeats on both sides multiply.
 
     Ratings grow with the corpus, so the join carries no hint: Spark broadcasts them while they are
-    small and splits skewed partitions once they aren't.
+    small and splits skewed partitions once they aren't. A Bloom filter of bounded size drops nearly
+    all unrated comments in the scan, so that their bodies are never shuffled.
     """
     ratings = labels.select(F.col("input_id").alias("id"), *RATING_COLUMNS)
-    return comments.select("id", "body", "created_utc").join(ratings, "id")
+    bodies = comments.select("id", "body", "created_utc")
+    return keep_likely(bodies, bodies.id, ratings.select("id"), ratings.count()).join(ratings, "id")
 
 
 def with_tag_labels(rated: DataFrame) -> DataFrame:

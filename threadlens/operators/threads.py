@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize, save_table
 from threadlens.functions.dates import SECONDS_PER_HOUR, utc_month
+from threadlens.operators.membership import sparse_join
 from threadlens.operators.scoring import Model, score
 from threadlens.operators.totals import (
     add_totals,
@@ -38,22 +40,39 @@ def thread_property(submissions: DataFrame, name: str, value: Column) -> DataFra
     return known.groupBy("link_id").agg(F.min(name).alias(name))
 
 
-def with_title(rows: DataFrame, submissions: DataFrame, how: str = "left") -> DataFrame:
-    """Add the `title` of each row's thread, without multiplying rows."""
-    return rows.join(thread_property(submissions, "title", F.col("title")), "link_id", how)
+def titles(submissions: DataFrame) -> DataFrame:
+    """One `title` per `link_id`."""
+    return thread_property(submissions, "title", F.col("title"))
+
+
+def with_title(leaders: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Add the `title` of each row's thread to a short list, which is computed once and saved.
+
+    The submissions are filtered by the list where they lie, so no other title is shuffled.
+    """
+    saved = save_table(leaders.withColumnRenamed("link_id", "id"), "leaders")
+    own_titles = titles(sparse_join(submissions, saved, "id", "left_semi"))
+    return saved.rows.withColumnRenamed("id", "link_id").join(own_titles, "link_id", "left")
 
 
 def leading_threads(
-    threads: DataFrame, min_comments: Sequence[int] = MIN_COMMENTS, places: int = PLACES
+    threads: DataFrame,
+    min_comments: Sequence[int] = MIN_COMMENTS,
+    places: int = PLACES,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """For each tag and minimum size, the threads with the highest flagged share (`average`)."""
+    """For each tag and minimum size, the threads with the highest flagged share (`average`).
+
+    Each value of the columns `within` gets lists of its own.
+    """
+    lists = [*within, "tag", "min_comments"]
     entries = (
         by_tag(threads.where(F.col("n_comments") > min(min_comments)), "count")
         .withColumn("min_comments", F.explode(F.lit(list(min_comments))))
         .where(F.col("n_comments") > F.col("min_comments"))
-        .select("tag", "min_comments", "link_id", "n_comments", share().alias("average"))
+        .select(*lists, "link_id", "n_comments", share().alias("average"))
     )
-    return top_places(entries, ["tag", "min_comments"], "average", "link_id", places)
+    return top_places(entries, lists, "average", "link_id", places)
 
 
 def top_threads(
@@ -118,18 +137,17 @@ def sentiment_by_thread_age(
     scored: DataFrame, submissions: DataFrame, max_hours: int = 48
 ) -> DataFrame:
     """Shares by whole hours since the thread began: -1 before it, `max_hours` from then on."""
-    starts = thread_property(submissions, "start_utc", F.col("created_utc"))
-    # Totals per second bound a thread's side of the join by its lifetime instead of its size.
-    seconds = totals_by(scored.dropna(subset="created_utc"), "link_id", "created_utc")
+    # Single comments meet the starts here. Those are saved, so that Spark can split a hot thread.
+    starts = materialize(thread_property(submissions, "start_utc", F.col("created_utc")), "starts")
     hours = F.floor((F.col("created_utc").cast("double") - F.col("start_utc")) / SECONDS_PER_HOUR)
     age = F.least(F.greatest(hours, F.lit(-1)), F.lit(max_hours)).cast("int").alias("age_hours")
-    ages = seconds.join(starts, "link_id").groupBy(age).agg(*add_totals())
+    ages = totals_by(scored.dropna(subset="created_utc").join(starts, "link_id"), age)
     return subject_shares(ages, "age_hours", "n_comments")
 
 
 def title_against_comments(threads: DataFrame, submissions: DataFrame, model: Model) -> DataFrame:
     """Per tag, the discussion under titles that the model flags against that under the others."""
-    titled = score(with_title(threads, submissions, "inner"), model, text="title")
+    titled = score(threads.join(titles(submissions), "link_id"), model, text="title")
     return (
         by_tag(titled, "pred", "count")
         .groupBy("tag", (F.col("pred") == 1).alias("title_flagged"))
