@@ -45,7 +45,12 @@ def grow(bursts: DataFrame, pieces: DataFrame, max_pause: int = MAX_PAUSE_SECOND
     `former_starts` lists the earlier bursts that each takes in: one per time slot at most.
     """
     former_start = F.col("former_start")
-    nearby = bursts.join(pieces, "link_id", "semi").withColumn("former_start", F.col("start_utc"))
+    reach = pieces.groupBy(F.col("link_id").alias("thread")).agg(
+        (F.min("start_utc").cast("double") - max_pause).alias("earliest"),
+        (F.max("end_utc").cast("double") + max_pause).alias("latest"),
+    )
+    in_reach = F.expr("link_id = thread AND end_utc >= earliest AND start_utc <= latest")
+    nearby = bursts.join(reach, in_reach, "semi").withColumn("former_start", F.col("start_utc"))
     united = unite(
         pieces.unionByName(nearby, allowMissingColumns=True),
         max_pause,

@@ -1,13 +1,13 @@
 """Scoring text with six linear classifiers in one pass."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.cluster import materialize
+from threadlens.cluster import Scratch, materialize
 from threadlens.functions.counting import text_products
 from threadlens.functions.text import feature_tokens
 from threadlens.operators.vocabulary import MAX_TERMS
@@ -37,6 +37,10 @@ class LinearModel:
         }
         return rows.withColumn("products", products).withColumns(margins).drop("products")
 
+    def saving_to(self, scratch: Scratch) -> "LinearModel":
+        """The same model; unlike a `JoinedModel`, it saves nothing."""
+        return self
+
 
 @dataclass(frozen=True, eq=False)
 class JoinedModel:
@@ -45,6 +49,7 @@ class JoinedModel:
     term_weights: DataFrame
     intercepts: list[float]
     thresholds: Sequence[float] = USUAL_THRESHOLDS
+    scratch: Scratch | None = None
 
     def with_margins(self, rows: DataFrame, text: str = "body") -> DataFrame:
         """Add the same columns as `LinearModel`, by joining the terms of each distinct text."""
@@ -60,15 +65,22 @@ class JoinedModel:
             name: F.coalesce(name, F.lit(0.0)) + intercept
             for name, intercept in zip(tag_columns("margin"), self.intercepts, strict=True)
         }
-        joined = keyed.join(materialize(products, "text-products"), "text_key", "left")
-        return joined.withColumns(margins).drop("text_key")
+        saved = self.scratch.save(products).rows if self.scratch else materialize(products, "sums")
+        return keyed.join(saved, "text_key", "left").withColumns(margins).drop("text_key")
+
+    def saving_to(self, scratch: Scratch) -> "JoinedModel":
+        """The same model for rows that are read only while `scratch` is open, such as a batch."""
+        return replace(self, scratch=scratch)
 
 
 Model = LinearModel | JoinedModel
 
 
 def load_model(
-    term_weights: DataFrame, tag_intercepts: DataFrame, max_terms: int = MAX_TERMS
+    term_weights: DataFrame,
+    tag_intercepts: DataFrame,
+    max_terms: int = MAX_TERMS,
+    thresholds: Sequence[float] = USUAL_THRESHOLDS,
 ) -> Model:
     """The model held in a table of term weights and a table of intercepts; what is missing is 0."""
     of_a_tag = F.col("tag").isin([tag.name for tag in TAGS])
@@ -78,9 +90,9 @@ def load_model(
     table = term_weights.select("term", *tag_columns("weight"))
     rows = table.take(max_terms + 1)
     if len(rows) > max_terms:
-        return JoinedModel(table, intercepts)
+        return JoinedModel(table, intercepts, thresholds)
     weights = np.array([[row[name] for row in rows] for name in tag_columns("weight")])
-    return LinearModel([row.term for row in rows], weights, intercepts)
+    return LinearModel([row.term for row in rows], weights, intercepts, thresholds)
 
 
 def probability(margin: str = "margin") -> Column:

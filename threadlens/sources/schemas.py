@@ -16,6 +16,10 @@ COMMENTS: Fields = {
     "retrieved_on": "bigint",
 }
 
+SCORED: Fields = {
+    name: data_type for name, data_type in COMMENTS.items() if name not in ("body", "retrieved_on")
+} | dict.fromkeys(tag_columns("pred"), "double")
+
 SUBMISSIONS: Fields = {
     "id": "string",
     "title": "string",

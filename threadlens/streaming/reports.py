@@ -1,31 +1,40 @@
-"""Streams that keep reports current. All take a stream of raw comments and a model.
+"""Streams that keep reports current. All take a stream of raw comments and a model of any size.
 
-A late comment counts however late it is, so none of these jobs has a watermark. Their state is
-totals per day, state or thread, never comments.
+A late comment counts however late it is, so none of these jobs has a watermark. Each batch is
+scored like a table and added to stored totals per day, state or thread. The totals are published
+together with the batch's number, so a batch that is repeated after a stop counts once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from threadlens.cluster import cached
+from threadlens.cluster import Scratch, cached
 from threadlens.functions.dates import SECONDS_PER_DAY, utc_date
-from threadlens.operators import bursts
+from threadlens.operators import bursts, threads
 from threadlens.operators.comments import prepare_comments
-from threadlens.operators.scoring import LinearModel, score
+from threadlens.operators.scoring import Model, score
 from threadlens.operators.states import in_a_state
-from threadlens.operators.threads import leading_threads, thread_totals, with_title
 from threadlens.operators.timeline import daily_shares
-from threadlens.operators.totals import add_totals, tag_shares, totals_by
+from threadlens.operators.totals import add_totals, tag_shares, top_places, totals_by
 from threadlens.sources.stored_table import StoredTable
-from threadlens.streaming.jobs import LiveJob, Output, state_on_disk
+from threadlens.streaming.jobs import LiveJob, Output
 
 
-def daily_sentiment(comments: DataFrame, model: LinearModel, output: Output) -> LiveJob:
+def daily_sentiment(comments: DataFrame, model: Model, output: Output) -> LiveJob:
     """Publish the daily report after every batch; late comments correct their own day."""
-    report = StoredTable(comments.sparkSession, output.path("daily_sentiment"))
-    days = totals_by(score(prepare_comments(comments), model), utc_date())
-    writer = days.writeStream.outputMode("complete").foreachBatch(
-        lambda totals, _: report.replace(daily_shares(totals))
+    spark = comments.sparkSession
+    totals = StoredTable(spark, output.path("day_totals"), key=["date"], n_parts=1)
+    report = StoredTable(spark, output.path("daily_sentiment"))
+
+    def publish(days: DataFrame, batch_id: int) -> None:
+        add_to_totals(totals, days, batch_id)
+        report.replace(daily_shares(totals.read()))
+
+    writer = _reduce_batches(
+        prepare_comments(comments), model, lambda scored: totals_by(scored, utc_date()), publish
     )
     return LiveJob([output.start(writer, "daily_sentiment")], report.read)
 
@@ -33,34 +42,42 @@ def daily_sentiment(comments: DataFrame, model: LinearModel, output: Output) ->
 def top_threads(
     comments: DataFrame,
     submissions: DataFrame,
-    model: LinearModel,
+    model: Model,
     output: Output,
     min_comments: int = 10,
 ) -> LiveJob:
-    """Upsert the totals of the threads that a batch touches, and publish the top ten per tag."""
+    """Upsert the totals of the threads that a batch touches, and publish the top ten per tag.
+
+    The top ten of each part of the totals are kept, so only the touched parts are ranked again.
+    """
     spark = comments.sparkSession
     totals = StoredTable(spark, output.path("thread_totals"), key=["link_id"])
+    part_leaders = StoredTable(spark, output.path("part_leaders"))
     lists = StoredTable(spark, output.path("top_threads"))
 
-    # The batch holds running totals rather than increments, so writing it twice does no harm.
-    def publish(touched: DataFrame, _: int) -> None:
-        totals.merge(touched)
+    def publish(touched: DataFrame, batch_id: int) -> None:
+        parts = add_to_totals(totals, touched, batch_id)
+        changed = totals.read(parts=parts).withColumn("part", totals.part())
+        contenders = threads.leading_threads(changed, [min_comments], within=["part"])
+        if part_leaders.exists():
+            contenders = contenders.union(part_leaders.read().where(~F.col("part").isin(parts)))
+        part_leaders.replace(contenders)
+
         # Ten rows per tag. Their ids filter the submissions in the scan, ahead of any shuffle.
-        leaders = leading_threads(totals.read(), [min_comments]).toArrow()
-        own_submissions = submissions.where(F.col("id").isin(leaders["link_id"].to_pylist()))
-        titled = with_title(spark.createDataFrame(leaders), own_submissions)
+        top = top_places(part_leaders.read(), ["tag"], "average", "link_id", threads.PLACES)
+        leaders = top.toArrow()
+        titles = threads.titles(submissions.where(F.col("id").isin(leaders["link_id"].to_pylist())))
+        titled = spark.createDataFrame(leaders).join(titles, "link_id", "left")
         lists.replace(titled.select("tag", "place", "link_id", "title", "n_comments", "average"))
 
-    threads = thread_totals(score(prepare_comments(comments), model))
-    writer = threads.writeStream.outputMode("update").foreachBatch(publish)
-    with state_on_disk(spark):
-        return LiveJob([output.start(writer, "top_threads")], lists.read)
+    writer = _reduce_batches(prepare_comments(comments), model, threads.thread_totals, publish)
+    return LiveJob([output.start(writer, "top_threads")], lists.read)
 
 
 def state_windows(
     comments: DataFrame,
     states: DataFrame,
-    model: LinearModel,
+    model: Model,
     output: Output,
     days: int = 7,
     max_delay: int = SECONDS_PER_DAY,
@@ -71,30 +88,31 @@ def state_windows(
     the table `set_aside`. Judging each row by its own two times, not by a watermark, makes the
     result independent of how the input falls into batches.
     """
-    report = StoredTable(comments.sparkSession, output.path("state_windows"))
+    spark = comments.sparkSession
+    totals = StoredTable(spark, output.path("state_day_totals"), key=["date", "state"], n_parts=1)
+    report = StoredTable(spark, output.path("state_windows"))
     located = in_a_state(prepare_comments(comments, "retrieved_on"), states)
     delay = F.try_subtract("retrieved_on", "created_utc")
     is_timely = delay.between(0, max_delay).eqNullSafe(True)
 
     # Days are counted once and spread over their windows afterwards, not comment by comment.
-    def publish(day_totals: DataFrame, _: int) -> None:
+    def publish(day_totals: DataFrame, batch_id: int) -> None:
+        add_to_totals(totals, day_totals, batch_id)
         starts = F.explode(F.sequence(F.date_sub("date", days - 1), "date"))
-        windows = day_totals.withColumn("window_start", starts).groupBy("state", "window_start")
+        windows = totals.read().withColumn("window_start", starts).groupBy("state", "window_start")
         report.replace(
             windows.agg(*add_totals()).select("state", "window_start", "n_comments", *tag_shares())
         )
 
-    day_totals = totals_by(score(located.where(is_timely), model), "state", utc_date())
-    writer = day_totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = _reduce_batches(
+        located.where(is_timely), model, lambda rows: totals_by(rows, utc_date(), "state"), publish
+    )
     set_aside = output.append(located.where(~is_timely), "set_aside")
     return LiveJob([output.start(writer, "state_windows"), *set_aside.queries], report.read)
 
 
 def thread_bursts(
-    comments: DataFrame,
-    model: LinearModel,
-    output: Output,
-    max_pause: int = bursts.MAX_PAUSE_SECONDS,
+    comments: DataFrame, model: Model, output: Output, max_pause: int = bursts.MAX_PAUSE_SECONDS
 ) -> LiveJob:
     """Keep the bursts of every thread, with their sentiment; a late comment may unite two.
 
@@ -102,21 +120,55 @@ def thread_bursts(
     task. Here a batch is reduced to pieces of bursts and united with the stored ones.
     """
     table = StoredTable(comments.sparkSession, output.path("bursts"), key=["link_id", "start_utc"])
-    writer = score(prepare_comments(comments), model).writeStream.foreachBatch(
-        lambda scored, batch_id: add_to_bursts(table, scored, batch_id, max_pause)
+    writer = _reduce_batches(
+        prepare_comments(comments),
+        model,
+        lambda scored: bursts.burst_pieces(scored, max_pause),
+        lambda pieces, batch_id: add_to_bursts(table, pieces, batch_id, max_pause),
     )
     return LiveJob([output.start(writer, "bursts")], lambda: bursts.burst_report(table.read()))
 
 
-def add_to_bursts(table: StoredTable, scored: DataFrame, batch_id: int, max_pause: int) -> None:
-    """Merge a batch into the stored bursts, unless the table has seen it before."""
-    last_batch = table.note().get("batch_id")
-    if last_batch is not None and batch_id <= last_batch:
+def add_to_totals(table: StoredTable, totals: DataFrame, batch_id: int) -> list[str]:
+    """Add a batch to the stored totals, unless they have seen it. Returns the batch's parts."""
+    parts = table.parts_of(totals)
+    if _has_seen(table, batch_id):
+        return parts
+    if table.exists():
+        stored = table.read(parts=parts)
+        earlier = stored.join(totals, [stored[k].eqNullSafe(totals[k]) for k in table.key], "semi")
+        totals = totals.unionByName(earlier).groupBy(*table.key).agg(*add_totals())
+    table.merge(totals, note={"batch_id": batch_id})
+    return parts
+
+
+def add_to_bursts(table: StoredTable, pieces: DataFrame, batch_id: int, max_pause: int) -> None:
+    """Merge a batch's pieces into the stored bursts, unless the table has seen them before."""
+    if _has_seen(table, batch_id):
         return
-    note, pieces = {"batch_id": batch_id}, bursts.burst_pieces(scored, max_pause)
-    if last_batch is None:
+    note = {"batch_id": batch_id}
+    if not table.exists():
         table.replace(bursts.unite(pieces, max_pause), note)
         return
-    with cached(pieces), cached(bursts.grow(table.read(), pieces, max_pause)) as grown:
+    with cached(bursts.grow(table.read(parts=table.parts_of(pieces)), pieces, max_pause)) as grown:
         vacated = F.explode(F.array_remove("former_starts", F.col("start_utc"))).alias("start_utc")
         table.merge(grown.drop("former_starts"), grown.select("link_id", vacated), note)
+
+
+def _has_seen(table: StoredTable, batch_id: int) -> bool:
+    return batch_id <= table.note().get("batch_id", -1)
+
+
+def _reduce_batches(
+    comments: DataFrame,
+    model: Model,
+    reduce: Callable[[DataFrame], DataFrame],
+    publish: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """Score and `reduce` each batch once, however often `publish` reads the result."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            publish(scratch.save(reduce(score(batch, model.saving_to(scratch)))).rows, batch_id)
+
+    return comments.writeStream.foreachBatch(process)

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from threadlens.cluster import Scratch, cached
 from threadlens.operators.comments import prepare_comments
 from threadlens.operators.labels import binarize_ratings
-from threadlens.operators.scoring import LinearModel, score
+from threadlens.operators.scoring import Model, score
 from threadlens.plans.ingest import OUTCOME, sort_lines
 from threadlens.plans.recrawl import CommentTable
+from threadlens.sources import files, schemas
 from threadlens.streaming.copies import fold_copies, unfold_copies
 from threadlens.streaming.jobs import LiveJob, Output, state_on_disk
 
@@ -19,17 +21,33 @@ def ingest_comments(lines: DataFrame, output: Output) -> LiveJob:
     return output.append(sort_lines(lines, "comments"), "comments", partition_by=[OUTCOME])
 
 
-def score_comments(fetches: DataFrame, model: LinearModel, output: Output) -> LiveJob:
+def score_comments(fetches: DataFrame, model: Model, output: Output) -> LiveJob:
     """Append a scored row for each fetch of a comment; a redelivered fetch is not scored again.
 
     Redeliveries may be arbitrarily late, so no watermark can retire a key. The state holds only
-    the keys, on disk.
+    the keys, on disk. The table has a folder per batch, which appears whole and only once.
     """
-    key = ["id", "retrieved_on"]
+    spark, path = fetches.sparkSession, output.path("scored")
+    key = {name: schemas.COMMENTS[name] for name in ("id", "retrieved_on")}
+    fields = key | schemas.SCORED
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch={batch_id}"
+        if files.exists(spark, f"{path}/{name}"):
+            # A repeated batch still has to pass through the state.
+            batch.write.format("noop").mode("append").save()
+            return
+        with cached(batch), Scratch(batch.sparkSession) as scratch:
+            scored = score(batch, model.saving_to(scratch)).select(*fields)
+            files.write_folder(spark, path, name, scored.write.parquet)
+
+    def read() -> DataFrame:
+        return spark.read.schema(schemas.ddl(fields)).parquet(path).select(*fields)
+
     thinned = fold_copies(prepare_comments(fetches, "retrieved_on"), "copies").drop("copies")
-    scored = score(thinned.dropDuplicates(key), model)
-    with state_on_disk(fetches.sparkSession):
-        return output.append(scored.select(*key, *scored.drop(*key).columns), "scored")
+    writer = thinned.dropDuplicates(list(key)).writeStream.foreachBatch(append)
+    with state_on_disk(spark):
+        return LiveJob([output.start(writer, "scored")], read)
 
 
 def match_arriving_labels(comments: DataFrame, labels: DataFrame, output: Output) -> LiveJob:
