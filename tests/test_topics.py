@@ -1,8 +1,16 @@
 """Topics that are planted in a made-up forum have to be found again."""
 
 import random
+from itertools import combinations
 
-from tests.support import GOOD_OR_BAD, comment, comment_frame, write_tables
+from tests.support import (
+    GOOD_OR_BAD,
+    assert_same_rows,
+    comment,
+    comment_frame,
+    scratch_entries,
+    write_tables,
+)
 from threadlens.cluster import small_frame
 from threadlens.operators.comments import prepare_comments
 from threadlens.operators.scoring import score
@@ -35,13 +43,14 @@ def test_planted_topics_are_recovered_with_their_sentiment(spark, empty_folder):
     prepared = prepare_comments(comment_frame(spark, comments))
     threads = thread_totals(score(prepared, GOOD_OR_BAD))
     submissions = small_frame(spark, titles, "id string, title string")
-    report = topic_sentiment(prepared, threads, submissions, n_topics=3, n_leading=5)
+    report = topic_sentiment(prepared, threads, submissions, n_leading=5)
 
     found = {frozenset(row.leading_terms): row for row in report.where("subject = 'dem'").collect()}
     for mood, words in PLANTED.items():
         topic = found[frozenset([mood, *words])]
         assert (topic.n_threads, topic.busiest_title) == (20, f"On {words[0]}")
         assert (topic.avg_pos, topic.avg_neg) == (mood == "good", mood == "bad")
+    assert len(found) == 4 and found[frozenset()][1:6] == (None, [], 1, 1, "quiet")
 
     without_threads = thread_topic_sentiment(spark, empty_folder)
     assert without_threads.isEmpty() and without_threads.dtypes == report.dtypes
@@ -53,4 +62,17 @@ def test_a_forum_with_one_topical_word_has_one_topic(spark, tmp_path):
         for n in range(120)
     ]
     report = thread_topic_sentiment(spark, write_tables(tmp_path, {"forum_comments": comments}))
-    assert report.select("leading_terms", "n_threads").collect() == [(["tax"], 3)] * 3
+    topics = report.where("subject = 'dem'").select("topic", "leading_terms", "n_threads")
+    assert_same_rows(topics, [(0, ["tax"], 3), (None, [], 9)])
+
+
+def test_sample_topics_cover_all_threads_and_have_leading_words_of_their_own(spark, sample):
+    scratch_before = scratch_entries(spark)
+    topics = thread_topic_sentiment(spark, sample.folder).where("subject = 'dem'").collect()
+    threads = sample.threads().collect()
+    assert sum(topic.n_threads for topic in topics) == len(threads)
+    assert sum(topic.n_comments for topic in topics) == sum(row.n_comments for row in threads)
+    leading = [set(topic.leading_terms[:3]) for topic in topics]
+    assert len(leading) > 5
+    assert max(len(one & other) for one, other in combinations(leading, 2)) <= 1
+    assert len(scratch_entries(spark) - scratch_before) == 1

@@ -7,84 +7,78 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.cluster import materialize, small_frame
+from threadlens.cluster import Scratch, Table, small_frame
 from threadlens.functions.vectors import sparse_vector
 from threadlens.operators.terms import is_ngram, token_tallies
 from threadlens.operators.threads import thread_property, with_title
-from threadlens.operators.totals import add_totals, subject_shares
-from threadlens.operators.vocabulary import Vocabulary, most_frequent
-
-TOPIC_REPORT = (
-    "subject string, topic int, leading_terms array<string>, n_threads bigint, n_comments bigint, "
-    "busiest_link_id string, busiest_title string, avg_pos double, avg_neg double"
-)
+from threadlens.operators.totals import add_totals, subject_shares, top_places
 
 _THREADS_PER_TASK = 20_000
+_FEATURES_PER_WORD = 16
 
 
 def topic_sentiment(
     comments: DataFrame,
     threads: DataFrame,
     submissions: DataFrame,
-    n_topics: int = 20,
+    max_topics: int = 40,
+    max_similarity: float = 0.5,
+    min_threads: int = 3,
+    min_lift: float = 2.0,
+    max_features: int = 1 << 16,
     n_leading: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """Per topic and subject: leading terms, size, busiest thread, and sentiment shares.
 
     `comments` are prepared comments and `threads` the totals of their flags. A thread's document
-    is its title and all of its comments. Threads without a single topical word have no topic.
-    Ask for more topics than you expect: spare ones split a large topic, but too few merge two.
+    is all `topical_words` of its title and comments, hashed into at most `max_features`. Threads
+    without any are reported under a null topic, so the rows add up to the thread totals.
+
+    The number of topics follows from the data: k-means makes `max_topics` clusters, and those whose
+    centres have a cosine above `max_similarity` are merged.
     """
     spark = comments.sparkSession
-    word_counts = materialize(_word_counts(comments, submissions), "thread-words")
-    vocabulary = topical_words(word_counts)
-    if not vocabulary.terms:
-        return small_frame(spark, [], TOPIC_REPORT)
-
-    documents = materialize(_count_vectors(word_counts, vocabulary), "thread-vectors")
-    # The first centres are drawn per partition, so the layout must follow from the data alone.
-    n_tasks = math.ceil(documents.count() / _THREADS_PER_TASK)
-    model = KMeans(
-        k=n_topics, distanceMeasure="cosine", weightCol="n_terms", predictionCol="topic", seed=seed
-    ).fit(documents.repartition(n_tasks, "link_id").sortWithinPartitions("link_id"))
-
-    def leading_terms(centre: np.ndarray) -> list[str]:
-        heaviest = np.argsort(-centre, kind="stable")[:n_leading]
-        return [vocabulary.terms[index] for index in heaviest if centre[index] > 0]
-
-    leading = enumerate(map(leading_terms, model.clusterCenters()))
-    topics = (
-        model.transform(documents)
-        .join(threads, "link_id")
-        .groupBy("topic")
-        .agg(
-            F.count("*").alias("n_threads"),
-            F.max(F.struct("n_comments", "link_id"))["link_id"].alias("link_id"),
-            *add_totals(),
+    with Scratch(spark) as scratch:
+        word_counts = scratch.save(_word_counts(comments, submissions)).rows
+        words = scratch.save(topical_words(word_counts, min_threads, min_lift, scratch))
+        topical = scratch.save(word_counts.join(words.rows, "term")).rows
+        assigned = small_frame(spark, [], "link_id string, topic int")
+        if words.n_rows:
+            n_features = min(_FEATURES_PER_WORD * words.n_rows, max_features)
+            vectors = scratch.save(_count_vectors(topical, n_features))
+            assigned = scratch.save(_assign_topics(vectors, max_topics, max_similarity, seed)).rows
+        topics = (
+            threads.join(assigned, "link_id", "left")
+            .groupBy("topic")
+            .agg(
+                F.count("*").alias("n_threads"),
+                F.max(F.struct("n_comments", "link_id"))["link_id"].alias("link_id"),
+                *add_totals(),
+            )
+            .join(_leading_terms(topical.join(assigned, "link_id"), n_leading), "topic", "left")
+            .withColumn("leading_terms", F.coalesce("leading_terms", F.array()))
         )
-        .join(small_frame(spark, leading, "topic int, leading_terms array<string>"), "topic")
-    )
+        titled = with_title(topics, submissions)
     columns = ("topic", "leading_terms", "n_threads", "n_comments", "link_id", "title")
-    return subject_shares(with_title(topics, submissions), *columns).withColumnsRenamed(
+    return subject_shares(titled, *columns).withColumnsRenamed(
         {"link_id": "busiest_link_id", "title": "busiest_title"}
     )
 
 
 def topical_words(
-    word_counts: DataFrame, min_threads: int = 3, min_lift: float = 2.0, max_terms: int = 20_000
-) -> Vocabulary:
-    """The most frequent words that recur within a thread `min_lift` times as often as by chance.
+    word_counts: DataFrame, min_threads: int, min_lift: float, scratch: Scratch
+) -> DataFrame:
+    """Every `term` of `min_threads` that recurs in a thread `min_lift` times as often as by chance.
 
     Function words, and the praise and abuse that every discussion has, fall on threads at random
     and have a lift near 1. So they drop out without a stop list, whatever the language.
     """
     count = F.col("count")
-    lengths = word_counts.groupBy("link_id").agg(F.sum(count).alias("length"))
-    lengths = materialize(lengths, "thread-lengths")
+    lengths = scratch.save(word_counts.groupBy("link_id").agg(F.sum(count).alias("length"))).rows
     n_words = lengths.agg(F.sum("length")).first()[0]
     lift = F.col("repeats") * n_words / F.col("term_freq") ** 2
-    words = (
+    return (
         word_counts.join(lengths, "link_id")
         .groupBy("term")
         .agg(
@@ -93,9 +87,8 @@ def topical_words(
             F.sum(count * ((count - 1) / F.col("length"))).alias("repeats"),
         )
         .where((F.col("n_threads") >= min_threads) & (lift >= min_lift))
+        .select("term")
     )
-    chosen = most_frequent(words, max_terms).collect()
-    return Vocabulary(sorted(row.term for row in chosen), min_threads, max_terms)
 
 
 def _word_counts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -106,13 +99,48 @@ def _word_counts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     return words.groupBy("link_id", "term").agg(F.sum("n_tokens").alias("count"))
 
 
-def _count_vectors(word_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A thread's list has one cell per vocabulary term at most, however many comments it has."""
+def _count_vectors(word_counts: DataFrame, n_features: int) -> DataFrame:
+    """A thread's list has one cell per feature at most, however many comments it has."""
+    index = F.pmod(F.hash("term"), F.lit(n_features)).alias("index")
     cells = F.sort_array(F.collect_list(F.struct("index", "count"))).alias("cells")
-    vector = sparse_vector(len(vocabulary), F.col("cells.index"), F.col("cells.count"))
+    vector = sparse_vector(n_features, F.col("cells.index"), F.col("cells.count"))
     return (
-        word_counts.join(F.broadcast(vocabulary.table(word_counts.sparkSession)), "term")
+        word_counts.groupBy("link_id", index)
+        .agg(F.sum("count").alias("count"))
         .groupBy("link_id")
         .agg(cells)
         .select("link_id", vector.alias("features"), F.size("cells").alias("n_terms"))
     )
+
+
+def _assign_topics(vectors: Table, max_topics: int, max_similarity: float, seed: int) -> DataFrame:
+    # The first centres are drawn per partition, so the layout must follow from the data alone.
+    n_tasks = math.ceil(vectors.n_rows / _THREADS_PER_TASK)
+    model = KMeans(k=max_topics, distanceMeasure="cosine", weightCol="n_terms", seed=seed).fit(
+        vectors.rows.repartition(n_tasks, "link_id").sortWithinPartitions("link_id")
+    )
+    topic_of_cluster = _merge_alike(np.array(model.clusterCenters()), max_similarity)
+    topic = F.lit(topic_of_cluster)[F.col("prediction")]
+    return model.transform(vectors.rows).select("link_id", topic.alias("topic"))
+
+
+def _merge_alike(centres: np.ndarray, max_similarity: float) -> list[int]:
+    """Keep uniting the two most similar groups of centres. Returns each centre's group."""
+    products, groups = centres @ centres.T, np.eye(len(centres))
+    while True:
+        between = groups @ products @ groups.T
+        cosines = np.triu(between / np.sqrt(np.outer(between.diagonal(), between.diagonal())), 1)
+        first, second = np.unravel_index(cosines.argmax(), cosines.shape)
+        if cosines[first, second] <= max(max_similarity, 0):
+            return groups.argmax(axis=0).tolist()
+        groups[first] += groups[second]
+        groups = np.delete(groups, second, axis=0)
+
+
+def _leading_terms(words: DataFrame, n_leading: int) -> DataFrame:
+    """Per topic, the words that its threads use most; the logarithm tames very large threads."""
+    weight = F.round(F.sum(F.log1p("count")), 6).alias("weight")
+    weights = words.groupBy("topic", "term").agg(weight)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    leading = top_places(weights, ["topic"], "weight", "term", n_leading)
+    return leading.groupBy("topic").agg(in_order.alias("leading_terms"))
