@@ -1,7 +1,5 @@
 """Times and scores at the ends of their range stop no report."""
 
-import datetime
-
 import pytest
 
 from tests.support import NEW_YEAR, assert_same_rows, comment, write_tables
@@ -24,14 +22,20 @@ def folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("extreme"), tables)
 
 
-def test_times_before_1970_have_their_day_and_those_beyond_the_calendar_have_none(spark, folder):
+def test_every_time_that_a_date_can_hold_has_its_day(spark, folder):
     days = reports.daily_sentiment(spark, folder).where("subject = 'dem'")
     assert_same_rows(
-        days.select("date", "n_comments"),
-        [(datetime.date(1969, 12, 31), 1), (datetime.date(1970, 1, 1), 1), (None, 3)],
+        days.select(days.date.cast("string"), "n_comments"),
+        [("1969-12-31", 1), ("1970-01-01", 1), ("+48971-08-26", 1), (None, 2)],
     )
 
 
+def test_the_rolling_calendar_has_every_day_however_far_the_last_one_is(spark, folder):
+    calendar = reports.rolling_sentiment(spark, folder).where("subject = 'dem'")
+    totals = calendar.selectExpr("count(*)", "sum(n_day)", "sum(n_window)").first()
+    assert totals == (NEW_YEAR * 1_000 // 86_400 + 2, 3, 7 + 7 + 1)
+
+
 def test_thread_ages_do_not_overflow(spark, folder):
     ages = reports.sentiment_by_thread_age(spark, folder).where("subject = 'dem'")
     assert_same_rows(ages.select("age_hours", "n_comments"), [(-1, 1), (0, 2), (48, 2)])
@@ -40,7 +44,6 @@ def test_thread_ages_do_not_overflow(spark, folder):
 @pytest.mark.parametrize(
     "query",
     [
-        reports.rolling_sentiment,
         reports.sampled_monthly_sentiment,
         reports.sentiment_by_score_bucket,
         reports.score_sentiment_correlation,
@@ -52,4 +55,5 @@ def test_thread_ages_do_not_overflow(spark, folder):
     ],
 )
 def test_report_returns_rows(spark, folder, query):
-    assert query(spark, folder).collect()
+    # Arrow holds any date, while Python's own end with the year 9999.
+    assert query(spark, folder).toArrow().num_rows

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-# The first and the last second of the years 1 to 9999.
-_CALENDAR = (-62_135_596_800, 253_402_300_799)
+# A date is a 32-bit count of days. A year's margin leaves room for months and windows around it.
+_LAST_DAY = 2**31 - 366
 
 
 def utc_date(column: str = "created_utc") -> Column:
-    """The UTC day, named `date`. A time outside the calendar is as unknown as a null one."""
-    seconds = F.col(column)
-    day = F.when(seconds.between(*_CALENDAR), F.floor(seconds / SECONDS_PER_DAY))
-    return F.date_from_unix_date(day.cast("int")).alias("date")
+    """The UTC day, named `date`; null only beyond the 5.8 million years that a date can hold."""
+    day = F.floor(F.col(column) / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.when(F.abs(day) <= _LAST_DAY, day).cast("int")).alias("date")
 
 
 def utc_month(column: str = "created_utc") -> Column:

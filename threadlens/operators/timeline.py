@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.functions.dates import utc_date
 from threadlens.operators.threads import with_title
 from threadlens.operators.totals import (
@@ -29,25 +30,23 @@ def daily_sentiment(scored: DataFrame) -> DataFrame:
 
 def rolling_sentiment(scored: DataFrame, days: int = 7) -> DataFrame:
     """The shares over each day and the days before it, on a calendar without gaps."""
-    by_date = Window.partitionBy("subject").orderBy("date")
-    last_quiet_day = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date")
-    is_active = F.col("date") == F.col("active_day")
-    counts = ("n_comments", "positive", "negative")
-    calendar = (
-        by_subject(totals_by(scored, utc_date()).dropna(subset="date"))
-        .withColumns({"active_day": F.col("date"), "last_quiet_day": last_quiet_day})
-        .withColumn("date", F.explode(F.sequence("active_day", "last_quiet_day")))
-        .withColumns({name: F.when(is_active, F.col(name)).otherwise(0) for name in counts})
+    dated = totals_by(scored, F.unix_date(utc_date()).alias("day")).dropna(subset="day")
+    active = materialize(dated, "day-totals")
+    first, end = active.agg(F.min("day"), F.max("day") + 1).first()
+    calendar = scored.sparkSession.range(first or 0, end or 0)
+    age = F.col("age")
+    windows = (
+        active.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy((F.col("day") + age).alias("id"))
+        .agg(F.sum(F.when(age == 0, F.col("n_comments"))).alias("n_day"), *add_totals())
     )
-    trailing = by_date.rowsBetween(1 - days, Window.currentRow)
-    n_window, positive, negative = (F.sum(name).over(trailing) for name in counts)
-    return calendar.select(
+    return by_subject(calendar.join(windows, "id", "left").fillna(0)).select(
         "subject",
-        "date",
-        F.col("n_comments").alias("n_day"),
-        n_window.alias("n_window"),
-        F.try_divide(positive, n_window).alias("sentiment_p"),
-        F.try_divide(negative, n_window).alias("sentiment_n"),
+        F.date_from_unix_date(F.col("id").cast("int")).alias("date"),
+        "n_day",
+        F.col("n_comments").alias("n_window"),
+        F.try_divide("positive", "n_comments").alias("sentiment_p"),
+        F.try_divide("negative", "n_comments").alias("sentiment_n"),
     )
 
 
