@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, comment, settings, write_tables
+from tests.support import assert_same_rows, comment, comment_frame, settings, write_tables
 from threadlens.operators import estimates
 from threadlens.plans.corpus import Corpus
 from threadlens.queries import reports, text
@@ -138,3 +138,12 @@ def test_a_month_of_wordless_comments_has_rows_of_zeros(spark, tmp_path):
     growth = text.approx_vocabulary_growth(spark, folder).drop("month")
     assert_same_rows(growth, [(size, 0, 0, 0) for size in (1, 2, 3)])
     assert text.approx_frequent_ngrams(spark, folder).isEmpty()
+
+
+def test_a_term_is_frequent_however_its_underscores_split_it_into_words(spark):
+    term = "a_b_c_d_e_f"
+    bodies = [f"{term[:at]} {term[at + 1 :]}" for at in (1, 3, 5, 7, 9)] * 2
+    bodies += [f"filler {number}" for number in range(8_990)]
+    comments = comment_frame(spark, [comment("c", body) for body in bodies]).coalesce(1)
+    frequent = estimates.frequent_ngrams(comments).where("gram_size = 2")
+    assert_same_rows(frequent, [(2, term, 10, 9_000)])

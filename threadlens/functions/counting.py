@@ -104,13 +104,16 @@ def _tally(batch: pa.RecordBatch, max_gram: int, once_per_text: bool) -> pa.Reco
 
     lists = list(_token_lists(texts, max_gram))
     terms, code, row = _concatenated(lists)
+    gram_sizes = np.repeat(range(1, max_gram + 1), [len(tokens.terms) for tokens in lists])
+    # Words may hold underscores, so different sequences of them can spell the same term.
+    same_spelling = _first_equal(terms)
     if once_per_text:
-        # Words may hold underscores, so different sequences of them can spell the same term.
-        row, code, _ = _count_pairs(row, _first_equal(terms)[code])
+        row, code, _ = _count_pairs(row, same_spelling[code])
+    else:
+        code = _first_equal(pa.array(_pack(gram_sizes, same_spelling)))[code]
     row, code, count = _count_pairs(first_with_same_keys[row], code)
 
-    term = terms.take(code)
-    gram_size = np.repeat(range(1, max_gram + 1), [len(tokens.terms) for tokens in lists])[code]
+    term, gram_size = terms.take(code), gram_sizes[code]
     ngrams_per_size = np.bincount(gram_size, count * np.asarray(pc.not_equal(term, FILLER)))
     tally = {
         "gram_size": gram_size.astype(np.int32),
