@@ -14,12 +14,22 @@ from threadlens.sources import dumps
 NAMES = ["id", "id", "body", "x", "Id", "", 'a\\"b']
 VALUES = [
     *"1 -0 007 1.50 1e3 true null NaN [] {} [1,2]".split(),
+    *'12345678.5 12345678901234567890.5 -1E+400 [0.10,"2.50"] "1.50"'.split(),
     *['""', '"12"', '"a\\nb"', '"\\u00e9"', '"\\"q\\""', '{"a": {"b":"é\\/"}}'],
 ]
+
+
+class Fraction(float):
+    """A number that remembers how it was written."""
+
+    def __init__(self, spelling: str):
+        self.spelling = spelling
+
+
 JSON_TYPES = {
     str: "string",
     int: "number",
-    float: "number",
+    Fraction: "number",
     bool: "boolean",
     type(None): "null",
     dict: "object",
@@ -47,16 +57,22 @@ def json_lines(spark):
 
 def strict_object(line: str) -> dict | None:
     try:
-        value = json.loads(line, parse_constant=int)
+        value = json.loads(line, parse_constant=int, parse_float=Fraction)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
 
 def as_text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else compact(value)
+
+
+def compact(value) -> str:
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(":".join(map(compact, item)) for item in value.items()) + "}"
+    return value.spelling if isinstance(value, Fraction) else json.dumps(value, ensure_ascii=False)
 
 
 def test_only_whole_objects_with_an_id_are_accepted(json_lines):

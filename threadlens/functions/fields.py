@@ -1,5 +1,9 @@
 """Lenient readers for untrusted text: a value that can't be read becomes null, never an error."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +16,13 @@ _STRICT_JSON = {
 }
 _END_OF_LINE = "threadlens:end-of-line"
 
+_NUMBER_MARK = "threadlens:number:"
+# Whatever precedes the next number with a fraction or an exponent, and that number.
+_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_MARKED_NUMBER = rf'"?{_NUMBER_MARK}([\d.eE+-]++)"?'
+# How the parser writes out a double, or begins a list or an object that may hold one.
+_MAY_BE_ROUNDED = r'\A(?:-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"\z|\[[-\d"\[{tfn]|\{")'
+
 
 def integer(text: Column) -> Column:
     """The 64-bit integer that `text` spells out in digits."""
@@ -42,6 +53,24 @@ def json_object(line: Column, data_type: str) -> Column:
     return bind(F.from_json(padded, schema, _STRICT_JSON), head)
 
 
+def with_written_numbers(line: Column, record: Column, names: Sequence[str]) -> Column:
+    """The text fields `names` of a line's `json_object`, with numbers as the line spells them.
+
+    The parser passes fractions through a double. Where a field shows signs of that, the line is
+    parsed again with such numbers marked as strings; other lines are not looked at.
+    """
+    marked = F.regexp_replace(line, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+    def unmarked(fields: Column) -> Column:
+        texts = [F.regexp_replace(fields[name], _MARKED_NUMBER, "$1").alias(name) for name in names]
+        return F.struct(*texts)
+
+    schema = ", ".join(f"{name} string" for name in names)
+    is_suspect = reduce(or_, [F.left(record[n], F.lit(32)).rlike(_MAY_BE_ROUNDED) for n in names])
+    as_parsed = F.struct(*[record[name].alias(name) for name in names])
+    return F.when(is_suspect, bind(F.from_json(marked, schema), unmarked)).otherwise(as_parsed)
+
+
 def json_field_types(line: Column) -> Column:
     """The (`field_name`, `json_type`) pairs of a line's object; a repeated name counts last."""
     # Parsing into a string map would hide which values were quoted, so strings get a prefix first.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from threadlens.functions.fields import csv_record, integer, json_object
+from threadlens.functions.fields import csv_record, integer, json_object, with_written_numbers
 from threadlens.functions.reuse import evaluated_once
 from threadlens.sources import schemas
 
@@ -64,14 +64,17 @@ def _is_blank() -> Column:
 def _parse_json(lines: DataFrame, fields: schemas.Fields) -> DataFrame:
     # All fields are parsed as text first, because numbers come both bare and quoted.
     as_text = schemas.ddl(dict.fromkeys(fields, "string"))
-    record = F.col("record")
+    line, record = F.col("raw_line"), F.col("record")
+    text_fields = [name for name, data_type in fields.items() if data_type == "string"]
     typed = [
-        (integer(record[name]) if data_type == "bigint" else record[name]).alias(name)
-        for name, data_type in fields.items()
+        (F.col("texts")[name] if name in text_fields else integer(record[name])).alias(name)
+        for name in fields
     ]
     reason = F.when(record.isNull(), "unreadable").when(record["id"].isNull(), "no_id")
     return (
         lines.where(~_is_blank())
-        .withColumn("record", evaluated_once(json_object(F.col("raw_line"), f"struct<{as_text}>")))
+        .withColumn("record", evaluated_once(json_object(line, f"struct<{as_text}>")))
+        .withColumn("texts", evaluated_once(with_written_numbers(line, record, text_fields)))
         .withColumns({"reason": reason, "record": F.struct(*typed)})
+        .drop("texts")
     )
