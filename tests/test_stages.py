@@ -1,12 +1,18 @@
 """Saved stages are reused exactly as long as they are whole and current."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, comment, file_times, settings, write_rows, write_tables
 from threadlens.plans.corpus import STAGE_FOLDER_SETTING, Corpus
-from threadlens.plans.stages import AsParquet, Workspace, parquet_input
+from threadlens.plans.stages import AsParquet, Input, Workspace, parquet_input
+from threadlens.plans.training import TrainingStages
 from threadlens.sources import schemas
+from threadlens.tags import TAGS, THRESHOLDS
+
+MODELS = {f"model_{tag.name}" for tag in TAGS}
 
 
 class StopsAfterWriting(AsParquet):
@@ -15,6 +21,10 @@ class StopsAfterWriting(AsParquet):
         raise InterruptedError
 
 
+def unchanged(rows):
+    return rows
+
+
 def at_least(rows, min_score):
     return rows.where(F.col("score") >= min_score)
 
@@ -28,7 +38,7 @@ def run(spark, tmp_path):
     def run_stages(min_score=0, form=None):
         workspace = Workspace(spark, f"{tmp_path}/stages")
         source = parquet_input(spark, schemas.COMMENTS, f"{tmp_path}/in")
-        copy = workspace.stage("copy", lambda rows: rows, source)
+        copy = workspace.stage("copy", unchanged, source)
         popular = workspace.stage("popular", at_least, copy, form=form, min_score=min_score)
         for stage in (copy, popular):
             stage.get()
@@ -71,3 +81,47 @@ def test_the_scored_table_follows_a_changed_model(spark, tmp_path):
         write_rows(path, schemas.TABLES["tag_intercepts"], intercepts)
         assert corpus.scored().first().demp_pred == 0
         assert all(f"{tmp_path}/stages" in file for file in corpus.scored().inputFiles())
+
+
+def test_the_scored_table_follows_a_changed_threshold(spark, tmp_path, monkeypatch):
+    corpus = Corpus(spark, write_tables(tmp_path, {"forum_comments": [comment("a")]}))
+    assert corpus.scored().first().demp_pred == 1
+    monkeypatch.setitem(THRESHOLDS, "P", 0.6)
+    assert corpus.scored().first().demp_pred == 0
+
+
+@pytest.mark.parametrize(
+    ("setting", "affected"),
+    [
+        ({"thresholds": THRESHOLDS | {"P": 0.5}}, {"scored", *(m for m in MODELS if "P" in m)}),
+        ({"max_iterations": 3}, {"validation", "scored", *MODELS}),
+        ({"strength": 0.5}, {"validation", "scored", *MODELS}),
+        ({"folds": 3}, {"validation"}),
+        ({"seed": 1}, {"validation"}),
+    ],
+)
+def test_a_training_setting_changes_the_keys_of_the_stages_it_affects(spark, setting, affected):
+    def keys(**chosen) -> set[tuple[str, str]]:
+        inputs = Input("comments", list), Input("labels", list)
+        stages = TrainingStages(Workspace(spark, "unused"), *inputs, **chosen)
+        everything = [*stages.up_to_classifiers(), stages.validation, stages.scored]
+        return {(stage.name, stage.key) for stage in everything}
+
+    assert {name for name, _ in keys(**setting) - keys()} == affected
+
+
+def test_different_steps_never_share_a_key(spark):
+    source, workspace = Input("rows", list), Workspace(spark, "unused")
+    steps = [
+        source.through(unchanged),
+        source.through(at_least, min_score=1),
+        source.through(at_least, min_score=2),
+        workspace.stage("same", unchanged, source),
+        workspace.stage("same", at_least, source),
+    ]
+    assert len({step.key for step in steps}) == len(steps)
+    for nameless in (lambda rows: rows, partial(at_least, min_score=1)):
+        with pytest.raises(TypeError, match="module-level"):
+            source.through(nameless)
+        with pytest.raises(TypeError, match="module-level"):
+            workspace.stage("stage", nameless, source)

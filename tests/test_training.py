@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, comment, write_tables
 from threadlens.cluster import small_frame
 from threadlens.operators import validation
+from threadlens.operators.timeline import rolling_sentiment
 from threadlens.operators.training import as_model, fit_classifiers
 from threadlens.operators.vocabulary import fit_vocabulary
 from threadlens.plans.corpus import Corpus
@@ -261,3 +262,8 @@ def test_without_earlier_rows_nothing_is_measured_and_every_stance_is_neutral(sp
         assert_same_rows(query(spark, folder).select("n_test", "auc").distinct(), [(2, None)])
     predicted = training.three_way_stance(spark, folder).where("n_rows > 0").select("predicted")
     assert_same_rows(predicted.distinct(), [(0,)])
+
+
+def test_published_tables_report_as_the_trained_classifiers_do(spark, folder):
+    flagged = training.train_and_score_comments(spark, folder)
+    assert_same_rows(training.publish_trained_model(spark, folder), rolling_sentiment(flagged))

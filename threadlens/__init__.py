@@ -1,3 +1,3 @@
 """Sentiment scoring and reporting for discussion forums, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from threading import Semaphore
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ from threadlens.functions.vectors import vector_products
 from threadlens.operators.scoring import LinearModel
 from threadlens.operators.totals import sums
 from threadlens.operators.vocabulary import Vocabulary
+from threadlens.sources.schemas import TABLES, ddl
 from threadlens.tags import TAGS, Tag, tag_columns
 
 STRENGTH = 1.0
@@ -23,7 +26,11 @@ MAX_ITERATIONS = 10
 # Each iteration of each fit is a Spark job, so tasks with fewer rows would be mostly overhead.
 ROWS_PER_TASK = 50_000
 # Each running fit keeps its own standardised copy of the rows in executor storage.
-CONCURRENT_FITS = 12
+CONCURRENT_FITS_SETTING = "spark.threadlens.concurrentFits"
+_DEFAULT_CONCURRENT_FITS = 12
+
+# Log-odds whose probability is exactly 0 or 1 in a double.
+_CERTAIN_MARGIN = 1_000.0
 
 
 class Recipe(NamedTuple):
@@ -32,6 +39,7 @@ class Recipe(NamedTuple):
     tag: Tag
     strength: float = STRENGTH
     held_out: int | None = None
+    max_iterations: int = MAX_ITERATIONS
 
 
 USUAL_RECIPES = tuple(map(Recipe, TAGS))
@@ -71,15 +79,18 @@ def fit_classifiers(
     """One classifier per recipe, from rows with `features`, the six labels and perhaps a `fold`.
 
     The fits share one cached copy of the rows and run side by side, which keeps the executors
-    busy while any one of them is between iterations.
+    busy while any one of them is between iterations. All calls of a process together run at most
+    `spark.threadlens.concurrentFits` at a time.
     """
+    spark = training.sparkSession
+    limit = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(_DEFAULT_CONCURRENT_FITS)))
     n_terms, labels = len(vocabulary), tag_columns("label")
     fold = F.col("fold") if "fold" in training.columns else F.lit(0).alias("fold")
     with cached(training.select("features", *labels, fold)) as rows:
         folds = rows.groupBy("fold").agg(F.count("*").alias("n_rows"), *sums(*labels)).collect()
 
         def fit(recipe: Recipe) -> Classifier:
-            tag, strength, held_out = recipe
+            tag, strength, held_out, max_iterations = recipe
             used = [sizes for sizes in folds if sizes.fold != held_out]
             n_rows = sum(sizes.n_rows for sizes in used)
             n_positive = sum(sizes[tag.label] for sizes in used)
@@ -88,13 +99,19 @@ def fit_classifiers(
                 return Classifier(*described, [0.0] * n_terms, None, int(n_positive > 0))
 
             seen = rows if held_out is None else rows.where(F.col("fold") != held_out)
-            model = LogisticRegression(
-                labelCol=tag.label, regParam=strength, maxIter=MAX_ITERATIONS
-            ).fit(sized_for_fitting(seen, n_rows))
+            with _fit_slots(limit):
+                model = LogisticRegression(
+                    labelCol=tag.label, regParam=strength, maxIter=max_iterations
+                ).fit(sized_for_fitting(seen, n_rows))
             weights = model.coefficients.toArray()[:n_terms].tolist()
             return Classifier(*described, weights, model.intercept)
 
-        return concurrently(training.sparkSession, fit, recipes, CONCURRENT_FITS)
+        return concurrently(spark, fit, recipes, limit)
+
+
+@cache
+def _fit_slots(limit: int) -> Semaphore:
+    return Semaphore(limit)
 
 
 def as_model(vocabulary: Vocabulary, classifiers: Sequence[Classifier]) -> LinearModel:
@@ -107,6 +124,20 @@ def as_model(vocabulary: Vocabulary, classifiers: Sequence[Classifier]) -> Linea
     )
 
 
+def as_tables(
+    spark: SparkSession, vocabulary: Vocabulary, classifiers: Sequence[Classifier]
+) -> dict[str, DataFrame]:
+    """Six classifiers, in tag order, as the tables that `load_model` reads, by name."""
+    rows = {
+        "term_weights": zip(vocabulary.terms, *[own.weights for own in classifiers], strict=True),
+        "tag_intercepts": [
+            (own.tag, min(max(own.base_margin, -_CERTAIN_MARGIN), _CERTAIN_MARGIN))
+            for own in classifiers
+        ],
+    }
+    return {name: small_frame(spark, rows[name], ddl(TABLES[name])) for name in rows}
+
+
 def margins_of_features(
     rows: DataFrame, groups: Sequence[Sequence[Classifier]], group: Column | None = None
 ) -> DataFrame:

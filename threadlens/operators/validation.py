@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.cluster import cached, concurrently, materialize, small_frame
+from threadlens.cluster import Scratch, cached, concurrently, small_frame
 from threadlens.functions.dates import utc_month
 from threadlens.functions.text import MAX_GRAM
 from threadlens.functions.vectors import vector_products
@@ -17,6 +17,7 @@ from threadlens.operators.evaluation import area_under_roc, auc_by_tag
 from threadlens.operators.scoring import probability, with_flags
 from threadlens.operators.totals import by_tag
 from threadlens.operators.training import (
+    MAX_ITERATIONS,
     STRENGTH,
     Recipe,
     fit_classifiers,
@@ -60,6 +61,7 @@ def cross_validate(
     strengths: Sequence[float] = (STRENGTH,),
     folds: int = FOLDS,
     seed: int = SEED,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Per tag, strength and fold, the `auc` of a classifier that was fitted on the other folds.
 
@@ -67,19 +69,23 @@ def cross_validate(
     fold out, so a single job measures them all.
     """
     spark = training.sparkSession
-    rows = training.select("id", "features", *tag_columns("label"))
-    rows = materialize(assign_folds(rows, folds, seed), "folds")
     numbers = range(1, folds + 1)
-    recipes = [Recipe(*choice) for choice in product(TAGS, strengths, numbers)]
-    fitted = dict(zip(recipes, fit_classifiers(rows, vocabulary, recipes), strict=True))
-
-    def judged(strength: float) -> DataFrame:
-        groups = [[fitted[Recipe(tag, strength, fold)] for tag in TAGS] for fold in numbers]
-        margins = margins_of_features(rows, groups, F.col("fold") - 1)
-        return margins.withColumn("strength", F.lit(float(strength)))
-
-    areas = area_under_roc(reduce(DataFrame.union, map(judged, strengths)), "strength", "fold")
-    grid = [(tag.name, strength, fold) for tag, strength, fold in recipes]
+    choices = list(product(TAGS, strengths, numbers))
+    with Scratch(spark) as scratch:
+        labelled = training.select("id", "features", *tag_columns("label"))
+        rows = scratch.save(assign_folds(labelled, folds, seed)).rows
+        recipes = [Recipe(*choice, max_iterations) for choice in choices]
+        fitted = dict(zip(choices, fit_classifiers(rows, vocabulary, recipes), strict=True))
+
+        def judged(strength: float) -> DataFrame:
+            groups = [[fitted[tag, strength, fold] for tag in TAGS] for fold in numbers]
+            margins = margins_of_features(rows, groups, F.col("fold") - 1)
+            return margins.withColumn("strength", F.lit(float(strength)))
+
+        areas = area_under_roc(reduce(DataFrame.union, map(judged, strengths)), "strength", "fold")
+        # One row per fit, which outlives the folds.
+        areas = spark.createDataFrame(areas.toArrow())
+    grid = [(tag.name, strength, fold) for tag, strength, fold in choices]
     all_folds = Window.partitionBy("tag", "strength")
     return (
         small_frame(spark, grid, "tag string, strength double, fold int")

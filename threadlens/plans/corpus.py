@@ -11,9 +11,14 @@ from threadlens.operators.threads import thread_totals
 from threadlens.plans.stages import Input, Workspace, digest, file_input
 from threadlens.plans.training import TrainingStages
 from threadlens.sources import schemas
+from threadlens.tags import TAGS
 
 # Names a lasting folder for the stages, so that later applications reuse them.
 STAGE_FOLDER_SETTING = "spark.threadlens.stageDir"
+# Names a folder whose `term_weights` and `tag_intercepts` take the place of the corpus's own.
+MODEL_FOLDER_SETTING = "spark.threadlens.modelDir"
+
+_MODEL_TABLES = ("term_weights", "tag_intercepts")
 
 
 class Corpus:
@@ -25,9 +30,10 @@ class Corpus:
     when a table changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, model_folder: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._model_folder = model_folder or spark.conf.get(MODEL_FOLDER_SETTING, self.folder)
 
     @property
     def workspace(self) -> Workspace:
@@ -35,7 +41,7 @@ class Corpus:
         return Workspace(self.spark, lasting or f"{shared_folder(self.spark)}/stages")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self._model_folder if table in _MODEL_TABLES else self.folder}/{table}.parquet"
 
     def output_path(self, name: str) -> str:
         """Where an output of this corpus lives that each rerun publishes anew."""
@@ -59,7 +65,11 @@ class Corpus:
 
     def model(self) -> Model:
         """The existing model of `term_weights` and `tag_intercepts`."""
-        return load_model(self.table("term_weights"), self.table("tag_intercepts"))
+        return self.model_input().get()
+
+    def model_input(self) -> Input:
+        weights, intercepts = map(self.input, _MODEL_TABLES)
+        return weights.through(load_model, intercepts, thresholds=[tag.threshold for tag in TAGS])
 
     def scored(self) -> DataFrame:
         """The prepared comments with the existing model's flags in place of their bodies."""
@@ -71,12 +81,8 @@ class Corpus:
 
     def probabilities(self) -> DataFrame:
         """Each prepared comment's `id` and six probabilities under the existing model."""
-
-        def build(comments: DataFrame, model: Model) -> DataFrame:
-            margins = model.with_margins(spread(comments.select("id", "body")))
-            return margins_to_probabilities(margins).drop("body")
-
-        return self.workspace.stage("probabilities", build, self._prepared(), self._model()).get()
+        inputs = (self._prepared(), self.model_input())
+        return self.workspace.stage("probabilities", _probabilities, *inputs).get()
 
     def training(self) -> TrainingStages:
         """The stages that train new classifiers on `hand_labels`."""
@@ -84,26 +90,29 @@ class Corpus:
 
     def judged(self) -> DataFrame:
         """The labelled comments with their six labels and the existing model's six margins."""
-
-        def build(labelled: DataFrame, model: Model) -> DataFrame:
-            return model.with_margins(binarize_ratings(spread(labelled))).drop("body")
-
-        return self.workspace.stage("judged", build, self.training().labelled, self._model()).get()
+        inputs = (self.training().labelled, self.model_input())
+        return self.workspace.stage("judged", _judged, *inputs).get()
 
     def reply_depths(self) -> DataFrame:
         nodes = self.input("forum_comments").through(replies.reply_nodes)
         return self.workspace.stage("reply_depths", replies.reply_depth, nodes).get()
 
     def scored_reply_nodes(self) -> DataFrame:
-        inputs = (self.input("forum_comments").through(spread), self._model())
+        inputs = (self.input("forum_comments").through(spread), self.model_input())
         return self.workspace.stage("reply_nodes", replies.scored_reply_nodes, *inputs).get()
 
     def _prepared(self) -> Input:
         return self.input("forum_comments").through(prepare_comments)
 
-    def _model(self) -> Input:
-        return self.input("term_weights").through(load_model, self.input("tag_intercepts"))
-
     def _scored(self) -> Input:
         comments = self._prepared().through(spread)
-        return self.workspace.stage("flagged", score, comments, self._model())
+        return self.workspace.stage("flagged", score, comments, self.model_input())
+
+
+def _probabilities(comments: DataFrame, model: Model) -> DataFrame:
+    margins = model.with_margins(spread(comments.select("id", "body")))
+    return margins_to_probabilities(margins).drop("body")
+
+
+def _judged(labelled: DataFrame, model: Model) -> DataFrame:
+    return model.with_margins(binarize_ratings(spread(labelled))).drop("body")

@@ -34,7 +34,7 @@ class SentimentRun:
     def from_tables(cls, workspace: Workspace, corpus: Corpus) -> "SentimentRun":
         """A run on tables that are parsed already. It keeps its own copy of each."""
 
-        def copy(name: str, table: str, prepare: Callable = lambda rows: rows) -> Input:
+        def copy(name: str, table: str, prepare: Callable = _unchanged) -> Input:
             return workspace.stage(name, prepare, corpus.input(table))
 
         return cls(
@@ -60,11 +60,14 @@ def run_sentiment(
     The output folder gets `stages`, the trained `model` and the `reports`.
     """
     run = SentimentRun.from_dumps(Workspace(spark, f"{output_folder}/stages"), input_folder)
+    classifiers = run.stages.fit_and_validate()
     scored, submissions = run.report_inputs()
-    run.stages.validation.location()
-    classifiers = [stage.get() for stage in run.stages.classifiers]
     SavedModel(spark, f"{output_folder}/model").save(run.stages.vocabulary.get(), classifiers)
 
     reports = ReportFolder(spark, f"{output_folder}/reports")
     write_reports(scored, submissions, us_states(spark) if states is None else states, reports)
     return reports
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows

@@ -9,8 +9,8 @@ from threadlens.cluster import small_frame, spread
 from threadlens.operators.evaluation import model_shift
 from threadlens.operators.scoring import score
 from threadlens.operators.totals import by_tag, totals_by
-from threadlens.operators.training import Classifier, Recipe, as_model, fit_classifiers
-from threadlens.operators.validation import choose_strengths, cross_validate
+from threadlens.operators.training import Classifier, Recipe, as_model, as_tables, fit_classifiers
+from threadlens.operators.validation import choose_strengths
 from threadlens.operators.vocabulary import Vocabulary
 from threadlens.plans.ingest import accepted, ingest
 from threadlens.plans.stages import Input, Stage, Workspace
@@ -46,15 +46,31 @@ class SavedModel:
         (folder,) = self._versions.current()["folders"]
         return Input(folder, lambda: as_model(*self._read(folder)))
 
+    def publish_tables(self) -> str:
+        """The folder with the current version as `term_weights` and `tag_intercepts` tables.
+
+        A `Corpus` can take its model from there. The tables are written once per version.
+        """
+        (folder,) = self._versions.current()["folders"]
+        root, name = self._versions.path(folder), "tables"
+
+        def write(path: str) -> None:
+            for table, rows in as_tables(self._spark, *self._read(folder)).items():
+                rows.write.parquet(f"{path}/{table}.parquet")
+
+        if not files.exists(self._spark, f"{root}/{name}"):
+            files.write_folder(self._spark, root, name, write)
+        return f"{root}/{name}"
+
     def _read(self, folder: str) -> tuple[Vocabulary, list[Classifier]]:
         document = files.read_json(self._spark, self._versions.path(f"{folder}/model.json"))
         classifiers = [Classifier(**fields) for fields in document["classifiers"]]
         return Vocabulary(**document["vocabulary"]), classifiers
 
 
-def score_dump(workspace: Workspace, model: SavedModel, path: str) -> Stage:
-    """The stage that holds the comments under `path`, flagged by a saved model without training."""
-    return workspace.stage("scored_dump", score, _dump_comments(workspace, path), model.as_input())
+def score_dump(workspace: Workspace, model: Input, path: str) -> Stage:
+    """The stage that holds the comments under `path`, flagged by a model without training."""
+    return workspace.stage("scored_dump", score, _dump_comments(workspace, path), model)
 
 
 def roll_out(
@@ -70,7 +86,7 @@ def roll_out(
     those of the classifiers before saving.
     """
     model.save(vocabulary, classifiers)
-    written = by_tag(totals_by(score_dump(workspace, model, path).get()), "count")
+    written = by_tag(totals_by(score_dump(workspace, model.as_input(), path).get()), "count")
 
     before, loaded = as_model(vocabulary, classifiers), as_model(*model.load())
     shift = model_shift(_dump_comments(workspace, path).get(), before, loaded)
@@ -88,18 +104,13 @@ def roll_out(
 
 
 def tune_strengths(
-    workspace: Workspace,
-    stages: TrainingStages,
-    winners: SavedModel,
-    strengths: Sequence[float] = STRENGTH_GRID,
+    stages: TrainingStages, winners: SavedModel, strengths: Sequence[float] = STRENGTH_GRID
 ) -> DataFrame:
     """Choose each tag's strength by cross-validation, refit on all rows and save the winners.
 
     Returns the comparison of all strengths.
     """
-    inputs = (stages.training, stages.vocabulary)
-    validated = workspace.stage("validation", cross_validate, *inputs, strengths=list(strengths))
-    comparison = choose_strengths(validated.get())
+    comparison = choose_strengths(stages.validation_of(strengths).get())
     best = dict(comparison.where("chosen").select("tag", "strength").collect())
     vocabulary = stages.vocabulary.get()
     recipes = [Recipe(tag, best[tag.name]) for tag in TAGS]

@@ -1,12 +1,13 @@
 """Saved stages: built once, then loaded for as long as their inputs and settings stay the same.
 
-A stage's folder is named after a hash of its settings and of its inputs' keys, and the key of an
-input file comes from its size and time. A change therefore gives new folders to exactly the stages
-downstream of it, and no stage can be stale. A stage counts only once it is published, so one that
-was cut short is built again.
+A stage's folder is named after a hash of its step, its settings and its inputs' keys, and the key
+of an input file comes from its size and time. A change therefore gives new folders to exactly the
+stages downstream of it, and no stage can be stale. A stage counts only once it is published, so one
+that was cut short is built again.
 """
 
 import hashlib
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence, Sized
@@ -32,6 +33,13 @@ def digest(*parts: Any) -> str:
     return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:20]
 
 
+def _step_name(step: Callable) -> str:
+    """A name that only this step has. A lambda has none, and a closure can hide a setting."""
+    if not inspect.isfunction(step) or "<" in step.__qualname__:
+        raise TypeError(f"{step!r} must be a module-level function that is given its settings")
+    return f"{step.__module__}.{step.__qualname__}"
+
+
 class Input:
     """A value that stages are built from, and a key that changes whenever the value does."""
 
@@ -42,11 +50,11 @@ class Input:
     def get(self) -> Any:
         return self._load()
 
-    def through(self, transform: Callable, *others: "Input") -> "Input":
-        """`transform` of this and any other inputs, for steps that are too cheap to save."""
+    def through(self, transform: Callable, *others: "Input", **settings: Any) -> "Input":
+        """`transform(*values of the inputs, **settings)`, for steps that are too cheap to save."""
         inputs = (self, *others)
-        key = digest(transform.__qualname__, [source.key for source in inputs])
-        return Input(key, lambda: transform(*[source.get() for source in inputs]))
+        key = digest(_step_name(transform), [source.key for source in inputs], settings)
+        return Input(key, lambda: transform(*[source.get() for source in inputs], **settings))
 
 
 def file_input(spark: SparkSession, paths: Sequence[str], load: Callable[[], DataFrame]) -> Input:
@@ -137,6 +145,7 @@ class Stage(Input):
         self._form = form
         self._build = lambda: build(*[source.get() for source in inputs], **settings)
         self._origin = {
+            "step": _step_name(build),
             "inputs": [source.key for source in inputs],
             "settings": settings,
             "library": threadlens.__version__,

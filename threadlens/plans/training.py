@@ -1,27 +1,41 @@
 """The stages from prepared comments and hand labels to classifiers and a scored table."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame
 
-from threadlens.cluster import spread
+from threadlens.cluster import concurrently, spread
 from threadlens.operators.labels import binarize_ratings, match_labels
 from threadlens.operators.scoring import score
-from threadlens.operators.training import STRENGTH, Classifier, Recipe, as_model, fit_classifiers
-from threadlens.operators.validation import cross_validate
+from threadlens.operators.training import (
+    MAX_ITERATIONS,
+    STRENGTH,
+    Classifier,
+    Recipe,
+    as_model,
+    fit_classifiers,
+)
+from threadlens.operators.validation import FOLDS, SEED, cross_validate
 from threadlens.operators.vocabulary import (
+    MAX_TERMS,
     MIN_DOC_FREQ,
     Vocabulary,
     fit_vocabulary,
     tokenize,
     vectorize,
 )
-from threadlens.plans.stages import AsJson, Input, Stage, Workspace
-from threadlens.tags import TAGS
+from threadlens.plans.stages import AsJson, Input, Stage, Workspace, digest
+from threadlens.tags import TAGS, THRESHOLDS
 
 
 class TrainingStages:
-    """Declares the stages. Asking for one builds it and whatever it lacks upstream."""
+    """Declares the stages. Asking for one builds it and whatever it lacks upstream.
+
+    Every setting is part of the keys of just the stages that it affects. `thresholds` holds one
+    for the positive tags (`P`) and one for the negative ones (`N`).
+    """
 
     def __init__(
         self,
@@ -30,7 +44,13 @@ class TrainingStages:
         labels: Input,
         min_doc_freq: int = MIN_DOC_FREQ,
         strength: float = STRENGTH,
+        thresholds: Mapping[str, float] = THRESHOLDS,
+        max_terms: int = MAX_TERMS,
+        max_iterations: int = MAX_ITERATIONS,
+        folds: int = FOLDS,
+        seed: int = SEED,
     ):
+        self._workspace = workspace
         stage = workspace.stage
         self.labelled = stage("labelled", match_labels, comments, labels)
         self.clean = stage("clean", tokenize, self.labelled.through(spread))
@@ -40,44 +60,66 @@ class TrainingStages:
             self.clean,
             form=AsJson(Vocabulary),
             min_doc_freq=min_doc_freq,
+            max_terms=max_terms,
         )
         self.vectorized = stage("vectorized", vectorize, self.clean, self.vocabulary)
         self.training = stage("training", binarize_ratings, self.vectorized)
-        self.classifiers = self._classifier_stages(workspace, strength)
-        self.validation = stage(
-            "validation", cross_validate, self.training, self.vocabulary, strengths=[strength]
+        self.classifiers = self._classifier_stages(
+            thresholds, strength=strength, max_iterations=max_iterations
         )
+        self._validating = {"folds": folds, "seed": seed, "max_iterations": max_iterations}
+        self.validation = self.validation_of([strength])
         self.scored = stage(
             "scored", _score_all, comments.through(spread), self.vocabulary, *self.classifiers
         )
 
+    def validation_of(self, strengths: Sequence[float]) -> Stage:
+        """The stage that cross-validates the given penalty strengths."""
+        inputs, settings = (self.training, self.vocabulary), self._validating
+        return self._workspace.stage(
+            "validation", cross_validate, *inputs, strengths=list(strengths), **settings
+        )
+
     def up_to_classifiers(self) -> list[Stage]:
         """The stages that training goes through, in order."""
         tables = [self.labelled, self.clean, self.vocabulary, self.vectorized, self.training]
         return tables + self.classifiers
 
-    def _classifier_stages(self, workspace: Workspace, strength: float) -> list[Stage]:
+    def fit_and_validate(self) -> list[Classifier]:
+        """The six classifiers. Their fits and those of the cross-validation share one pool."""
+        self.training.location()
+
+        def values(stages: list[Stage]) -> list:
+            return [stage.get() for stage in stages]
+
+        return concurrently(self._workspace.spark, values, [self.classifiers, [self.validation]])[0]
+
+    def _classifier_stages(self, thresholds: Mapping[str, float], **fitting) -> list[Stage]:
         """A stage per tag. The first one that is missing has all missing ones fitted at once."""
 
         @cache
         def fit_missing() -> dict[str, Classifier]:
-            missing = [Recipe(tag, strength) for tag in TAGS if not stages[tag].is_finished()]
+            missing = [Recipe(tag, **fitting) for tag in TAGS if not stages[tag].is_finished()]
             fitted = fit_classifiers(self.training.get(), self.vocabulary.get(), missing)
             return {classifier.tag: classifier for classifier in fitted}
 
         stages = {
-            tag: workspace.stage(
+            tag: self._workspace.stage(
                 f"model_{tag.name}",
-                lambda fitted, tag, strength: fitted[tag],
-                Input(self.training.key, fit_missing),
+                _pick_classifier,
+                Input(digest(self.training.key, fitting), fit_missing),
                 form=AsJson(Classifier),
                 tag=tag.name,
-                strength=strength,
+                threshold=thresholds[tag.polarity],
             )
             for tag in TAGS
         }
         return list(stages.values())
 
 
+def _pick_classifier(fitted: dict[str, Classifier], tag: str, threshold: float) -> Classifier:
+    return replace(fitted[tag], threshold=threshold)
+
+
 def _score_all(comments: DataFrame, vocabulary: Vocabulary, *classifiers: Classifier) -> DataFrame:
     return score(comments, as_model(vocabulary, classifiers))

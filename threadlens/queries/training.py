@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.cluster import spread
 from threadlens.operators import labels, terms, validation
 from threadlens.operators.comments import prepare_comments
+from threadlens.operators.timeline import rolling_sentiment
 from threadlens.operators.training import weights_table
 from threadlens.operators.vocabulary import describe_features, term_frequencies
 from threadlens.plans.corpus import Corpus
@@ -49,9 +50,15 @@ def label_term_association(spark: SparkSession, folder: str) -> DataFrame:
 def train_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Train, cross-validate and save the six classifiers, and list their weights."""
     stages = Corpus(spark, folder).training()
-    classifiers = [stage.get() for stage in stages.classifiers]
-    stages.validation.location()
-    return weights_table(spark, stages.vocabulary.get(), classifiers)
+    return weights_table(spark, stages.vocabulary.get(), stages.fit_and_validate())
+
+
+def publish_trained_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the trained classifiers as model tables, and give the rolling shares under them."""
+    corpus = Corpus(spark, folder)
+    stages, saved = corpus.training(), SavedModel(spark, corpus.output_path("trained_model"))
+    saved.save(stages.vocabulary.get(), [stage.get() for stage in stages.classifiers])
+    return rolling_sentiment(Corpus(spark, folder, saved.publish_tables()).scored())
 
 
 def train_and_score_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +75,7 @@ def regularization_search(spark: SparkSession, folder: str) -> DataFrame:
     """Compare four penalty strengths per tag by cross-validation, and save the best of each."""
     corpus = Corpus(spark, folder)
     winners = SavedModel(spark, corpus.output_path("tuned_model"))
-    comparison = tune_strengths(corpus.workspace, corpus.training(), winners)
+    comparison = tune_strengths(corpus.training(), winners)
     return comparison.withColumn("strength", F.col("strength").cast("string"))
 
 
