@@ -2,6 +2,8 @@
 
 import csv
 import json
+import math
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,12 +14,13 @@ from tests.support import (
     comment,
     file_times,
     write_lines,
+    write_tables,
 )
 from threadlens import cli
 from threadlens.functions.dates import SECONDS_PER_DAY
 from threadlens.operators.timeline import daily_sentiment
 from threadlens.plans.full_run import SentimentRun
-from threadlens.plans.reporting import read_daily_reports
+from threadlens.plans.reporting import read_daily_reports, summarize_reports
 from threadlens.plans.saved_models import SavedModel, roll_out
 from threadlens.plans.stages import AsJson, Workspace
 from threadlens.sources.dumps import LABEL_HEADER
@@ -134,3 +137,31 @@ def test_a_listed_query_can_be_run_and_saved(spark, awkward, tmp_path, capsys):
     assert "\ndaily_sentiment: " in capsys.readouterr().out
     cli.main(["query", "daily_sentiment", awkward.folder, "--output", f"{tmp_path}/daily"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/daily"), daily_sentiment(awkward.scored()))
+
+
+def test_reports_are_written_from_saved_tables_alone(spark, raw, output, tmp_path, capsys):
+    # Copies that know nothing of the dumps or the stages.
+    scored_table(spark, raw, output / "stages").write.parquet(f"{tmp_path}/scored")
+    (submissions,) = (output / "stages" / "submissions").glob("*/data-*")
+    shutil.copytree(submissions, tmp_path / "submissions")
+    before = file_times(tmp_path)
+
+    cli.main(["report", *(f"{tmp_path}/{name}" for name in ("scored", "submissions", "reports"))])
+    assert capsys.readouterr().out.split()[-1] == f"{tmp_path}/reports/set-000001"
+    assert before.items() < file_times(tmp_path).items()
+    folders = (ReportFolder(spark, f"{root}/reports") for root in (tmp_path, output))
+    assert_same_rows(*map(summarize_reports, folders))
+
+
+def test_a_published_model_feeds_the_ready_made_queries(spark, output, tmp_path, capsys):
+    comments = [comment(str(stance), body) for body, stance in OPINIONS[:3]]
+    tables = write_tables(tmp_path / "tables", {"forum_comments": comments})
+    cli.main(["publish", f"{output}/model"])
+    model = capsys.readouterr().out.split()[-1]
+    cli.main(["query", "score_comments", tables, "--model", model, "--output", f"{tmp_path}/flags"])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/flags").select("id", "demp_pred", "demn_pred", "gopp_pred"),
+        [("1", 1.0, 0.0, 0.0), ("-1", 0.0, 1.0, 0.0), ("0", 0.0, 0.0, 0.0)],
+    )
+    intercepts = spark.read.parquet(f"{model}/tag_intercepts.parquet").collect()
+    assert all(math.isfinite(row.intercept) for row in intercepts)

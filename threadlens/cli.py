@@ -6,8 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from threadlens.plans.corpus import MODEL_FOLDER_SETTING
 from threadlens.plans.full_run import run_sentiment
 from threadlens.plans.ingest import accepted, ingest, quarantined, sanitize_files
+from threadlens.plans.reporting import report_saved_tables
 from threadlens.plans.saved_models import SavedModel, score_dump
 from threadlens.plans.stages import Workspace
 from threadlens.queries import catalog
@@ -54,7 +56,18 @@ def _score(arguments: argparse.Namespace) -> None:
     """Flag a new comment dump with the model that an earlier run saved."""
     workspace = _workspace(arguments)
     model = SavedModel(workspace.spark, arguments.model)
-    print(score_dump(workspace, model, arguments.input).location())
+    print(score_dump(workspace, model.as_input(), arguments.input).location())
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    """Write all reports from a saved scored table and saved submissions, without the dumps."""
+    paths = (arguments.scored, arguments.submissions, arguments.output)
+    print(report_saved_tables(_session(arguments), *paths).location())
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Write the model of an earlier run as tables that the ready-made queries can use."""
+    print(SavedModel(_session(arguments), arguments.model).publish_tables())
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -66,7 +79,11 @@ def _watch(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or save its result."""
-    result = catalog.queries()[arguments.name](_session(arguments), arguments.tables)
+    spark = _session(arguments)
+    if arguments.model:
+        spark = spark.newSession()
+        spark.conf.set(MODEL_FOLDER_SETTING, arguments.model)
+    result = catalog.queries()[arguments.name](spark, arguments.tables)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -98,12 +115,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("sanitize", _sanitize, "input", "output")
     add("score", _score, "model", "input", "output")
+    add("report", _report, "scored", "submissions", "output")
+    add("publish", _publish, "model")
     add("watch", _watch, "input", "output").add_argument(
         "--interval", help='keep running and look for files this often, such as "1 minute"'
     )
     query = add("query", _query)
     query.add_argument("name", choices=catalog.queries(), metavar="NAME")
     query.add_argument("tables", metavar="TABLES")
+    query.add_argument("--model", help="model tables to use, as the command publish writes them")
     query.add_argument("--output", help="a new folder to write Parquet to")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     add("list", _list)

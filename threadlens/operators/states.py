@@ -17,16 +17,61 @@ from threadlens.operators.totals import (
     tag_shares,
     totals_by,
 )
+from threadlens.tags import Tag
 
 # The fifty states, spelled as a flair has to spell them.
 US_STATES = (
-    "Alabama, Alaska, Arizona, Arkansas, California, Colorado, Connecticut, Delaware, Florida, "
-    "Georgia, Hawaii, Idaho, Illinois, Indiana, Iowa, Kansas, Kentucky, Louisiana, Maine, "
-    "Maryland, Massachusetts, Michigan, Minnesota, Mississippi, Missouri, Montana, Nebraska, "
-    "Nevada, New Hampshire, New Jersey, New Mexico, New York, North Carolina, North Dakota, Ohio, "
-    "Oklahoma, Oregon, Pennsylvania, Rhode Island, South Carolina, South Dakota, Tennessee, Texas, "
-    "Utah, Vermont, Virginia, Washington, West Virginia, Wisconsin, Wyoming"
-).split(", ")
+    "Alabama",
+    "Alaska",
+    "Arizona",
+    "Arkansas",
+    "California",
+    "Colorado",
+    "Connecticut",
+    "Delaware",
+    "Florida",
+    "Georgia",
+    "Hawaii",
+    "Idaho",
+    "Illinois",
+    "Indiana",
+    "Iowa",
+    "Kansas",
+    "Kentucky",
+    "Louisiana",
+    "Maine",
+    "Maryland",
+    "Massachusetts",
+    "Michigan",
+    "Minnesota",
+    "Mississippi",
+    "Missouri",
+    "Montana",
+    "Nebraska",
+    "Nevada",
+    "New Hampshire",
+    "New Jersey",
+    "New Mexico",
+    "New York",
+    "North Carolina",
+    "North Dakota",
+    "Ohio",
+    "Oklahoma",
+    "Oregon",
+    "Pennsylvania",
+    "Rhode Island",
+    "South Carolina",
+    "South Dakota",
+    "Tennessee",
+    "Texas",
+    "Utah",
+    "Vermont",
+    "Virginia",
+    "Washington",
+    "West Virginia",
+    "Wisconsin",
+    "Wyoming",
+)
 
 
 def us_states(spark: SparkSession) -> DataFrame:
@@ -56,6 +101,13 @@ def state_sentiment_gap(totals: DataFrame) -> DataFrame:
     return by_subject(totals).select("subject", "state", gap.alias("sentiment"))
 
 
+def tag_gap(totals: DataFrame, first: Tag, second: Tag) -> DataFrame:
+    """The distance between the flagged shares of any two tags per state."""
+    gap = F.abs(share(first.column("count")) - share(second.column("count")))
+    names = F.lit(first.name).alias("tag_a"), F.lit(second.name).alias("tag_b")
+    return totals.select(*names, "state", gap.alias("sentiment"))
+
+
 def state_sentiment_intervals(scored: DataFrame, states: DataFrame, z: float = 1.96) -> DataFrame:
     """`state_sentiment` with a margin of `z` standard errors; null where one voice speaks alone.
 

@@ -1,16 +1,18 @@
 """The standard set of 34 reports."""
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.cluster import concurrently, materialize, small_frame
+from threadlens.cluster import Scratch, concurrently, small_frame
 from threadlens.functions.dates import utc_date
 from threadlens.operators import states, threads, timeline, votes
 from threadlens.operators.totals import totals_by
+from threadlens.sources import schemas
 from threadlens.sources.report_files import ReportFolder
-from threadlens.tags import SUBJECTS, TAGS
+from threadlens.tags import SUBJECTS, TAGS, Tag
 
 # Each comment-score report is filed under both of these group sizes. Scores are not bucketed, so
 # the two hold the same rows; `votes.sentiment_by_score_bucket` is the bucketed report.
@@ -24,19 +26,68 @@ def daily_report_name(subject: str) -> str:
 
 
 def write_reports(
-    scored: DataFrame, submissions: DataFrame, state_names: DataFrame, folder: ReportFolder
+    scored: DataFrame,
+    submissions: DataFrame,
+    state_names: DataFrame,
+    folder: ReportFolder,
+    by_thread: DataFrame | None = None,
 ) -> None:
-    """Write all reports with four passes over the scored table: by thread, day, score and state."""
-    by_thread, by_day, by_score, by_state = _computed_once(
-        threads.thread_totals(scored),
+    """Write all reports with four passes over the scored table: by thread, day, score and state.
+
+    Thread totals that are saved already can be given as `by_thread`.
+    """
+    with Scratch(scored.sparkSession) as scratch:
+        if by_thread is None:
+            by_thread = scratch.save(threads.thread_totals(scored)).rows
+        folder.write(_standard_reports(scored, by_thread, submissions, state_names, scratch))
+
+
+def report_saved_tables(
+    spark: SparkSession,
+    scored_path: str,
+    submissions_path: str,
+    output_folder: str,
+    state_names: DataFrame | None = None,
+) -> ReportFolder:
+    """Write all reports from two Parquet tables alone; no dump, label or model is looked for.
+
+    Any job may have written them. Lines that an ingest set aside have no id, and match no thread.
+    """
+    folder = ReportFolder(spark, output_folder)
+    state_names = states.us_states(spark) if state_names is None else state_names
+    # An ingest of empty dumps leaves no file to take a schema from.
+    submissions = spark.read.schema(schemas.ddl(schemas.SUBMISSIONS)).parquet(submissions_path)
+    write_reports(spark.read.parquet(scored_path), submissions, state_names, folder)
+    return folder
+
+
+def write_state_gaps(
+    state_totals: DataFrame, pairs: Iterable[tuple[Tag, Tag]], folder: ReportFolder
+) -> None:
+    """Write the map data of the gap between each pair of tags."""
+    with Scratch(state_totals.sparkSession) as scratch:
+        totals = scratch.save(state_totals).rows
+        folder.write(
+            {f"map_data_diff_{a.name}-{b.name}": states.tag_gap(totals, a, b) for a, b in pairs}
+        )
+
+
+def _standard_reports(
+    scored: DataFrame,
+    by_thread: DataFrame,
+    submissions: DataFrame,
+    state_names: DataFrame,
+    scratch: Scratch,
+) -> dict[str, DataFrame]:
+    shared = [
         totals_by(scored, utc_date()),
         votes.sentiment_by_comment_score(scored),
         states.state_totals(scored, state_names),
-    )
-    top, points = _computed_once(
         threads.top_threads(by_thread, submissions).hint("rebalance"),
         votes.with_submission_score(by_thread, submissions),
-    )
+    ]
+    saved = concurrently(scored.sparkSession, scratch.save, shared)
+    by_day, by_score, by_state, top, points = (table.rows for table in saved)
     daily = timeline.daily_shares(by_day)
     by_submission = votes.sentiment_by_submission_score(points)
     state_shares = states.state_sentiment(by_state)
@@ -59,7 +110,7 @@ def write_reports(
             listed = top.where(about & (F.col("min_comments") == minimum))
             best_first = listed.sortWithinPartitions(F.desc("average"), "link_id")
             reports[f"top_{minimum}-{tag.name}"] = best_first
-    folder.write(reports)
+    return reports
 
 
 def read_daily_reports(folder: ReportFolder) -> DataFrame:
@@ -79,7 +130,3 @@ def summarize_reports(folder: ReportFolder) -> DataFrame:
     names = small_frame(rows.sparkSession, [[name] for name in reports], "report string")
     sums = rows.groupBy("report").agg(F.count("*").alias("n_rows"), F.sum("total").alias("total"))
     return names.join(sums, "report", "left").fillna(0)
-
-
-def _computed_once(*tables: DataFrame) -> list[DataFrame]:
-    return concurrently(tables[0].sparkSession, lambda rows: materialize(rows, "totals"), tables)

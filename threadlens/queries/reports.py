@@ -1,19 +1,23 @@
 """Reports on the scored comments: by time, thread, votes, state and author."""
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import authors, estimates, states, threads, timeline, votes
 from threadlens.operators.comments import prepare_comments
 from threadlens.plans.corpus import Corpus
-from threadlens.plans.reporting import summarize_reports, write_reports
+from threadlens.plans.reporting import summarize_reports, write_reports, write_state_gaps
 from threadlens.sources.report_files import ReportFolder
+from threadlens.tags import TAGS
 
 
 def report_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 34 standard reports as CSV, and list their row counts and check totals."""
     corpus = Corpus(spark, folder)
     reports = ReportFolder(spark, corpus.output_path("reports"))
-    write_reports(corpus.scored(), corpus.submissions(), corpus.states(), reports)
+    write_reports(corpus.scored(), corpus.submissions(), corpus.states(), reports, corpus.threads())
     return summarize_reports(reports)
 
 
@@ -117,6 +121,14 @@ def state_sentiment_gap(spark: SparkSession, folder: str) -> DataFrame:
     return states.state_sentiment_gap(_state_totals(Corpus(spark, folder)))
 
 
+def state_gap_between_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the gap per state between the shares of every two tags as CSV, and read it back."""
+    corpus = Corpus(spark, folder)
+    maps = ReportFolder(spark, corpus.output_path("state_gaps"))
+    write_state_gaps(_state_totals(corpus), combinations(TAGS, 2), maps)
+    return reduce(DataFrame.union, maps.read().values())
+
+
 def state_sentiment_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's shares with their margin of error, to tell real differences from noise."""
     corpus = Corpus(spark, folder)
