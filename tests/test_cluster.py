@@ -4,7 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from threadlens.cluster import materialize, shared_folder, spread
+from tests.support import scratch_entries, settings
+from threadlens.cluster import BROADCAST_ROWS_SETTING, Scratch, materialize, shared_folder, spread
+from threadlens.operators.membership import FILTER_WORDS_SETTING, keep_likely
+from threadlens.queries import replies, reports
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, checkpoint_folder):
@@ -24,3 +27,34 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     scan = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(scan) is scan
+
+
+def test_a_job_removes_its_own_scratch_tables_even_if_it_fails(spark):
+    kept = materialize(spark.range(3), "numbers")
+    before = scratch_entries(spark)
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        assert [scratch.save(spark.range(n)).n_rows for n in (0, 5)] == [0, 5]
+        raise InterruptedError
+    assert scratch_entries(spark) == before and kept.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("query", "n_left"), [(reports.report_suite, 0), (replies.reply_subtree_sentiment, 1)]
+)
+def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, awkward_folder, query, n_left):
+    before = scratch_entries(spark)
+    assert query(spark, awkward_folder).collect()
+    assert len(scratch_entries(spark) - before) == n_left
+
+
+def test_a_table_is_broadcast_only_up_to_the_limit(spark):
+    with Scratch(spark) as scratch, settings(spark, {BROADCAST_ROWS_SETTING: "3"}):
+        assert [scratch.save(spark.range(n)).is_small for n in (3, 4)] == [True, False]
+
+
+@pytest.mark.parametrize(("max_words", "most_kept"), [("9999", 11_500), ("5", 100_000)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spark, max_words, most_kept):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 10)
+    with settings(spark, {FILTER_WORDS_SETTING: max_words}):
+        kept = keep_likely(rows, rows.id, keys, 10_000)
+    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() <= most_kept

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.cluster import materialize
+from threadlens.cluster import Scratch, materialize
 from threadlens.operators.comments import is_scorable, latest_fetches
 from threadlens.operators.scoring import Model, score
 from threadlens.operators.totals import subject_shares, sums, totals_by
@@ -36,7 +36,7 @@ def reply_nodes(fetches: DataFrame) -> DataFrame:
 
 
 def scored_reply_nodes(fetches: DataFrame, model: Model) -> DataFrame:
-    """`reply_nodes` with `is_scored` and the six flags.
+    """`reply_nodes` with `author`, `is_scored` and the six flags.
 
     Comments that the filter drops stay, with all flags 0, since they still link their tree.
     Scoring comes before the choice of the latest fetch so that no text is shuffled.
@@ -45,6 +45,7 @@ def scored_reply_nodes(fetches: DataFrame, model: Model) -> DataFrame:
         "id",
         "parent_id",
         "retrieved_on",
+        "author",
         is_scorable().alias("is_scored"),
         F.when(is_scorable(), F.col("body")).otherwise("").alias("body"),
     )
@@ -64,7 +65,7 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
         F.col("id").alias("root_id"),
         F.lit(0).cast("bigint").alias("depth"),
         F.col("parent_id").startswith(THREAD_PREFIX).eqNullSafe(True).alias("complete"),
-        _answered_comment().alias("next"),
+        answered_comment().alias("next"),
         F.lit(False).alias("is_carried"),
     )
 
@@ -84,11 +85,13 @@ def reply_depth(nodes: DataFrame) -> DataFrame:
             )
         return climbing.union(carried)
 
-    arrived, circling = _until_chains_end(start, climb)
-    rooted = arrived.where(~F.col("is_carried")).select(
-        "id", "root_id", F.col("depth").cast("int"), "complete"
-    )
-    return rooted.unionByName(circling.select("id", "complete"), allowMissingColumns=True)
+    with Scratch(nodes.sparkSession) as scratch:
+        arrived, circling = _until_chains_end(start, climb, scratch)
+        rooted = arrived.where(~F.col("is_carried")).select(
+            "id", "root_id", F.col("depth").cast("int"), "complete"
+        )
+        depths = rooted.unionByName(circling.select("id", "complete"), allowMissingColumns=True)
+        return materialize(depths, "reply-depths")
 
 
 def subtree_totals(scored_nodes: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def subtree_totals(scored_nodes: DataFrame) -> DataFrame:
     # ancestor `reach` steps above.
     start = scored_nodes.select(
         "id",
-        _answered_comment().alias("next"),
+        answered_comment().alias("next"),
         F.lit(1).cast("bigint").alias("reach"),
         F.lit(0).cast("bigint").alias("height"),
         *[value.alias(name) for name, value in own.items()],
@@ -131,11 +134,12 @@ def subtree_totals(scored_nodes: DataFrame) -> DataFrame:
             )
         )
 
-    parts, _ = _until_chains_end(start, hand_up)
-    subtrees = parts.groupBy("id").agg(F.max("height").cast("int").alias("height"), *sums(*own))
+    with Scratch(scored_nodes.sparkSession) as scratch:
+        parts, _ = _until_chains_end(start, hand_up, scratch)
+        totals = parts.groupBy("id").agg(F.max("height").cast("int").alias("height"), *sums(*own))
+        subtrees = materialize(totals.where(F.col("height") > 0), "subtrees")
     return (
-        subtrees.where(F.col("height") > 0)
-        .join(scored_nodes, "id")
+        subtrees.join(scored_nodes, "id")
         .withColumns({name: F.col(name) - value for name, value in own.items()})
         .select("id", "n_descendants", "height", "n_scored", *tag_columns("count"))
     )
@@ -157,8 +161,8 @@ def stance_transitions(scored_nodes: DataFrame) -> DataFrame:
     parents = scored.select("id", F.array(*codes).alias("parent"))
     # Replies are counted by pattern first, so the busiest parent meets 64 rows at most.
     replies = (
-        scored.where(_answered_comment() != F.col("id"))
-        .groupBy(_answered_comment().alias("id"), F.array(*codes).alias("reply"))
+        scored.where(answered_comment() != F.col("id"))
+        .groupBy(answered_comment().alias("id"), F.array(*codes).alias("reply"))
         .agg(F.count("*").alias("n_pairs"))
     )
     per_subject = F.inline(F.arrays_zip(F.lit(list(SUBJECTS)).alias("subject"), "parent", "reply"))
@@ -173,7 +177,8 @@ def stance_transitions(scored_nodes: DataFrame) -> DataFrame:
     )
 
 
-def _answered_comment() -> Column:
+def answered_comment() -> Column:
+    """The id of the comment that a row answers, if it answers one."""
     parent = F.col("parent_id")
     return F.when(
         parent.startswith(COMMENT_PREFIX), F.substr(parent, F.lit(len(COMMENT_PREFIX) + 1))
@@ -189,7 +194,7 @@ def _look_up_next(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _until_chains_end(
-    rows: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]
+    rows: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame], scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the rows by `advance(rows with a next, rows without)` until that gets no further.
 
@@ -200,7 +205,7 @@ def _until_chains_end(
     has_next = F.col("next").isNotNull()
     finished, n_before = [], None
     while True:
-        rows = materialize(rows, "reply-pass")
+        rows = scratch.save(rows).rows
         finished.append(rows.where(~has_next))
         climbing = rows.where(has_next)
         n_climbing = climbing.count()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import replies
+from threadlens.operators import influence, replies
 from threadlens.plans.corpus import Corpus
 
 
@@ -25,3 +25,8 @@ def sentiment_by_reply_depth(spark: SparkSession, folder: str) -> DataFrame:
 def reply_sentiment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether replies echo or oppose the sentiment of the comment they answer."""
     return replies.stance_transitions(Corpus(spark, folder).scored_reply_nodes())
+
+
+def author_reply_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's PageRank by who answers whom, and the sentiment that they voice."""
+    return influence.author_influence(Corpus(spark, folder).scored_reply_nodes())
