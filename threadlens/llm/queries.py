@@ -4,6 +4,7 @@ Each applies one operator to all documents, and reports digests in place of its
 """
 
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ SEQUENCE_TOKENS = 1024
 MIN_QUALITY = 0.7
 N_SHARDS = 16
 
+# What `benchmark_overlap` returns, in plain DuckDB SQL for the tests.
+BENCHMARK_OVERLAP_SQL = Path(__file__).with_name("benchmark_overlap.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
