@@ -19,11 +19,13 @@ def keep_likely(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> D
     """
     most = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(_DEFAULT_FILTER_WORDS)))
     n_words = min(n_keys // _KEYS_PER_WORD + 1, most)
-    index, bits = _place(keys[0], n_words)
+    index, bits = _place(F.xxhash64(keys[0]), n_words)
     words = keys.groupBy(index.alias("filter_index")).agg(F.bit_or(bits).alias("filter_word"))
-    index, bits = _place(key, n_words)
+    index, bits = _place(F.col("filter_hash"), n_words)
     is_set = (index == words.filter_index) & (words.filter_word.bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    # A semi join would be pushed below this column, and spell out the hash for each of its uses.
+    hashed = rows.withColumn("filter_hash", F.xxhash64(key))
+    return hashed.join(F.broadcast(words), is_set).drop("filter_hash", *words.columns)
 
 
 def sparse_join(rows: DataFrame, table: Table, key: str, how: str = "inner") -> DataFrame:
@@ -33,11 +35,11 @@ def sparse_join(rows: DataFrame, table: Table, key: str, how: str = "inner") ->
     return rows.join(table.join_side, key, how)
 
 
-def _place(key: Column, n_words: int) -> tuple[Column, Column]:
-    """A key's word and its three bits there. A shift uses only the low six bits of its distance."""
-    hashed = F.xxhash64(key)
+def _place(hashed: Column, n_words: int) -> tuple[Column, Column]:
+    """A hash's word and three bits in it. A shift uses only the low six bits of its distance."""
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at).cast("int"))
         for at in (46, 52, 58)
     )
-    return F.pmod(hashed, F.lit(n_words)), first.bitwiseOR(second).bitwiseOR(third)
+    index = F.shiftright(hashed.bitwiseAND(2**32 - 1) * n_words, 32)
+    return index, first.bitwiseOR(second).bitwiseOR(third)
