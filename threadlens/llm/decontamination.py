@@ -5,6 +5,7 @@ A window is `window_size` consecutive words of a test item, or all the words of
 document's word is hit if it lies in an occurrence of a window.
 """
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,7 @@ from threadlens.functions.reuse import bind, evaluated_once
 from threadlens.llm.columns import attach, digest, spare_name, whole_text
 from threadlens.operators.membership import keep_likely
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # Text is set against the broadcast limit at this many bytes per row.
 _ROW_BYTES = 32
 
@@ -36,7 +36,7 @@ def mark_contamination(
     no_items = F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")
 
     def columns(found: Column) -> dict[str, Column]:
-        n_words = F.coalesce(found["n_words"], F.regexp_count(whole_text(), F.lit(_WORD)))
+        n_words = F.coalesce(found["n_words"], F.size(_words()))
         return {
             "n_words": n_words.cast("long"),
             "n_hit": F.coalesce(F.array_size(found["hit"]), F.lit(0)).cast("long"),
@@ -68,8 +68,9 @@ def remove_hit_spans(docs: DataFrame, benchmark: DataFrame, window_size: int = 1
             kept = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), found["hit"])
             return F.array_join(F.transform(kept, lambda position: words[position]), "")
 
-        lead = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
-        words = F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+        separators = re.escape(_SEPARATORS)
+        lead = F.regexp_extract("text", f"^[{separators}]*", 0)
+        words = F.regexp_extract_all("text", F.lit(f"[^{separators}]+[{separators}]*"), 0)
         shortened = F.concat(lead, bind(words, keep))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(shortened)}
 
@@ -127,11 +128,16 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_size: int) -> DataFrame:
     return F.broadcast(hits) if fits_broadcast(spark, n_values) else hits
 
 
+def _words() -> Column:
+    """One table lookup per character is several times faster than a regular expression."""
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(whole_text(), ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
+
+
 def _with_words(rows: DataFrame, key: Column, name: str) -> DataFrame:
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
     keyed = rows.select("text", evaluated_once(key).alias(name))
-    return keyed.select(name, evaluated_once(words).alias("words"))
+    return keyed.select(name, evaluated_once(_words()).alias("words"))
 
 
 def _windows(texts: DataFrame) -> DataFrame:
@@ -147,4 +153,5 @@ def _window_hash() -> Column:
 
 
 def _window_text() -> Column:
-    return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")
+    """Never null, or the join on it would have a null test build it for every window."""
+    return F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length"))).alias("window")
