@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +53,10 @@ def per_worker(spark: SparkSession, build: Callable, *data) -> Callable:
     return built
 
 
-def portions(texts: pa.Array) -> list[slice]:
-    """Runs of whole texts of about two megabytes."""
+def portions(texts: pa.Array, n_bytes: int = _PORTION_BYTES) -> list[slice]:
+    """Runs of whole texts of about `n_bytes` each."""
     _, offsets = text_bytes(texts)
-    cuts = np.flatnonzero(np.diff(offsets[:-1] // _PORTION_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // n_bytes)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
@@ -70,6 +71,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `text_bytes`, but by character."""
+    joined = text_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(joined, "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def cut_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of `text_bytes`."""
     return pa.LargeStringArray.from_buffers(
@@ -94,6 +101,16 @@ def run_elements(offsets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.
     return np.repeat(offsets[runs] - gathered[:-1], lengths) + np.arange(gathered[-1]), gathered
 
 
+def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of `size` consecutive values."""
+    values = values.astype(np.int64, copy=False)
+    rolling = values[: len(values) - size + 1].copy()
+    for shift in range(1, size):
+        rolling *= 0x2545F4914F6CDD1D
+        rolling += values[shift : len(rolling) + shift]
+    return scramble(rolling)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A fixed one-to-one hash of 64-bit integers: the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.batches import (
+    code_points,
     offsets_of,
     owners,
     per_text,
     portions,
     run_elements,
     scramble,
-    text_bytes,
 )
 from threadlens.llm.columns import whole_text
 from threadlens.llm.words import hash_strings
@@ -139,9 +139,8 @@ def _features(texts: pa.Array, n_buckets: int) -> _Features:
     code = np.append(code, np.full(len(repeating), len(encoded.dictionary)))
 
     words = pa.concat_arrays([encoded.dictionary, pa.array([_REPEAT_MARKER])])
-    framed = pc.binary_join_element_wise(" ", words, " ", "")
-    characters = np.frombuffer(text_bytes(framed)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    owner = owners(offsets_of(pc.utf8_length(framed).to_numpy()))
+    characters, offsets = code_points(pc.binary_join_element_wise(" ", words, " ", ""))
+    owner = owners(offsets)
     word, keys, grams = [np.arange(len(words))], [hash_strings(words)], scramble(characters)
     for size in _GRAM_SIZES:
         grams = scramble(grams[:-1] + characters[size - 1 :])

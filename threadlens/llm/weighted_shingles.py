@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.batches import offsets_of, owners, scramble, summarize_texts
+from threadlens.llm.batches import offsets_of, owners, scramble, summarize_texts, window_hashes
 from threadlens.llm.term_tables import Lookup, document_frequencies
 from threadlens.llm.words import Bags, hash_strings, split_words, to_bags
 
@@ -29,14 +29,10 @@ def shingle_bags(texts: pa.Array, size: int) -> Bags:
     keys, word_offsets, _ = split_words(texts)
     n_words = np.diff(word_offsets)
     # Zeros behind each text keep its shingles from reaching into the next one.
-    padded = np.insert(keys, np.repeat(word_offsets[1:], size), 0)
-    rolling = padded[: len(padded) - size + 1].copy()
-    for shift in range(1, size):
-        rolling *= 0x2545F4914F6CDD1D
-        rolling += padded[shift : len(rolling) + shift]
+    hashes = window_hashes(np.insert(keys, np.repeat(word_offsets[1:], size), 0), size)
     offsets = offsets_of(np.maximum(n_words - size + 1, 1))
     skipped = word_offsets + size * np.arange(len(offsets)) - offsets
-    shingles = scramble(rolling[np.arange(offsets[-1]) + skipped[owners(offsets)]])
+    shingles = hashes[np.arange(offsets[-1]) + skipped[owners(offsets)]]
     wordless = np.flatnonzero(n_words == 0)
     shingles[offsets[wordless]] = hash_strings(texts.take(wordless))
     return to_bags(shingles, offsets)
