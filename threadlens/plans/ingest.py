@@ -48,11 +48,11 @@ def ingest(workspace: Workspace, kind: str, path: str) -> Stage:
 
 def sanitize_files(workspace: Workspace, path: str) -> Stage:
     """The stage that holds the clean text and n-grams of every comment under `path`, unfiltered."""
+    return workspace.stage("sanitized", _sanitize_lines, _dump_input(workspace.spark, path))
 
-    def build(lines: DataFrame) -> DataFrame:
-        return sanitize(dumps.parse_comments(lines).where(F.isnull("reason")).select("record.*"))
 
-    return workspace.stage("sanitized", build, _dump_input(workspace.spark, path))
+def _sanitize_lines(lines: DataFrame) -> DataFrame:
+    return sanitize(dumps.parse_comments(lines).where(F.isnull("reason")).select("record.*"))
 
 
 def _dump_input(spark: SparkSession, path: str) -> Input:
