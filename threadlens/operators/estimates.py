@@ -127,9 +127,11 @@ def sample_each_month(rows: DataFrame, one_in: int = 10) -> DataFrame:
     """From each `month`, exactly one row in `one_in`, rounded up: those with the lowest `draw`.
 
     No month is sorted. A histogram of the draws tells in which of their ranges a month's quota runs
-    out; rows up to there are ranked within their range only. Adds `month_rows`.
+    out, and ranking the draws of that range gives the last one to take. The rows themselves are
+    only filtered, never shuffled. Adds `month_rows`.
     """
-    ranged = rows.withColumn("range", F.shiftright("draw", 64 - _DRAW_RANGE_BITS))
+    draw_range = F.shiftright("draw", 64 - _DRAW_RANGE_BITS).alias("range")
+    ranged = rows.select("month", "draw", draw_range)
     whole_month = Window.partitionBy("month")
     month_rows = F.sum("count").over(whole_month)
     rows_below = F.sum("count").over(whole_month.orderBy("range")) - F.col("count")
@@ -140,15 +142,16 @@ def sample_each_month(rows: DataFrame, one_in: int = 10) -> DataFrame:
         .where(F.col("left").between(1, F.col("count")))
         .withColumnsRenamed({"month": "quota_month", "range": "last_range"})
     )
-    place = F.row_number().over(Window.partitionBy("month", "range").orderBy("draw"))
-    return (
-        # The quotas have one row per calendar month at most.
-        ranged.join(F.broadcast(quotas), F.col("month").eqNullSafe(F.col("quota_month")))
-        .where(F.col("range") <= F.col("last_range"))
-        .withColumn("place", place)
-        .where((F.col("range") < F.col("last_range")) | (F.col("place") <= F.col("left")))
-        .select(*rows.columns, "month_rows")
+    # The quotas and the last draws have one row per calendar month at most.
+    same_month = F.col("month").eqNullSafe(F.col("quota_month"))
+    last_draws = (
+        ranged.join(F.broadcast(quotas), same_month & (F.col("range") == F.col("last_range")))
+        .withColumn("place", F.row_number().over(whole_month.orderBy("draw")))
+        .where(F.col("place") == F.col("left"))
+        .select("quota_month", "month_rows", F.col("draw").alias("last_draw"))
     )
+    is_drawn = same_month & (F.col("draw") <= F.col("last_draw"))
+    return rows.join(F.broadcast(last_draws), is_drawn).select(*rows.columns, "month_rows")
 
 
 def sampled_monthly_sentiment(comments: DataFrame, model: Model, one_in: int = 10) -> DataFrame:

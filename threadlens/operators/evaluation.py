@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadlens.cluster import small_frame
 from threadlens.functions.dates import utc_month
-from threadlens.operators.scoring import Model, flag, margins_to_probabilities, with_flags
+from threadlens.operators.scoring import Model, flag_by_each, margins_to_probabilities, with_flags
 from threadlens.operators.totals import by_tag, share, sums, totals_by
 from threadlens.tags import TAGS
 
@@ -143,7 +143,7 @@ def error_corrected_shares(scored: DataFrame, judged: DataFrame) -> DataFrame:
 
 def model_shift(comments: DataFrame, old: Model, new: Model) -> DataFrame:
     """Per tag and month, the flags that replacing one model by another would add and remove."""
-    flagged = flag(flag(comments, old, kind="old"), new, kind="new")
+    flagged = flag_by_each(comments, {"old": old, "new": new})
     was, now = F.col("old") == 1, F.col("new") == 1
     return (
         by_tag(flagged.withColumn("month", utc_month()), "old", "new")

@@ -1,6 +1,6 @@
 """Scoring text with six linear classifiers in one pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,11 +31,14 @@ class LinearModel:
     def with_margins(self, rows: DataFrame, text: str = "body") -> DataFrame:
         """Add `<tag>_margin`, the log-odds of each tag. `text` must hold no null."""
         products = text_products(rows.sparkSession, F.col(text), self.terms, self.weights)
-        margins = {
-            name: F.col("products")[position] + self.intercepts[position]
+        return rows.withColumn("products", products).withColumns(self.margins()).drop("products")
+
+    def margins(self, first: int = 0) -> dict[str, Column]:
+        """The margins, from a column `products` in which the model's six begin at `first`."""
+        return {
+            name: F.col("products")[first + position] + self.intercepts[position]
             for position, name in enumerate(tag_columns("margin"))
         }
-        return rows.withColumn("products", products).withColumns(margins).drop("products")
 
     def saving_to(self, scratch: Scratch) -> "LinearModel":
         """The same model; unlike a `JoinedModel`, it saves nothing."""
@@ -124,6 +127,26 @@ def flag(rows: DataFrame, model: Model, text: str = "body", kind: str = "pred")
     return flagged.drop(*tag_columns("margin"))
 
 
+def flag_by_each(rows: DataFrame, models: Mapping[str, Model], text: str = "body") -> DataFrame:
+    """Add `<tag>_<name>` for each named model. Broadcast models share one pass over the text."""
+    linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
+    for name in sorted(models.keys() - linear.keys()):
+        rows = flag(rows, models[name], text, name)
+    if not linear:
+        return rows
+    terms = sorted({term for model in linear.values() for term in model.terms})
+    place = {term: number for number, term in enumerate(terms)}
+    weights = np.zeros((len(linear), len(TAGS), len(terms)))
+    for own, model in zip(weights, linear.values(), strict=True):
+        own[:, [place[term] for term in model.terms]] = model.weights
+    products = text_products(rows.sparkSession, F.col(text), terms, np.concatenate(weights))
+    rows = rows.withColumn("products", products)
+    for number, (name, model) in enumerate(linear.items()):
+        margins = model.margins(first=number * len(TAGS))
+        rows = with_flags(rows.withColumns(margins), model.thresholds, name)
+    return rows.drop("products", *tag_columns("margin"))
+
+
 def score(rows: DataFrame, model: Model, text: str = "body") -> DataFrame:
     """Replace the `text` column by its six flags."""
     return flag(rows, model, text).drop(text)
