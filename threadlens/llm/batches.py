@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from threadlens.llm.columns import whole_text
 
 _PORTION_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few portions at a time, unless the session has chosen a size.
+
+    Spark's default batches of documents take hundreds of megabytes per task outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * _PORTION_BYTES)
 
 
 def per_text(
@@ -24,6 +34,7 @@ def per_text(
             [function(*(array[part] for array in arrays)) for part in portions(arrays[0])]
         )
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, return_type)(F.make_valid_utf8(text), *others)
 
 
@@ -37,6 +48,7 @@ def summarize_texts(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(b["text"][part] for b in batches for part in portions(b["text"]))
 
+    use_small_batches(docs.sparkSession)
     return docs.select(F.make_valid_utf8(whole_text()).alias("text")).mapInArrow(apply, schema)
 
 

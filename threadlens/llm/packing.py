@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadlens.llm.batches import offsets_of, per_worker, portions, run_elements
+from threadlens.llm.batches import offsets_of, per_worker, portions, run_elements, use_small_batches
 from threadlens.llm.chunks import ChunkCache, read_tokenizer, special_strings
 from threadlens.llm.columns import whole_text
 
@@ -113,6 +113,7 @@ def pack_documents(
                 ids, offsets = _token_ids(batch["text"][part], encoder(), end_id)
                 yield _place_pieces(batch["doc_id"][part], ids, offsets, packer, first_id)
 
+    use_small_batches(docs.sparkSession)
     fields = {"doc_id": docs.schema["doc_id"].dataType.simpleString()} | _PIECE_FIELDS
     return (
         docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
