@@ -72,8 +72,8 @@ class ChunkCache:
         data, offsets = text_bytes(texts)
         cuts = self._safe_cuts(data, offsets)
         chunks = cut_strings(data, cuts).dictionary_encode()
-        known = self._known.get
-        results = [known(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_pylist()]
+        known, distinct = self._known.get, chunks.dictionary.to_numpy(zero_copy_only=False)
+        results = [known(chunk) or self._learn(chunk) for chunk in distinct.tolist()]
         return Chunks(results, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
     def _learn(self, chunk: str) -> object:
