@@ -20,19 +20,9 @@ LINE_TABLES = {
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The raw lines that can't be loaded, with the reason, saved as a quarantine table."""
-
-    def rejects(source: str, lines: DataFrame) -> DataFrame:
-        rejected = dumps.PARSERS[source](spread(lines)).dropna(subset="reason")
-        return rejected.select(
-            F.lit(source).alias("source"), "line_id", "file_name", "reason", "raw_line"
-        )
-
-    def build(*tables: DataFrame) -> DataFrame:
-        return reduce(DataFrame.union, map(rejects, LINE_TABLES, tables))
-
     corpus = Corpus(spark, folder)
     inputs = [corpus.input(table) for table in LINE_TABLES.values()]
-    return corpus.workspace.stage("quarantine", build, *inputs).get()
+    return corpus.workspace.stage("quarantine", _quarantine, *inputs).get()
 
 
 def json_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +69,13 @@ def sentiment_by_later_fate(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     crawls = map(corpus.table, ("forum_comments", "comment_recrawls"))
     return moderation.sentiment_by_fate(*crawls, corpus.model())
+
+
+def _quarantine(*tables: DataFrame) -> DataFrame:
+    def rejects(source: str, lines: DataFrame) -> DataFrame:
+        rejected = dumps.PARSERS[source](spread(lines)).dropna(subset="reason")
+        return rejected.select(
+            F.lit(source).alias("source"), "line_id", "file_name", "reason", "raw_line"
+        )
+
+    return reduce(DataFrame.union, map(rejects, LINE_TABLES, tables))
