@@ -42,7 +42,8 @@ def score_comments(fetches: DataFrame, model: Model, output: Output) -> LiveJob:
             files.write_folder(spark, path, name, scored.write.parquet)
 
     def read() -> DataFrame:
-        return spark.read.schema(schemas.ddl(fields)).parquet(path).select(*fields)
+        paths = [path] if files.exists(spark, path) else []
+        return spark.read.schema(schemas.ddl(fields)).parquet(*paths).select(*fields)
 
     thinned = fold_copies(prepare_comments(fetches, "retrieved_on"), "copies").drop("copies")
     writer = thinned.dropDuplicates(list(key)).writeStream.foreachBatch(append)
