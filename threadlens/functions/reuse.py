@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,13 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` begins with it, to hold a value for a while."""
+    while any(column.lower().startswith(name) for column in rows.columns):
+        name += "_"
+    return name
+
+
 def constant(value: list, data_type: str) -> Column:
     """An array literal that reaches the JVM in one piece rather than element by element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

@@ -1,31 +1,45 @@
-"""Dropping the rows that can't match a join before they are shuffled for it."""
+"""Telling the rows that can't match a join from the others, before any are shuffled for it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.cluster import Table
+from threadlens.functions.reuse import spare_name
 
 FILTER_WORDS_SETTING = "spark.threadlens.filterWords"
 _DEFAULT_FILTER_WORDS = 1 << 22
 _KEYS_PER_WORD = 4
+# With so many keys in each word, about half of the rows without a match pass.
+_CROWDED_KEYS_PER_WORD = 32
 
 
 def keep_likely(rows: DataFrame, key: Column, keys: DataFrame, n_keys: int) -> DataFrame:
-    """All rows whose `key` is in the one column of `keys`, and about one in a hundred others.
+    """All rows whose `key` is in the first column of `keys`, and about one in a hundred others."""
+    return split_likely(rows, key, keys, n_keys)[0]
+
+
+def split_likely(
+    rows: DataFrame, key: Column, keys: DataFrame, n_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in the first column of `keys`, and those where it surely isn't.
 
     The keys are reduced to a blocked Bloom filter, a table of 64-bit words that is broadcast. It
-    has at most `spark.threadlens.filterWords` rows; more keys only let more other rows through.
-    Both keys must be of the same type.
+    has at most `spark.threadlens.filterWords` rows; more keys only make more rows likely, until
+    the filter isn't worth building and all are. Both keys must be of the same type.
     """
-    most = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(_DEFAULT_FILTER_WORDS)))
-    n_words = min(n_keys // _KEYS_PER_WORD + 1, most)
+    n_words = min(n_keys // _KEYS_PER_WORD + 1, _max_words(rows.sparkSession))
+    if n_keys > _CROWDED_KEYS_PER_WORD * n_words:
+        return rows, rows.limit(0)
+    name = spare_name(rows, "filter")
     index, bits = _place(F.xxhash64(keys[0]), n_words)
-    words = keys.groupBy(index.alias("filter_index")).agg(F.bit_or(bits).alias("filter_word"))
-    index, bits = _place(F.col("filter_hash"), n_words)
-    is_set = (index == words.filter_index) & (words.filter_word.bitwiseAND(bits) == bits)
-    # A semi join would be pushed below this column, and spell out the hash for each of its uses.
-    hashed = rows.withColumn("filter_hash", F.xxhash64(key))
-    return hashed.join(F.broadcast(words), is_set).drop("filter_hash", *words.columns)
+    words = keys.groupBy(index.alias(f"{name}_index")).agg(F.bit_or(bits).alias(f"{name}_word"))
+    index, bits = _place(F.col(name), n_words)
+    is_set = (index == words[0]) & (words[1].bitwiseAND(bits) == bits)
+    # Semi and anti joins would be pushed below this column, and repeat the hash for each use of it.
+    probed = rows.withColumn(name, F.xxhash64(key)).join(F.broadcast(words), is_set, "left")
+    added = (name, *words.columns)
+    is_absent = F.isnull(f"{name}_word")
+    return probed.where(~is_absent).drop(*added), probed.where(is_absent).drop(*added)
 
 
 def sparse_join(rows: DataFrame, table: Table, key: str, how: str = "inner") -> DataFrame:
@@ -35,6 +49,10 @@ def sparse_join(rows: DataFrame, table: Table, key: str, how: str = "inner") ->
     return rows.join(table.join_side, key, how)
 
 
+def _max_words(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILTER_WORDS_SETTING, str(_DEFAULT_FILTER_WORDS)))
+
+
 def _place(hashed: Column, n_words: int) -> tuple[Column, Column]:
     """A hash's word and three bits in it. A shift uses only the low six bits of its distance."""
     first, second, third = (
