@@ -103,6 +103,12 @@ def awkward_tables() -> dict[str, list[dict]]:
         "comment_recrawls": _recrawls(rng, comments),
         "submissions": submissions,
         "hand_labels": labels + labels[:10],
+        "label_ratings": [
+            labels[number]
+            | {"input_id": rated[-1 - number % 41], "rated_utc": number % 3 or None}
+            | {"rating_id": number, "rater_id": number % 7 or None}
+            for number in [*range(len(labels)), 1, 2]
+        ],
         "comment_lines": _lines([*map(json.dumps, comments), *ODD_JSON_LINES * 2]),
         "submission_lines": _lines([*map(json.dumps, submissions), *ODD_JSON_LINES]),
         "label_lines": _lines(ODD_LABEL_LINES + label_lines),

@@ -28,6 +28,16 @@ def test_krippendorffs_alpha(spark):
     )
 
 
+def test_a_rater_is_judged_by_their_last_rating_against_the_others(spark):
+    log = [(1, 5, "a", "0"), (1, 6, "a", "1"), (2, None, "a", "+1"), (3, 5, "a", "-1")]
+    log += [(1, 5, "b", "0"), (3, 5, "b", "0"), (2, 5, "b", "n/a"), (4, 5, "alone", "1")]
+    rows = [(number, *entry, None, None) for number, entry in enumerate(log)]
+    assert_same_rows(
+        labels.rater_reliability(small_frame(spark, rows * 2, schemas.ddl(schemas.RATING_LOG))),
+        [(1, 2, (1 / 2 + 1) / 2), (2, 1, 1 / 2), (3, 2, (0 + 1) / 2)],
+    )
+
+
 def test_the_margin_of_error_is_clustered_by_voice(spark):
     posts = [("ann", "good")] * 3 + [("bob", "good"), ("bob", "x")] + [("[deleted]", "x")] * 2
     comments = [

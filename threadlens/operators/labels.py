@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.cluster import materialize
 from threadlens.functions.fields import decimal_number
 from threadlens.operators.membership import keep_likely
 from threadlens.operators.totals import by_tag, sums
@@ -15,6 +16,11 @@ def _rating(subject: str) -> Column:
     return decimal_number(F.col(rating_column(subject)))
 
 
+def _subjects_and_ratings() -> Column:
+    cells = [cell for subject in SUBJECTS for cell in (F.lit(subject), _rating(subject))]
+    return F.stack(F.lit(len(SUBJECTS)), *cells).alias("subject", "rating")
+
+
 def match_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per pair of a prepared comment and a rating of it; repeats on both sides multiply.
 
@@ -71,14 +77,13 @@ def rater_agreement(labels: DataFrame) -> DataFrame:
     No classifier can be shown to beat the raters, so this bounds what the other measures can reach.
     Agreeing pairs follow from each comment's count per stance; the pairs are never listed.
     """
-    cells = [cell for subject in SUBJECTS for cell in (F.lit(subject), _rating(subject))]
     votes = {f"votes_{position}": stance for position, stance in enumerate(STANCES)}
     n_ratings = sum(map(F.col, votes))
     alike = sum(F.col(name) * ((F.col(name) - 1) / (n_ratings - 1)) for name in votes)
     observed, by_chance = F.col("alike_within") / n_ratings, alike / n_ratings
     return (
         labels.dropna(subset="input_id")
-        .select("input_id", F.stack(F.lit(len(SUBJECTS)), *cells).alias("subject", "rating"))
+        .select("input_id", _subjects_and_ratings())
         .groupBy("input_id", "subject")
         .agg(*[F.count_if(F.col("rating") == votes[name]).alias(name) for name in votes])
         .where(n_ratings > 1)
@@ -93,3 +98,28 @@ def rater_agreement(labels: DataFrame) -> DataFrame:
             F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
         )
     )
+
+
+def rater_reliability(log: DataFrame) -> DataFrame:
+    """Per rater, the mean share of the other raters who give a comment and subject the same stance.
+
+    Only a rater's last rating of a comment counts: by time, unknown ones first, and then by id. It
+    is compared with the comment's count per stance, so pairs of raters are never listed.
+    """
+    last = F.max_by(F.struct(*RATING_COLUMNS), F.struct("rated_utc", "rating_id")).alias("last")
+    final = log.dropna(subset=["rater_id", "input_id"]).groupBy("rater_id", "input_id").agg(last)
+    ratings = materialize(
+        final.select("rater_id", "input_id", "last.*")
+        .select("rater_id", "input_id", _subjects_and_ratings())
+        .where(F.col("rating").isin(*STANCES)),
+        "final-ratings",
+    )
+    votes = F.array(*[F.count_if(F.col("rating") == stance) for stance in STANCES]).alias("votes")
+    tallies = ratings.groupBy("input_id", "subject").agg(votes, F.count("*").alias("n_raters"))
+    n_alike = F.col("votes")[(F.col("rating") - min(STANCES)).cast("int")]
+    agreement = F.avg((n_alike - 1) / (F.col("n_raters") - 1)).alias("agreement")
+    return (
+        ratings.join(materialize(tallies.where("n_raters > 1"), "votes"), ["input_id", "subject"])
+        .groupBy("rater_id")
+        .agg(F.count("*").alias("n_compared"), agreement)
+    )

@@ -29,6 +29,11 @@ def rater_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return labels.rater_agreement(Corpus(spark, folder).table("hand_labels"))
 
 
+def rater_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each rater agrees with the others, to find careless ones before training."""
+    return labels.rater_reliability(Corpus(spark, folder).table("label_ratings"))
+
+
 def labelled_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The terms found in at least five labelled comments, with their frequencies."""
     return term_frequencies(Corpus(spark, folder).training().clean.get())

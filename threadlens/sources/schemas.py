@@ -32,6 +32,8 @@ SUBMISSIONS: Fields = {
 
 LABELS: Fields = dict.fromkeys(["input_id", *map(rating_column, SUBJECTS)], "string")
 
+RATING_LOG: Fields = dict.fromkeys(["rating_id", "rater_id", "rated_utc"], "bigint") | LABELS
+
 LINES: Fields = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 
 TABLES: dict[str, Fields] = {
@@ -39,6 +41,7 @@ TABLES: dict[str, Fields] = {
     "comment_recrawls": COMMENTS,
     "submissions": SUBMISSIONS,
     "hand_labels": LABELS,
+    "label_ratings": RATING_LOG,
     "comment_lines": LINES,
     "submission_lines": LINES,
     "label_lines": LINES,
