@@ -24,6 +24,14 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
         shared_folder(session)
 
 
+def test_a_local_session_gets_one_temporary_folder_and_keeps_its_settings():
+    session = Mock()
+    session.sparkContext.master = "local[2]"
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(session) == shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     scan = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(scan) is scan

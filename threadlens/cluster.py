@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,11 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="threadlens-"))
-        root = context.getCheckpointDir()
+        root = _local_folder()
     return f"{root.rstrip('/')}/threadlens-{context.applicationId}"
 
 
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='threadlens-')}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
