@@ -12,7 +12,9 @@ from threadlens.llm import similarity
 from threadlens.llm.union_find import UnionFind
 
 OF_SETS = similarity.Jaccard(
-    lambda own: F.transform(own, lambda key: F.struct(key.alias("key"), F.lit(1).alias("weight"))),
+    lambda items: items.selectExpr(
+        "* EXCEPT (item)", "size(item) AS total", "explode(item) AS key", "1 AS weight"
+    ),
     lambda one, other: F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other)),
 )
 

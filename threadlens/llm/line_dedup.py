@@ -1,6 +1,4 @@
-"""Removing lines that nearly repeat an earlier one of the corpus, with DataFrame functions only."""
-
-import random
+"""Removing lines that nearly repeat an earlier one of the corpus."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +6,11 @@ from pyspark.sql import functions as F
 from threadlens.cluster import Scratch, Table, materialize
 from threadlens.functions.reuse import bind, evaluated_once
 from threadlens.llm.columns import attach
-from threadlens.llm.similarity import Jaccard, similar_classes
+from threadlens.llm.line_shingles import SqlShingles
+from threadlens.llm.similarity import similar_classes
 from threadlens.llm.union_find import UnionFind
 from threadlens.operators.membership import sparse_join
 
-_CHARACTER_BYTES = 4
-
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -36,13 +33,14 @@ def drop_repeated_lines(
     as they are, no row is dropped, and an empty table stays empty.
     """
     lines = _lines(docs)
+    shingles = SqlShingles(shingle_size, n_bands, band_size)
 
     def texts_of(ids: Table) -> DataFrame:
         return sparse_join(lines.select("id", F.col("line").alias("item")), ids, "id").distinct()
 
     with Scratch(docs.sparkSession) as scratch:
-        signatures = scratch.save(_band_buckets(lines, shingle_size, n_bands, band_size)).rows
-        classes = similar_classes(signatures, texts_of, _jaccard(shingle_size), threshold, scratch)
+        signatures = scratch.save(shingles.band_buckets(lines)).rows
+        classes = similar_classes(signatures, texts_of, shingles.jaccard(), threshold, scratch)
         repeats = scratch.save(_repeats(lines, classes, scratch))
         by_document = repeats.rows.groupBy("document").agg(F.collect_set("position").alias("gone"))
         removals = materialize(by_document, "repeated-lines")
@@ -60,66 +58,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", "text", evaluated_once(_document_key()).alias("document"))
         .select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-        .where(F.btrim("line", F.lit(" \t\r")) != "")
+        .where(F.ltrim("line", F.lit(" \t\r")) != "")
         .withColumn("id", evaluated_once(F.xxhash64("line")))
     )
 
 
-def _fixed_width(line: Column) -> Column:
-    """Bytes in which any character is found at once, where a string is read from its start."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
-
-
-def _shingle_starts(characters: Column, size: int) -> Column:
-    last = F.greatest(F.length(characters) - size * _CHARACTER_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
-
-
-def _shingle_hash(characters: Column, start: Column, size: int) -> Column:
-    return F.xxhash64(F.substring(characters, start, size * _CHARACTER_BYTES))
-
-
-def _band_buckets(lines: DataFrame, shingle_size: int, n_bands: int, band_size: int) -> DataFrame:
-    """`id, buckets` per distinct line.
-
-    Shingles are exploded and folded into their minima within one generated loop, which is many
-    times faster than array functions. Only the minima are shuffled.
-    """
-    characters, start = F.col("characters"), F.col("start")
-    shingle = F.shiftrightunsigned(_shingle_hash(characters, start, shingle_size), 33)
-    shingles = (
-        lines.select("id", _fixed_width(F.col("line")).alias("characters"))
-        .withColumn("start", F.explode(_shingle_starts(characters, shingle_size)))
-        .select("id", shingle.alias("shingle"))
-    )
-    # An odd factor permutes the 32-bit numbers, and its product with 31 bits can't overflow.
-    draw = random.Random(0)
-    factors = [draw.getrandbits(32) | 1 for _ in range(n_bands * band_size)]
-    minima = [f"min(shingle * {factor} & {2**32 - 1})" for factor in factors]
-    bands = [f"xxhash64({band}, {', '.join(minima[band::n_bands])})" for band in range(n_bands)]
-    return shingles.groupBy("id").agg(F.expr(f"array({', '.join(bands)})").alias("buckets"))
-
-
-def _jaccard(shingle_size: int) -> Jaccard:
-    def hashes(characters: Column) -> Column:
-        starts = _shingle_starts(characters, shingle_size)
-        return F.transform(starts, lambda start: _shingle_hash(characters, start, shingle_size))
-
-    def shingles(line: Column) -> Column:
-        return bind(_fixed_width(line), hashes)
-
-    def elements(line: Column) -> Column:
-        return F.transform(
-            F.array_distinct(shingles(line)),
-            lambda key: F.struct(key.alias("key"), F.lit(1.0).alias("weight")),
-        )
-
-    def ratio(sets: Column) -> Column:
-        return F.size(F.array_intersect(sets[0], sets[1])) / F.size(F.array_union(sets[0], sets[1]))
-
-    return Jaccard(elements, lambda a, b: bind(F.array(shingles(a), shingles(b)), ratio))
-
-
 def _repeats(lines: DataFrame, classes: UnionFind, scratch: Scratch) -> DataFrame:
     """`document, position` of every line but the first of its class."""
     places = scratch.save(classes.find(lines.drop("line"), "id").drop("id")).rows

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.cluster import Scratch, Table, save_table
+from threadlens.functions.reuse import evaluated_once
 from threadlens.llm.batches import per_worker, scramble
 from threadlens.llm.columns import attach, spare_name, whole_text
 from threadlens.llm.similarity import Jaccard, similar_classes
@@ -92,7 +93,7 @@ def _shared_classes(docs: DataFrame, settings: Settings) -> Table:
             wanted = sparse_join(docs.select("id", "text"), ids, "id").distinct()
             return _with_weighted_set(wanted, shares, settings).select("id", "item")
 
-        jaccard = Jaccard(lambda item: item, F.arrow_udf(_weighted_jaccard, "double"))
+        jaccard = Jaccard(_weighted_elements, F.arrow_udf(_weighted_jaccard, "double"))
         classes = similar_classes(texts, weighted_sets, jaccard, settings.threshold, scratch)
         texts = classes.find(texts, "id")
         first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "id")).alias("first")
@@ -133,6 +134,12 @@ def _with_weighted_set(docs: DataFrame, shares: Table, settings: Settings) -> Da
     return with_lookup(docs, "item", weighted_set, item_type, shares, bags_of)
 
 
+def _weighted_elements(items: DataFrame) -> DataFrame:
+    total = F.aggregate("item", F.lit(0.0), lambda so_far, element: so_far + element["weight"])
+    weighed = items.withColumn("total", evaluated_once(total))
+    return weighed.select("*", F.inline("item")).drop("item")
+
+
 def _weighted_jaccard(lefts: pa.Array, rights: pa.Array) -> pa.Array:
     similarities = []
     for left, right in zip(lefts, rights, strict=True):

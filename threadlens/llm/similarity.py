@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.cluster import Scratch, Table
-from threadlens.functions.reuse import evaluated_once
 from threadlens.llm.union_find import UnionFind
 from threadlens.operators.membership import sparse_join
 
@@ -33,11 +32,12 @@ _TOLERANCE = 1e-9
 class Jaccard(NamedTuple):
     """A plain or weighted Jaccard similarity of items.
 
-    `elements(item)` is an array of distinct `key`s with positive `weight`s, and `of(left, right)`
-    the sum of the lesser weights over the sum of the greater ones.
+    `elements(items)` replaces each `item` by a row per distinct `key`, with its positive `weight`
+    and the item's `total`. `of(left, right)` is the sum of the lesser weights of two items over the
+    sum of the greater ones.
     """
 
-    elements: Callable[[Column], Column]
+    elements: Callable[[DataFrame], DataFrame]
     of: Callable[[Column, Column], Column]
 
 
@@ -70,9 +70,8 @@ def similar_classes(
     link(_pivot_pairs(members.rows, scratch))
     unsettled = _unsettled(members.rows, classes, scratch)
     if unsettled.n_rows:
-        rest = known.join(unsettled.join_side, "id")
-        rest = rest.withColumn("elements", evaluated_once(jaccard.elements(F.col("item"))))
-        link(_prefix_pairs(_prefixes(rest, threshold, scratch), threshold, scratch))
+        elements = jaccard.elements(known.join(unsettled.join_side, "id"))
+        link(_prefix_pairs(_prefixes(elements, threshold, scratch), threshold, scratch))
     return classes
 
 
@@ -123,14 +122,11 @@ def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
     return counted.where("differ").drop("differ")
 
 
-def _prefixes(items: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+def _prefixes(elements: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """`key, id, root, total, rest`: the elements that may be an item's rarest one in an overlap.
 
     `rest` is the weight of that element and all commoner ones, and so bounds such an overlap.
     """
-    total = F.aggregate("elements", F.lit(0.0), lambda so_far, element: so_far + element["weight"])
-    weighed = items.select("id", "root", "elements", evaluated_once(total).alias("total"))
-    elements = weighed.select("id", "root", "total", F.inline("elements"))
     shared = scratch.save(_spanning_classes(elements, "key"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "key")
     rest = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
