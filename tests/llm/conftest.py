@@ -1,12 +1,31 @@
+import io
 import os
+import pickle
 import random
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from threadlens.llm.chunks import DEFAULT_TOKENIZER
 
 
+class WithoutThePackage(pickle.Unpickler):
+    def find_class(self, module: str, name: str):
+        assert not module.startswith("threadlens"), f"executors would have to import {module}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def task_code_needs_no_installed_package(monkeypatch):
+    def checked(serializer, value, dumps=CloudPickleSerializer.dumps) -> bytes:
+        shipped = dumps(serializer, value)
+        WithoutThePackage(io.BytesIO(shipped)).load()
+        return shipped
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture(scope="session")
 def token_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -26,15 +27,22 @@ def plain_dedup(texts: list[str]) -> list[str]:
     return ["\n".join(line for doc, line in kept if doc == number) for number in range(len(texts))]
 
 
+@pytest.fixture(params=[True, False], ids=["sql", "numpy"])
+def dedup(request):
+    if request.param:
+        request.getfixturevalue("without_python")
+    return partial(drop_repeated_lines, native=request.param)
+
+
 @pytest.mark.parametrize("overrides", [{}, support.NO_BROADCASTS], ids=["broadcast", "joined"])
-def test_the_first_line_of_each_class_stays(spark, without_python, overrides):
+def test_the_first_line_of_each_class_stays(spark, dedup, overrides):
     rng = random.Random(0)
     lines = [support.edited(support.prose(n % 12, 40), n, n % 5) for n in range(240)]
     lines += ["", " ", "Home", "Home.", "😂" * 9 + "a", "😂" * 9 + "b", "Accept cookies"] * 8
     rng.shuffle(lines)
     texts = ["\n".join(lines[at : at + 8]) for at in range(0, len(lines), 8)]
     with settings(spark, overrides):
-        rows = sorted(drop_repeated_lines(support.numbered(spark, texts)).collect())
+        rows = sorted(dedup(support.numbered(spark, texts)).collect())
     expected = plain_dedup(texts)
     assert [row.text for row in rows] == expected
 
@@ -45,7 +53,7 @@ def test_the_first_line_of_each_class_stays(spark, without_python, overrides):
     assert 20 < sum(map(n_lines, expected)) < 150
 
 
-def test_pairs_just_above_the_threshold_are_found_whatever_their_length(spark):
+def test_pairs_just_above_the_threshold_are_found_whatever_their_length(spark, dedup):
     pairs = []
     for seed in range(1_200):
         line = support.prose(seed, (8, 30, 200)[seed % 3])
@@ -55,16 +63,16 @@ def test_pairs_just_above_the_threshold_are_found_whatever_their_length(spark):
             other = " ".join([line] * 40)
         if similarity(shingles(line), shingles(other)) >= 0.8:
             pairs.append(f"{line}\n{other}")
-    removed = [row[-1] for row in drop_repeated_lines(support.numbered(spark, pairs)).collect()]
+    removed = [row[-1] for row in dedup(support.numbered(spark, pairs)).collect()]
     assert len(pairs) > 1_000 and set(removed) <= {0, 1} and sum(removed) > 0.99 * len(pairs)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, dedup):
     docs = support.odd_documents(spark)
     late = support.documents(spark, [(None, f"?!\n\nnew\nnew\n{'a' * 20}\n")])
-    rows = drop_repeated_lines(docs.unionByName(late, allowMissingColumns=True)).collect()
+    rows = dedup(docs.unionByName(late, allowMissingColumns=True)).collect()
     untouched = [row for row in rows if not row.n_removed_lines]
     support.assert_other_columns_kept(untouched, "n_removed_lines")
     assert Counter(row[:2] for row in untouched) == Counter(support.ODD_ROWS)
     assert [(row.text, row[-1]) for row in rows if row.n_removed_lines] == [("\nnew\n", 3)]
-    assert drop_repeated_lines(support.documents(spark, [])).collect() == []
+    assert dedup(support.documents(spark, [])).collect() == []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadlens.cluster import Scratch, Table, materialize
 from threadlens.functions.reuse import bind, evaluated_once
 from threadlens.llm.columns import attach
-from threadlens.llm.line_shingles import SqlShingles
+from threadlens.llm.line_shingles import ArrowShingles, SqlShingles
 from threadlens.llm.similarity import similar_classes
 from threadlens.llm.union_find import UnionFind
 from threadlens.operators.membership import sparse_join
@@ -18,6 +18,7 @@ def drop_repeated_lines(
     shingle_size: int = 10,
     n_bands: int = 10,
     band_size: int = 4,
+    native: bool = True,
     count_name: str = "n_removed_lines",
 ) -> DataFrame:
     """Keep one line of each class of similar lines in `text`, and count those that go.
@@ -27,13 +28,16 @@ def drop_repeated_lines(
     MinHash bands, which by default find 99.5% of the pairs at 0.8 and 99.998% at 0.9; every link
     is verified exactly. A shorter line is one shingle, so it matches only its equals.
 
+    The `native` form uses DataFrame functions only. The other one hashes shingles with NumPy, and
+    takes less than half of the processor time.
+
     The line that stays is the first of its class by `doc_id` (nulls last, ties by a hash of the
     text) and position. Lines end at a line feed and may have any length. Blank lines always stay.
     Rows equal in id and text are one document, and get the same result. Null and empty texts stay
     as they are, no row is dropped, and an empty table stays empty.
     """
     lines = _lines(docs)
-    shingles = SqlShingles(shingle_size, n_bands, band_size)
+    shingles = (SqlShingles if native else ArrowShingles)(shingle_size, n_bands, band_size)
 
     def texts_of(ids: Table) -> DataFrame:
         return sparse_join(lines.select("id", F.col("line").alias("item")), ids, "id").distinct()

@@ -1,19 +1,28 @@
-"""MinHash bands and exact Jaccard similarity of character shingles.
+"""MinHash bands and exact Jaccard similarity of character shingles, in SQL or in NumPy.
 
-A line's shingles are its runs of `size` characters; a shorter line is one shingle.
+A line's shingles are its runs of `size` characters; a shorter line is one shingle. Both forms give
+the same similarities and find a pair equally often. The SQL form needs no Python on the executors,
+but updates every minimum once per shingle in a row buffer, which makes it several times slower.
 """
 
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.reuse import bind, evaluated_once
+from threadlens.llm.batches import code_points, per_text, portions, scramble, window_hashes
 from threadlens.llm.similarity import Jaccard
 
 _CHARACTER_BYTES = 4
+# The hashes of so many characters stay in the processor's cache for all permutations.
+_BLOCK_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -72,6 +81,28 @@ class SqlShingles(_Shingles):
         return F.xxhash64(F.substring(characters, start, self.size * _CHARACTER_BYTES))
 
 
+class ArrowShingles(_Shingles):
+    def band_buckets(self, lines: DataFrame) -> DataFrame:
+        """`id, buckets` per distinct line. Only the buckets are shuffled."""
+        factors = np.array(self._factors(), np.uint32).reshape(self.band_size, self.n_bands)
+        buckets = per_text(partial(_buckets, self.size, factors), "array<long>", F.col("line"))
+        return lines.select("id", buckets.alias("buckets")).distinct()
+
+    def jaccard(self) -> Jaccard:
+        sets_of = partial(_sorted_sets, self.size)
+
+        def keys(lines: pa.Array) -> pa.Array:
+            return pa.array(sets_of(lines), pa.list_(pa.int64()))
+
+        def similarities(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            return pa.array(map(_jaccard, sets_of(lefts), sets_of(rights)), pa.float64())
+
+        return Jaccard(
+            _unit_elements(per_text(keys, "array<long>", F.col("item"))),
+            lambda left, right: per_text(similarities, "double", left, F.make_valid_utf8(right)),
+        )
+
+
 def _fixed_width(line: Column) -> Column:
     """Bytes in which any character is found at once, where a string is read from its start."""
     return F.encode(F.make_valid_utf8(line), "UTF-32")
@@ -83,3 +114,33 @@ def _unit_elements(keys: Column) -> Callable[[DataFrame], DataFrame]:
         return items.withColumn("item", evaluated_once(keys)).withColumns(weighed).drop("item")
 
     return elements
+
+
+def _hashes(size: int, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each place in the joined lines, and where each line's own begin and end."""
+    characters, offsets = code_points(pc.utf8_rpad(lines, size, "\n"))
+    return window_hashes(characters, size), np.column_stack([offsets[:-1], offsets[1:] - size + 1])
+
+
+def _buckets(size: int, factors: np.ndarray, lines: pa.Array) -> pa.Array:
+    """`factors` has a column for each band."""
+    minima = np.empty((factors.size, len(lines)), np.int64)
+    for block in portions(lines, _BLOCK_BYTES):
+        hashes, bounds = _hashes(size, lines[block])
+        hashes, cuts = hashes.astype(np.uint32), bounds.ravel()[:-1]
+        for number, factor in enumerate(factors.flat):
+            minima[number, block] = np.minimum.reduceat(hashes * factor, cuts)[::2]
+    numbered = scramble(minima | np.arange(factors.size)[:, None] << 32)
+    bands = numbered.reshape(*factors.shape, len(lines)).sum(axis=0)
+    return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * len(bands), bands.T.ravel())
+
+
+def _sorted_sets(size: int, lines: pa.Array) -> list[np.ndarray]:
+    hashes, bounds = _hashes(size, lines)
+    ordered = (np.sort(hashes[start:end]) for start, end in bounds.tolist())
+    return [own[np.append(True, own[1:] != own[:-1])] for own in ordered]
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    n_shared = np.count_nonzero(other[other[:-1].searchsorted(one)] == one)
+    return n_shared / (len(one) + len(other) - n_shared)

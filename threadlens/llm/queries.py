@@ -75,7 +75,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier one."""
-    return drop_repeated_lines(read_documents(spark, folder))
+    return drop_repeated_lines(read_documents(spark, folder), native=False)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
