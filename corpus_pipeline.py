@@ -22,11 +22,13 @@ from threadlens.llm.quality import score_quality
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the labels, scores below 0.7.
 
-    A null text is scored as the empty one, and repeated rows stay or go together. Without a label
-    for any of the documents all scores are 0.5, so none stays.
+    A null text is scored as the empty one, and repeated rows stay or go together. If the folder has
+    no labelled document to learn from, there is no ground to reject any, and all stay.
     """
-    docs, score = spread(docs), spare_name(docs, "score")
-    scored = score_quality(docs, queries.quality_model(spark, sf_dir, docs), score)
+    model, score = queries.quality_model(spark, sf_dir), spare_name(docs, "score")
+    if not model.is_trained:
+        return docs
+    scored = score_quality(spread(docs), model, score)
     return scored.where(F.col(score) >= queries.MIN_QUALITY).drop(score)
 
 

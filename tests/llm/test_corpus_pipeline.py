@@ -1,6 +1,6 @@
 """Every stage of the pipeline takes out what was planted for it, and nothing else."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -70,3 +70,19 @@ def test_the_run_packs_exactly_the_surviving_texts(spark, folder, token_ids):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+def test_without_labelled_documents_nothing_is_rejected(spark, tmp_path):
+    unlabelled = write_corpus(spark, tmp_path, [(999, FOOTER)])
+    kept = corpus_pipeline.filter_quality(spark, support.odd_documents(spark), unlabelled)
+    assert kept.count() == len(support.ODD_ROWS)
+
+
+def test_every_stage_takes_odd_rows(spark, folder, token_ids):
+    docs = support.odd_documents(spark).withColumn("n_chars", F.lit(None).cast("long"))
+    good, lines, unique, clean, pieces = (
+        stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES
+    )
+    assert Counter(lines) == Counter(clean) == Counter(docs.collect())
+    assert Counter(good) < Counter(clean) and Counter(unique) < Counter(clean)
+    assert sum(piece.length for piece in pieces) == sum(len(token_ids(r.text)) + 1 for r in clean)

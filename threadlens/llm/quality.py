@@ -37,6 +37,10 @@ class SubwordModel(NamedTuple):
     output: np.ndarray
     bias: np.ndarray
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.bias.any())
+
 
 class _Features(NamedTuple):
     """Text `row[i]` holds the word `code[i]`, and word `word[j]` has the feature `bucket[j]`."""

@@ -40,10 +40,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> quality.SubwordModel:
-    """The classifier that the folder's labels for `docs` give, without the held-out ones."""
+def quality_model(spark: SparkSession, folder: str) -> quality.SubwordModel:
+    """The classifier that the folder's labelled documents give, without the held-out ones."""
     labels = read_table(spark, folder, "labels").where(~is_held_out())
-    return quality.fit_quality_model(docs, labels)
+    return quality.fit_quality_model(read_documents(spark, folder), labels)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +88,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be labelled good, and whether that is enough to keep it."""
     docs = read_documents(spark, folder)
-    return quality.score_quality(docs, quality_model(spark, folder, docs)).select(
+    return quality.score_quality(docs, quality_model(spark, folder)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
