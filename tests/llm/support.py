@@ -14,7 +14,7 @@ NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThres
 # Names that the operators use for their own purposes.
 CLASHING_NAMES = (
     *"id key value root line position document item size words digest found found_key".split(),
-    *"role flag row group before start length window bucket label Part a.b".split(),
+    *"role flag row group before start length window bucket label Part a.b filter".split(),
 )
 
 

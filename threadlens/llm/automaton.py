@@ -1,6 +1,5 @@
 """Compiling regular expressions into one minimal deterministic automaton over bytes."""
 
-import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_

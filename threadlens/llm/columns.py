@@ -5,6 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.cluster import Table, fits_broadcast
+from threadlens.functions.reuse import spare_name
+from threadlens.operators.membership import split_likely
+
+NewColumns = Callable[[Column], dict[str, Column]]
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -16,22 +22,28 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """`name`, lengthened until no column of `rows` begins with it."""
-    while any(column.lower().startswith(name) for column in rows.columns):
-        name += "_"
-    return name
-
-
-def attach(
-    docs: DataFrame, key: Column, results: DataFrame, columns: Callable[[Column], dict[str, Column]]
-) -> DataFrame:
+def attach(docs: DataFrame, key: Column, results: DataFrame, columns: NewColumns) -> DataFrame:
     """Look up `key` in the unique first column of `results`, and set `columns(found)`.
 
-    `found` is a struct of the other columns of `results`, or null where there is no such row.
+    `found` is a struct of that row of `results`, or null where there is none. The key is computed
+    ahead of the join, so a text that only serves for it isn't shuffled.
     """
     name = spare_name(docs, "found")
-    first, *others = results.columns
-    packed = results.select(F.col(first).alias(f"{name}_key"), F.struct(*others).alias(name))
-    joined = docs.join(packed, key == F.col(f"{name}_key"), "left")
+    packed = results.select(results[0].alias(f"{name}_key"), F.struct("*").alias(name))
+    joined = docs.withColumn(f"{name}_key", key).join(packed, f"{name}_key", "left")
     return joined.withColumns(columns(F.col(name))).drop(name, f"{name}_key")
+
+
+def attach_sparse(docs: DataFrame, key: Column, results: Table, columns: NewColumns) -> DataFrame:
+    """Like `attach`, for results that many documents lack.
+
+    The results are broadcast if their rows and list entries together are few enough. Otherwise the
+    documents are read twice, so that those that surely have no result bypass the shuffle.
+    """
+    lists = [F.size(name) for name, kind in results.rows.dtypes if kind.startswith("array")]
+    n_entries = (lists and results.rows.agg(F.sum(sum(lists))).first()[0]) or 0
+    if fits_broadcast(docs.sparkSession, results.n_rows + n_entries):
+        return attach(docs, key, F.broadcast(results.rows), columns)
+    likely, others = split_likely(docs, key, results.rows, results.n_rows)
+    without_result = attach(others, key, results.rows.limit(0), columns)
+    return attach(likely, key, results.rows, columns).union(without_result)

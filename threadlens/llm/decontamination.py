@@ -11,9 +11,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.cluster import Scratch, fits_broadcast, materialize
-from threadlens.functions.reuse import bind, evaluated_once
-from threadlens.llm.columns import attach, digest, spare_name, whole_text
+from threadlens.cluster import Scratch, fits_broadcast, save_table
+from threadlens.functions.reuse import bind, evaluated_once, spare_name
+from threadlens.llm.columns import attach_sparse, digest, whole_text
 from threadlens.operators.membership import keep_likely
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -36,28 +36,30 @@ def mark_contamination(
     no_items = F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")
 
     def columns(found: Column) -> dict[str, Column]:
-        n_words = F.coalesce(found["n_words"], F.size(_words()))
         return {
-            "n_words": n_words.cast("long"),
-            "n_hit": F.coalesce(F.array_size(found["hit"]), F.lit(0)).cast("long"),
+            "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "item_ids": F.coalesce(found["item_ids"], no_items),
-            "contaminated": _is_contaminated(found, words_per_hit),
+            "contaminated": F.coalesce(found["contaminated"], F.lit(False)),
         }
 
-    return attach(docs, digest(whole_text()), _hits(docs, benchmark, window_size), columns)
+    with Scratch(docs.sparkSession) as scratch:
+        hits = _hits(docs, benchmark, window_size, scratch)
+        verdict = _is_contaminated(words_per_hit).alias("contaminated")
+        verdicts = save_table(hits.select("digest", "n_hit", "item_ids", verdict), "hits")
+    counted = docs.withColumn("n_words", F.size(_words()).cast("long"))
+    return attach_sparse(counted, digest(whole_text()), verdicts, columns)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_size: int = 13, words_per_hit: int = 20
 ) -> DataFrame:
     """The rows that `mark_contamination` doesn't call contaminated, unchanged."""
-    flag = spare_name(docs, "flag")
-
-    def columns(found: Column) -> dict[str, Column]:
-        return {flag: _is_contaminated(found, words_per_hit)}
-
-    marked = attach(docs, digest(whole_text()), _hits(docs, benchmark, window_size), columns)
-    return marked.where(~F.col(flag)).drop(flag)
+    with Scratch(docs.sparkSession) as scratch:
+        hits = _hits(docs, benchmark, window_size, scratch)
+        unwanted = save_table(hits.where(_is_contaminated(words_per_hit)).select("digest"), "hits")
+    flag, key = spare_name(docs, "flag"), digest(whole_text())
+    marked = attach_sparse(docs, key, unwanted, lambda found: {flag: found.isNull()})
+    return marked.where(flag).drop(flag)
 
 
 def remove_hit_spans(docs: DataFrame, benchmark: DataFrame, window_size: int = 13) -> DataFrame:
@@ -74,58 +76,55 @@ def remove_hit_spans(docs: DataFrame, benchmark: DataFrame, window_size: int = 1
         shortened = F.concat(lead, bind(words, keep))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(shortened)}
 
-    return attach(docs, digest(whole_text()), _hits(docs, benchmark, window_size), columns)
+    with Scratch(docs.sparkSession) as scratch:
+        hits = _hits(docs, benchmark, window_size, scratch)
+        positions = save_table(hits.select("digest", "hit"), "hits")
+    return attach_sparse(docs, digest(whole_text()), positions, columns)
 
 
-def _is_contaminated(found: Column, words_per_hit: int) -> Column:
-    n_hit = F.array_size(found["hit"]).cast("long")
-    return found.isNotNull() & (words_per_hit * n_hit >= found["n_words"])
+def _is_contaminated(words_per_hit: int) -> Column:
+    return words_per_hit * F.col("n_hit") >= F.col("n_words")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_size: int) -> DataFrame:
-    """`digest, n_words, hit, item_ids` of the texts with hits; `hit` lists word positions.
+def _hits(docs: DataFrame, benchmark: DataFrame, window_size: int, scratch: Scratch) -> DataFrame:
+    """`digest, n_words, hit, item_ids, n_hit` of the texts with hits; `hit` lists word positions.
 
     Every window of the documents is tested against a broadcast set of hashes of bounded size. Only
     the few that pass are spelled out and verified against the test windows themselves, which are
     broadcast too while they are small enough.
     """
-    spark = docs.sparkSession
-    with Scratch(spark) as scratch:
-        items = _with_words(benchmark, F.col("item_id"), "item_id")
-        items = items.withColumn("length", F.least(F.size("words"), F.lit(window_size)))
-        tests = scratch.save(
-            _windows(items.where("length > 0"))
-            .select("item_id", "length", _window_hash().alias("hash"), _window_text())
-            .distinct()
-        )
-        size = F.coalesce(F.sum(F.octet_length("window")), F.lit(0))
-        lengths, n_bytes = tests.rows.agg(F.collect_set("length"), size).first()
-        is_small = fits_broadcast(spark, tests.n_rows + n_bytes // _ROW_BYTES)
-        by_window = tests.rows.select("window", "item_id")
-        by_window = F.broadcast(by_window) if is_small else by_window
-
-        texts = _with_words(docs, digest(whole_text()), "digest")
-        texts = texts.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-        hashes = tests.rows.select("hash")
-        likely = keep_likely(_windows(texts), _window_hash(), hashes, tests.n_rows)
-        n_words = F.size("words").alias("n_words")
-        spelled = likely.select("digest", n_words, "start", "length", _window_text())
-        verified = scratch.save(spelled.join(by_window, "window", "left_semi")).rows
-
-        covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-        positions = verified.select("digest", "n_words", covered.alias("position"))
-        sources = verified.drop("start", "length").distinct().join(by_window, "window")
-        hits = materialize(
-            positions.unionByName(sources.drop("window"), allowMissingColumns=True)
-            .groupBy("digest", "n_words")
-            .agg(
-                F.collect_set("position").alias("hit"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            ),
-            "benchmark-hits",
+    items = _with_words(benchmark, F.col("item_id"), "item_id")
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window_size)))
+    tests = scratch.save(
+        _windows(items.where("length > 0"))
+        .select(_window_hash().alias("hash"), _window_text(), "length", "item_id")
+        .distinct()
+    )
+    size = F.coalesce(F.sum(F.octet_length("window")), F.lit(0))
+    lengths, n_bytes = tests.rows.agg(F.collect_set("length"), size).first()
+    by_window = tests.rows.select("window", "item_id")
+    if fits_broadcast(docs.sparkSession, tests.n_rows + n_bytes // _ROW_BYTES):
+        by_window = F.broadcast(by_window)
+
+    texts = _with_words(docs, digest(whole_text()), "digest")
+    texts = texts.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+    likely = keep_likely(_windows(texts), _window_hash(), tests.rows, tests.n_rows)
+    n_words = F.size("words").alias("n_words")
+    spelled = likely.select("digest", n_words, "start", "length", _window_text())
+    verified = scratch.save(spelled.join(by_window, "window", "left_semi")).rows
+
+    covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
+    positions = verified.select("digest", "n_words", covered.alias("position"))
+    sources = verified.drop("start", "length").distinct().join(by_window, "window")
+    return (
+        positions.unionByName(sources.drop("window"), allowMissingColumns=True)
+        .groupBy("digest", "n_words")
+        .agg(
+            F.collect_set("position").alias("hit"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-    n_values = hits.agg(F.sum(F.size("hit") + F.size("item_ids"))).first()[0] or 0
-    return F.broadcast(hits) if fits_broadcast(spark, n_values) else hits
+        .withColumn("n_hit", F.size("hit").cast("long"))
+    )
 
 
 def _words() -> Column:

@@ -1,11 +1,13 @@
 """Removing lines that nearly repeat an earlier one of the corpus."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.cluster import Scratch, Table, materialize
+from threadlens.cluster import Scratch, Table, save_table
 from threadlens.functions.reuse import bind, evaluated_once
-from threadlens.llm.columns import attach
+from threadlens.llm.columns import attach_sparse
 from threadlens.llm.line_shingles import ArrowShingles, SqlShingles
 from threadlens.llm.similarity import similar_classes
 from threadlens.llm.union_find import UnionFind
@@ -45,12 +47,9 @@ def drop_repeated_lines(
     with Scratch(docs.sparkSession) as scratch:
         signatures = scratch.save(shingles.band_buckets(lines)).rows
         classes = similar_classes(signatures, texts_of, shingles.jaccard(), threshold, scratch)
-        repeats = scratch.save(_repeats(lines, classes, scratch))
-        by_document = repeats.rows.groupBy("document").agg(F.collect_set("position").alias("gone"))
-        removals = materialize(by_document, "repeated-lines")
-    if repeats.is_small:
-        removals = F.broadcast(removals)
-    return attach(docs, _document_key(), removals, lambda own: _without_lines(own, count_name))
+        repeats = _repeats(lines, classes, scratch).groupBy("document")
+        removals = save_table(repeats.agg(F.collect_set("position").alias("gone")), "line-repeats")
+    return attach_sparse(docs, _document_key(), removals, partial(_without_lines, count_name))
 
 
 def _document_key() -> Column:
@@ -78,7 +77,7 @@ def _repeats(lines: DataFrame, classes: UnionFind, scratch: Scratch) -> DataFram
     return later.select("document", "position")
 
 
-def _without_lines(removal: Column, count_name: str) -> dict[str, Column]:
+def _without_lines(count_name: str, removal: Column) -> dict[str, Column]:
     def keep(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["gone"])
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")

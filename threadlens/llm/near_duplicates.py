@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.cluster import Scratch, Table, save_table
-from threadlens.functions.reuse import evaluated_once
+from threadlens.functions.reuse import evaluated_once, spare_name
 from threadlens.llm.batches import per_worker, scramble
-from threadlens.llm.columns import attach, spare_name, whole_text
+from threadlens.llm.columns import attach, attach_sparse, whole_text
 from threadlens.llm.similarity import Jaccard, similar_classes
 from threadlens.llm.term_tables import Lookup, with_lookup
 from threadlens.llm.weighted_shingles import (
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
         is_first = found["is_first_text"] & found["class_id"].eqNullSafe(F.col("doc_id"))
         return {role: F.when(found.isNull(), "alone").when(is_first, "first")}
 
-    marked = attach(docs, _text_id(), _shared_classes(docs, settings).join_side, columns)
+    marked = attach_sparse(docs, _text_id(), _shared_classes(docs, settings), columns)
     firsts = marked.where(F.col(role) == "first").dropDuplicates(["text"])
     return marked.where(F.col(role) == "alone").union(firsts).drop(role)
 
