@@ -9,10 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from tests.llm.support import words_of
+from tests.llm.support import numbered, words_of
 from threadlens.llm.batches import portions
 from threadlens.llm.secret_scan import GENERIC_RULES, SecretScanner
-from threadlens.llm.term_tables import Lookup
+from threadlens.llm.term_tables import Lookup, document_frequencies
 from threadlens.llm.weighted_shingles import WeightedSampler
 from threadlens.llm.words import hash_strings, split_words, term_bags
 
@@ -50,3 +50,11 @@ def test_task_code_loads_where_the_package_is_not_installed():
     load = "import pickle, sys; sys.modules['threadlens'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps((term_bags, WeightedSampler, SecretScanner(GENERIC_RULES)))
     subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=60)
+
+
+@pytest.mark.parametrize("gathered_keys", [1, 1_000])
+def test_document_frequencies_add_up_over_portions_and_tasks(spark, monkeypatch, gathered_keys):
+    monkeypatch.setattr("threadlens.llm.term_tables._GATHERED_KEYS", gathered_keys)
+    docs = numbered(spark, [f"all all word{number % 2}".ljust(1_500_000) for number in range(7)])
+    counts = document_frequencies(docs, lambda texts: term_bags(texts).keys)
+    assert sorted(row.n_docs for row in counts.collect()) == [3, 4, 7]

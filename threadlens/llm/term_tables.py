@@ -13,6 +13,8 @@ from threadlens.llm.columns import attach, digest, whole_text
 from threadlens.llm.words import Bags
 
 _SLOT_BITS = 22
+# A worker counts so many keys together before it hands the counts on.
+_GATHERED_KEYS = 4_000_000
 
 
 class Lookup:
@@ -37,8 +39,8 @@ def document_frequencies(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarr
     """`key, n_docs` over all documents. `keys_of(texts)` lists each text's distinct keys."""
 
     def count(portions: Iterable[pa.Array]) -> Iterator[pa.RecordBatch]:
-        for texts in portions:
-            yield pa.record_batch([*np.unique(keys_of(texts), return_counts=True)], ["key", "n"])
+        for keys in _gathered(map(keys_of, portions)):
+            yield pa.record_batch([*np.unique(keys, return_counts=True)], ["key", "n"])
 
     counted = summarize_texts(docs, count, "key long, n long")
     return counted.groupBy("key").agg(F.sum("n").alias("n_docs"))
@@ -86,3 +88,14 @@ def with_lookup(
         materialize(found, "text-terms"),
         lambda own: {name: per_text(apply, return_type, text, own["entries"])},
     )
+
+
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    pending, n_keys = [], 0
+    for keys in arrays:
+        pending.append(keys)
+        if (n_keys := n_keys + len(keys)) >= _GATHERED_KEYS:
+            yield np.concatenate(pending)
+            pending, n_keys = [], 0
+    if pending:
+        yield np.concatenate(pending)
