@@ -18,6 +18,9 @@ from threadlens.cluster import Scratch, Table, fits_broadcast, materialize, save
 from threadlens.functions.reuse import spare_name
 from threadlens.llm.columns import attach
 
+# Spark's increasing ids hold the task above these bits, and count its rows below.
+_ROW_BITS = 33
+
 
 def assign_shards(rows: DataFrame, group: Column, size: Column, n_shards: int = 16) -> DataFrame:
     """Add `shard`, and `slot`, which numbers the rows of each shard from 0 without gaps.
@@ -93,7 +96,7 @@ def _place_groups(groups: Table, n_shards: int) -> DataFrame:
     in_range = Window.partitionBy("size", "range").orderBy(F.xxhash64("group"), "group")
     ranked = (
         hashed.withColumn("place", F.row_number().over(in_range))
-        .join(_rows_before(hashed, "size", "range"), ["size", "range"])
+        .join(_with_rows_before(hashed.groupBy("size", "range").count()), ["size", "range"])
         .join(shares, "size")
     )
     passed = F.filter("ends", lambda end: end < F.col("before") + F.col("place"))
@@ -101,26 +104,26 @@ def _place_groups(groups: Table, n_shards: int) -> DataFrame:
 
 
 def _with_slots(sharded: DataFrame) -> DataFrame:
-    """Number each task's part of a shard on its own, after the parts of earlier tasks.
+    """Number each task's part of a shard where it lies, after the parts of earlier tasks.
 
-    The parts are saved first, so that they are the same whenever they are read.
+    The numbered rows are saved first, so that they are the same whenever they are read.
     """
-    part = spare_name(sharded, "row")
-    parts = materialize(sharded.withColumn(part, F.monotonically_increasing_id()), "shard-parts")
-    task = F.shiftright(F.col(part), 33)
-    tasks = parts.select("shard", task.alias("task"))
-    before = save_table(_rows_before(tasks, "shard", "task"), "first-slots")
-    place = F.row_number().over(Window.partitionBy("shard", task).orderBy(part))
+    in_runs = sharded.sortWithinPartitions("shard")
+    numbered = materialize(in_runs.withColumn("slot", F.monotonically_increasing_id()), "shards")
+    task = F.shiftright("slot", _ROW_BITS).alias("task")
+    parts = numbered.groupBy("shard", task).agg(F.count("*"), F.min("slot"))
+    shifts = _with_rows_before(parts.toDF("shard", "task", "count", "first")).select(
+        F.struct("shard", "task").alias("part"), (F.col("before") - F.col("first")).alias("shift")
+    )
     return attach(
-        parts.withColumn("slot", place - 1),
-        F.struct("shard", task.alias("task")),
-        before.join_side.select(F.struct("shard", "task").alias("part"), "before"),
-        lambda found: {"slot": found["before"] + F.col("slot")},
-    ).drop(part)
-
-
-def _rows_before(rows: DataFrame, whole: str, part: str) -> DataFrame:
-    """`whole, part, before`: how many rows the earlier parts of the same whole have."""
-    so_far = F.sum("count").over(Window.partitionBy(whole).orderBy(part))
-    counts = rows.groupBy(whole, part).count()
-    return counts.select(whole, part, (so_far - F.col("count")).alias("before"))
+        numbered,
+        F.struct("shard", task),
+        save_table(shifts, "slot-shifts").join_side,
+        lambda found: {"slot": F.col("slot") + found["shift"]},
+    )
+
+
+def _with_rows_before(counts: DataFrame) -> DataFrame:
+    """To rows of a whole, a part and its `count`, add `before`: the count of the earlier parts."""
+    so_far = F.sum("count").over(Window.partitionBy(counts[0]).orderBy(counts[1]))
+    return counts.withColumn("before", so_far - F.col("count"))
