@@ -1,27 +1,29 @@
 import io
 import os
-import pickle
 import random
+from types import FunctionType
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 from threadlens.llm.chunks import DEFAULT_TOKENIZER
 
 
-class WithoutThePackage(pickle.Unpickler):
-    def find_class(self, module: str, name: str):
-        assert not module.startswith("threadlens"), f"executors would have to import {module}"
-        return super().find_class(module, name)
+class SelfContainedPickler(cloudpickle.Pickler):
+    def reducer_override(self, value):
+        reduced = super().reducer_override(value)
+        if reduced is NotImplemented and isinstance(value, FunctionType | type):
+            assert not value.__module__.startswith("threadlens"), f"executors would import {value}"
+        return reduced
 
 
 @pytest.fixture(autouse=True)
 def task_code_needs_no_installed_package(monkeypatch):
     def checked(serializer, value, dumps=CloudPickleSerializer.dumps) -> bytes:
-        shipped = dumps(serializer, value)
-        WithoutThePackage(io.BytesIO(shipped)).load()
-        return shipped
+        SelfContainedPickler(io.BytesIO()).dump(value)
+        return dumps(serializer, value)
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
 
