@@ -42,9 +42,9 @@ def test_sample_documents(spark, sample_folder, token_ids):
 def test_a_full_cache_keeps_its_earliest_chunks(monkeypatch):
     monkeypatch.setattr(chunks, "_CACHED_CHUNKS", 4)
     computed = []
-    cache = chunks.ChunkCache(lambda chunk: computed.append(chunk) or chunk.upper(), [])
-    assert cache(pa.array(list("abcdef"))).results == list("ABCDEF")
-    assert cache(pa.array(list("abc"))).results == list("ABC")
+    cache = chunks.ChunkCache(lambda word: computed.append(word) or word.upper(), pa.string(), [])
+    for batch in ("abcd", "ef", "cfba"):
+        assert cache(pa.array(list(batch))).results.to_pylist() == list(batch.upper())
     assert computed == list("abcdefc")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadlens.llm.batches import offsets_of, per_worker, portions, run_elements, use_small_batches
-from threadlens.llm.chunks import ChunkCache, read_tokenizer, special_strings
+from threadlens.llm.batches import per_worker, portions, run_elements, text_bytes, use_small_batches
+from threadlens.llm.chunks import ChunkCache, read_tokenizer
 from threadlens.llm.columns import whole_text
 
 _ID = np.dtype("<u4")
@@ -137,15 +137,16 @@ def _chunk_encoder(tokenizer_json: str) -> ChunkCache:
         ids = tokenizer.encode(chunk, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    return ChunkCache(encode, special_strings(tokenizer_json))
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return ChunkCache(encode, pa.binary(), specials)
 
 
 def _token_ids(texts: pa.Array, encoder: ChunkCache, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all documents, one after another, and the offsets of the documents."""
     chunks = encoder(texts)
-    lengths = np.fromiter(map(len, chunks.results), np.int64) // _ID.itemsize
-    elements, chunk_offsets = run_elements(offsets_of(lengths), chunks.codes)
-    ids = np.frombuffer(b"".join(chunks.results), _ID)[elements]
+    data, byte_offsets = text_bytes(chunks.results)
+    elements, chunk_offsets = run_elements(byte_offsets // _ID.itemsize, chunks.codes)
+    ids = data.view(_ID)[elements]
     offsets = chunk_offsets[chunks.offsets]
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 

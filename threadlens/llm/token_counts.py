@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from threadlens.llm.batches import offsets_of, per_text, per_worker
-from threadlens.llm.chunks import ChunkCache, read_tokenizer, special_strings
+from threadlens.llm.chunks import ChunkCache, read_tokenizer
 from threadlens.llm.columns import whole_text
 
 
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     def count(texts: pa.Array) -> pa.Array:
         chunks = counter()(texts)
-        running = offsets_of(np.array(chunks.results, np.int64)[chunks.codes])
+        running = offsets_of(chunks.results.to_numpy()[chunks.codes])
         return pa.array(np.diff(running[chunks.offsets]))
 
     return docs.withColumn("n_tokens", per_text(count, "long", whole_text()))
@@ -62,10 +62,11 @@ def count_merges(word: str, ranks: dict[tuple[str, str], int]) -> int:
 
 
 def _chunk_counter(tokenizer_json: str) -> ChunkCache:
-    merges = json.loads(tokenizer_json)["model"]["merges"]
+    definition = json.loads(tokenizer_json)
+    merges, added = definition["model"]["merges"], definition["added_tokens"]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
     ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-    specials = sorted(special_strings(tokenizer_json), key=len, reverse=True)
+    specials = sorted((token["content"] for token in added), key=len, reverse=True)
     around_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
     # Gives the words of a text, spelled with one symbol per byte.
     words_of = ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -78,4 +79,4 @@ def _chunk_counter(tokenizer_json: str) -> ChunkCache:
                 n_tokens += len(word) - count_merges(word, ranks)
         return n_tokens
 
-    return ChunkCache(count, specials)
+    return ChunkCache(count, pa.int64(), specials)
