@@ -5,6 +5,7 @@ prose. Each word stands for its own hashed vector and those of its character n-g
 repeats the one before it adds a marker word, which a bag of words could not otherwise see.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,12 +23,16 @@ from threadlens.llm.batches import (
     portions,
     run_elements,
     scramble,
+    text_bytes,
 )
 from threadlens.llm.columns import whole_text
 from threadlens.llm.words import hash_strings
 
 _GRAM_SIZES = range(2, 5)
 _REPEAT_MARKER = "\t\t\t"
+# An upper bound on the distinct features of a text, the marker's included.
+_FEATURES_PER_BYTE = 5
+_TRAINING_PORTION_BYTES = 512 << 10
 
 
 class SubwordModel(NamedTuple):
@@ -72,7 +77,7 @@ def fit_quality_model(
     """
     examples = _sample(docs, labels, label_column, max_examples, max_bytes)
     texts, targets = examples["text"].combine_chunks(), examples["label"].to_pylist()
-    bags = [bag for part in portions(texts) for bag in _bags(texts[part], n_buckets)]
+    bags = _bags(texts, n_buckets)
     random = np.random.default_rng(seed)
     model = SubwordModel(
         np.zeros((n_buckets, dimensions), np.float32),
@@ -156,15 +161,29 @@ def _features(texts: pa.Array, n_buckets: int) -> _Features:
 
 
 def _bags(texts: pa.Array, n_buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its distinct features and the share of each in the average."""
+    """Per text, its distinct features and the share of each in the average.
+
+    All bags lie in two large blocks. Unlike thousands of small arrays, those go back to the system
+    after training, and their unused ends never take memory.
+    """
+    most = _FEATURES_PER_BYTE * len(text_bytes(texts)[0])
+    features, shares = np.empty(most, np.int32), np.empty(most, np.float32)
+    bags, own = [], slice(0, 0)
+    for part in portions(texts, _TRAINING_PORTION_BYTES):
+        for listed in _feature_lists(texts[part], n_buckets):
+            distinct, counts = np.unique(listed, return_counts=True)
+            own = slice(own.stop, own.stop + len(distinct))
+            features[own], shares[own] = distinct, counts / len(listed)
+            bags.append((features[own], shares[own]))
+    return bags
+
+
+def _feature_lists(texts: pa.Array, n_buckets: int) -> Iterator[np.ndarray]:
     row, code, word, bucket = _features(texts, n_buckets)
     bucket, word_offsets = bucket[np.argsort(word)].astype(np.int32), offsets_of(np.bincount(word))
-    code, bags = code[np.argsort(row)], []
+    code = code[np.argsort(row)]
     for start, end in pairwise(offsets_of(np.bincount(row, minlength=len(texts)))):
-        features = bucket[run_elements(word_offsets, code[start:end])[0]]
-        distinct, counts = np.unique(features, return_counts=True)
-        bags.append((distinct, (counts / len(features)).astype(np.float32)))
-    return bags
+        yield bucket[run_elements(word_offsets, code[start:end])[0]]
 
 
 def _descend(
