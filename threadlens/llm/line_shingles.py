@@ -21,6 +21,8 @@ from threadlens.llm.batches import code_points, per_text, portions, scramble, wi
 from threadlens.llm.similarity import Jaccard
 
 _CHARACTER_BYTES = 4
+_BIN_WIDTH = 1 << 32
+_SHINGLES_PER_ROW = 32
 # The hashes of so many characters stay in the processor's cache for all permutations.
 _BLOCK_BYTES = 64 << 10
 
@@ -39,23 +41,49 @@ class _Shingles:
 
 class SqlShingles(_Shingles):
     def band_buckets(self, lines: DataFrame) -> DataFrame:
-        """`id, buckets` per distinct line.
+        """`id, buckets` per distinct line, by one-permutation MinHash (Li et al., 2012).
 
-        Shingles are exploded and folded into their minima within one generated loop, which is many
-        times faster than array functions. Only the minima are shuffled.
+        The range of the hash is cut into bins, each of which gives one MinHash. An empty bin takes
+        that of the first filled one in a random order of its own (Shrivastava, 2017), so two lines
+        of any length agree in a bin as often as their Jaccard similarity says.
         """
-        characters = F.col("characters")
-        # The product of a factor with 31 bits can't overflow.
-        shingle = F.shiftrightunsigned(self._hash(characters, F.col("start")), 33)
-        shingles = (
+        bins = [f"bin_{number}" for number in range(self.n_bands * self.band_size)]
+        draw = random.Random(0)
+        filled = [f"coalesce({own}, {', '.join(draw.sample(bins, len(bins)))})" for own in bins]
+        rows, buckets = self._bin_minima(lines, bins), [f"band_{n}" for n in range(self.n_bands)]
+        # In one step, the bands would make a method that is too long for the JVM to compile.
+        for number, bucket in enumerate(buckets):
+            band = ", ".join(filled[number :: self.n_bands])
+            rows = rows.withColumn(bucket, evaluated_once(F.expr(f"xxhash64({number}, {band})")))
+        return rows.select("id", F.array(*buckets).alias("buckets"))
+
+    def _bin_minima(self, lines: DataFrame, bins: list[str]) -> DataFrame:
+        """`id` and the least hash in each of the `bins`, or null. Only these are shuffled.
+
+        The high bits of a hash number its bin. An exclusive or clears them for the bin's own hashes
+        and leaves all others above its range, so `least` skips those on a branch that the processor
+        predicts. A row holds a run of shingles, since updating an aggregate costs far more.
+        """
+        characters, last = F.col("characters"), F.col("last")
+
+        def placed(number: int) -> Column:
+            start = F.least(F.col("start") + number * _CHARACTER_BYTES, last)
+            return F.shiftrightunsigned(self._hash(characters, start), 32) * len(bins)
+
+        hashes = {f"hash_{number}": placed(number) for number in range(_SHINGLES_PER_ROW)}
+        stride = F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES)
+        runs = (
             lines.select("id", _fixed_width(F.col("line")).alias("characters"))
-            .withColumn("start", F.explode(self._starts(characters)))
-            .select("id", shingle.alias("shingle"))
+            .withColumn("last", self._last_start(characters))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), last, stride)))
+            .withColumns(hashes)
         )
-        minima = [f"min(shingle * {factor} & {2**32 - 1})" for factor in self._factors()]
-        bands = (", ".join(minima[number :: self.n_bands]) for number in range(self.n_bands))
-        buckets = [F.expr(f"xxhash64({number}, {band})") for number, band in enumerate(bands)]
-        return shingles.groupBy("id").agg(F.array(*buckets).alias("buckets"))
+
+        def minimum(number: int) -> Column:
+            within = ", ".join(f"{name} ^ {number * _BIN_WIDTH}L" for name in hashes)
+            return F.expr(f"nullif(min(least({_BIN_WIDTH}, {within})), {_BIN_WIDTH})")
+
+        return runs.groupBy("id").agg(*(minimum(at).alias(name) for at, name in enumerate(bins)))
 
     def jaccard(self) -> Jaccard:
         def hashes(characters: Column) -> Column:
@@ -74,8 +102,10 @@ class SqlShingles(_Shingles):
         )
 
     def _starts(self, characters: Column) -> Column:
-        last = F.greatest(F.length(characters) - self.size * _CHARACTER_BYTES + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+        return F.sequence(F.lit(1), self._last_start(characters), F.lit(_CHARACTER_BYTES))
+
+    def _last_start(self, characters: Column) -> Column:
+        return F.greatest(F.length(characters) - self.size * _CHARACTER_BYTES + 1, F.lit(1))
 
     def _hash(self, characters: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(characters, start, self.size * _CHARACTER_BYTES))
