@@ -31,7 +31,7 @@ def drop_repeated_lines(
     is verified exactly. A shorter line is one shingle, so it matches only its equals.
 
     The `native` form uses DataFrame functions only. The other one hashes shingles with NumPy, and
-    takes about half of the processor time.
+    takes about two thirds of the processor time.
 
     The line that stays is the first of its class by `doc_id` (nulls last, ties by a hash of the
     text) and position. Lines end at a line feed and may have any length. Blank lines always stay.

@@ -1,8 +1,13 @@
 """MinHash bands and exact Jaccard similarity of character shingles, in SQL or in NumPy.
 
-A line's shingles are its runs of `size` characters; a shorter line is one shingle. Both forms give
-the same similarities and find a pair equally often. The SQL form needs no Python on the executors,
-but updates every minimum once per shingle in a row buffer, which makes it several times slower.
+A line's shingles are its runs of `size` characters; a shorter line is one shingle. Signatures come
+from one permutation (Li, Owen and Zhang, 2012): the range of a hash is cut into bins, and the least
+hash in each bin is one MinHash. An empty bin takes that of the first filled one in a random order
+of its own (Shrivastava, 2017), so two lines of any length agree in a bin as often as their Jaccard
+similarity says.
+
+Both forms give the same similarities and find a pair equally often. The SQL form needs no Python on
+the executors, but has to set every shingle against every bin.
 """
 
 import random
@@ -23,7 +28,7 @@ from threadlens.llm.similarity import Jaccard
 _CHARACTER_BYTES = 4
 _BIN_WIDTH = 1 << 32
 _SHINGLES_PER_ROW = 32
-# The hashes of so many characters stay in the processor's cache for all permutations.
+# The hashes of so many characters stay in the processor's cache.
 _BLOCK_BYTES = 64 << 10
 
 
@@ -33,23 +38,18 @@ class _Shingles:
     n_bands: int
     band_size: int
 
-    def _factors(self) -> list[int]:
-        """One per MinHash. Multiplying by an odd factor permutes the 32-bit numbers."""
-        draw = random.Random(0)
-        return [draw.getrandbits(32) | 1 for _ in range(self.n_bands * self.band_size)]
+    def _bin_orders(self) -> list[list[int]]:
+        """For each bin, itself and then all others in a fixed random order."""
+        draw, bins = random.Random(0), range(self.n_bands * self.band_size)
+        return [list(dict.fromkeys([own, *draw.sample(bins, len(bins))])) for own in bins]
 
 
 class SqlShingles(_Shingles):
     def band_buckets(self, lines: DataFrame) -> DataFrame:
-        """`id, buckets` per distinct line, by one-permutation MinHash (Li et al., 2012).
-
-        The range of the hash is cut into bins, each of which gives one MinHash. An empty bin takes
-        that of the first filled one in a random order of its own (Shrivastava, 2017), so two lines
-        of any length agree in a bin as often as their Jaccard similarity says.
-        """
-        bins = [f"bin_{number}" for number in range(self.n_bands * self.band_size)]
-        draw = random.Random(0)
-        filled = [f"coalesce({own}, {', '.join(draw.sample(bins, len(bins)))})" for own in bins]
+        """`id, buckets` per distinct line."""
+        orders = self._bin_orders()
+        bins = [f"bin_{number}" for number in range(len(orders))]
+        filled = [f"coalesce({', '.join(bins[number] for number in order)})" for order in orders]
         rows, buckets = self._bin_minima(lines, bins), [f"band_{n}" for n in range(self.n_bands)]
         # In one step, the bands would make a method that is too long for the JVM to compile.
         for number, bucket in enumerate(buckets):
@@ -114,8 +114,8 @@ class SqlShingles(_Shingles):
 class ArrowShingles(_Shingles):
     def band_buckets(self, lines: DataFrame) -> DataFrame:
         """`id, buckets` per distinct line. Only the buckets are shuffled."""
-        factors = np.array(self._factors(), np.uint32).reshape(self.band_size, self.n_bands)
-        buckets = per_text(partial(_buckets, self.size, factors), "array<long>", F.col("line"))
+        buckets_of = partial(_buckets, self.size, self.n_bands, np.array(self._bin_orders()))
+        buckets = per_text(buckets_of, "array<long>", F.col("line"))
         return lines.select("id", buckets.alias("buckets")).distinct()
 
     def jaccard(self) -> Jaccard:
@@ -152,17 +152,31 @@ def _hashes(size: int, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(characters, size), np.column_stack([offsets[:-1], offsets[1:] - size + 1])
 
 
-def _buckets(size: int, factors: np.ndarray, lines: pa.Array) -> pa.Array:
-    """`factors` has a column for each band."""
-    minima = np.empty((factors.size, len(lines)), np.int64)
-    for block in portions(lines, _BLOCK_BYTES):
-        hashes, bounds = _hashes(size, lines[block])
-        hashes, cuts = hashes.astype(np.uint32), bounds.ravel()[:-1]
-        for number, factor in enumerate(factors.flat):
-            minima[number, block] = np.minimum.reduceat(hashes * factor, cuts)[::2]
-    numbered = scramble(minima | np.arange(factors.size)[:, None] << 32)
-    bands = numbered.reshape(*factors.shape, len(lines)).sum(axis=0)
-    return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * len(bands), bands.T.ravel())
+def _buckets(size: int, n_bands: int, orders: np.ndarray, lines: pa.Array) -> pa.Array:
+    n_bins = len(orders)
+    blocks = [_bin_minima(size, n_bins, lines[block]) for block in portions(lines, _BLOCK_BYTES)]
+    numbered = _fill_empty_bins(np.concatenate(blocks), orders) + np.arange(n_bins) * _BIN_WIDTH
+    bands = scramble(numbered).reshape(len(lines), n_bins // n_bands, n_bands).sum(axis=1)
+    return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * n_bands, bands.ravel())
+
+
+def _bin_minima(size: int, n_bins: int, lines: pa.Array) -> np.ndarray:
+    """A row per line of the least hash in each bin, or `_BIN_WIDTH`."""
+    hashes, bounds = _hashes(size, lines)
+    line = np.repeat(np.arange(len(lines)), bounds[:, 1] - bounds[:, 0])
+    placed = (hashes[np.arange(len(line)) + line * (size - 1)] & (_BIN_WIDTH - 1)) * n_bins
+    minima = np.full(len(lines) * n_bins, _BIN_WIDTH)
+    np.minimum.at(minima, line * n_bins + placed // _BIN_WIDTH, placed & (_BIN_WIDTH - 1))
+    return minima.reshape(len(lines), n_bins)
+
+
+def _fill_empty_bins(minima: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    filled = minima.copy()
+    line, own = np.nonzero(minima == _BIN_WIDTH)
+    for donors in orders.T[1:]:
+        filled[line, own] = found = minima[line, donors[own]]
+        line, own = line[found == _BIN_WIDTH], own[found == _BIN_WIDTH]
+    return filled
 
 
 def _sorted_sets(size: int, lines: pa.Array) -> list[np.ndarray]:
