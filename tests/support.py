@@ -1,6 +1,8 @@
 """Building small tables, and comparing results regardless of row order."""
 
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -17,6 +19,8 @@ from threadlens.queries import equivalent_sql
 from threadlens.sources import schemas
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64()}
+# Every task reports its metrics in up to so many bytes, whatever its result.
+_TASK_REPORT_BYTES = 10_000
 
 # 2017-01-01 UTC.
 NEW_YEAR = 1_483_228_800
@@ -75,6 +79,25 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.unset(name)
 
 
+@contextmanager
+def traffic(spark: SparkSession):
+    """Once the block has ended, the bytes that its jobs sent `to_driver` and `shuffled`."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {own for job in jobs for own in job.stageIds}):
+        stage = store.lastStageAttempt(number)
+        results = max(0, stage.resultSize() - _TASK_REPORT_BYTES * stage.numTasks())
+        moved.update(to_driver=results, shuffled=stage.shuffleWriteBytes())
+    assert moved, "no job ran"
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare DataFrames or lists of tuples as bags of rows, with a tolerance for rounding."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)

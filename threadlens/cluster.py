@@ -9,7 +9,7 @@ from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,6 +98,11 @@ class Scratch:
     def save(self, rows: DataFrame) -> Table:
         return _write_counted(rows, f"{self._root}/{self._folders.new()}")
 
+    def save_objects(self, objects: RDD) -> RDD:
+        path = f"{self._root}/{self._folders.new()}"
+        objects.saveAsPickleFile(path, batchSize=1)
+        return objects.context.pickleFile(path, minPartitions=1)
+
 
 def _write_counted(rows: DataFrame, path: str) -> Table:
     written = Observation()

@@ -14,12 +14,12 @@ from threadlens.functions.dates import utc_month
 from threadlens.functions.text import MAX_GRAM
 from threadlens.functions.vectors import vector_products
 from threadlens.operators.evaluation import area_under_roc, auc_by_tag
+from threadlens.operators.regression import Regression, training_rows
 from threadlens.operators.scoring import probability, with_flags
 from threadlens.operators.totals import by_tag
 from threadlens.operators.training import (
     MAX_ITERATIONS,
     STRENGTH,
-    Recipe,
     fit_classifiers,
     margins_of_features,
     sized_for_fitting,
@@ -66,26 +66,29 @@ def cross_validate(
     """Per tag, strength and fold, the `auc` of a classifier that was fitted on the other folds.
 
     All tags and strengths share the folds. Every row is scored by the classifiers that left its
-    fold out, so a single job measures them all.
+    fold out, so a single job measures them all. Their weights never leave the executors.
     """
     spark = training.sparkSession
     numbers = range(1, folds + 1)
-    choices = list(product(TAGS, strengths, numbers))
+    choices = list(product(map(float, strengths), numbers))
+    groups = [
+        [Regression(label, strength, max_iterations, fold) for label in range(len(TAGS))]
+        for strength, fold in choices
+    ]
+    columns = {
+        name: F.lit([choice[at] for choice in choices])[F.col("group")]
+        for at, name in enumerate(("strength", "fold"))
+    }
+    for kind in ("label", "margin"):
+        columns |= {name: F.col(f"{kind}s")[at] for at, name in enumerate(tag_columns(kind))}
     with Scratch(spark) as scratch:
         labelled = training.select("id", "features", *tag_columns("label"))
-        rows = scratch.save(assign_folds(labelled, folds, seed)).rows
-        recipes = [Recipe(*choice, max_iterations) for choice in choices]
-        fitted = dict(zip(choices, fit_classifiers(rows, vocabulary, recipes), strict=True))
-
-        def judged(strength: float) -> DataFrame:
-            groups = [[fitted[tag, strength, fold] for tag in TAGS] for fold in numbers]
-            margins = margins_of_features(rows, groups, F.col("fold") - 1)
-            return margins.withColumn("strength", F.lit(float(strength)))
-
-        areas = area_under_roc(reduce(DataFrame.union, map(judged, strengths)), "strength", "fold")
-        # One row per fit, which outlives the folds.
-        areas = spark.createDataFrame(areas.toArrow())
-    grid = [(tag.name, strength, fold) for tag, strength, fold in choices]
+        in_folds = scratch.save(assign_folds(labelled, folds, seed)).rows
+        with training_rows(in_folds, len(vocabulary), tag_columns("label")) as rows:
+            judged = rows.held_out_margins(groups).withColumns(columns).drop("labels", "margins")
+            # One row per fit, which outlives the folds.
+            areas = spark.createDataFrame(area_under_roc(judged, "strength", "fold").toArrow())
+    grid = [(tag.name, *choice) for tag in TAGS for choice in choices]
     all_folds = Window.partitionBy("tag", "strength")
     return (
         small_frame(spark, grid, "tag string, strength double, fold int")
