@@ -10,6 +10,7 @@ from tests.support import settings, traffic
 from threadlens.cluster import materialize
 from threadlens.operators import regression, validation
 from threadlens.operators.regression import Regression, training_rows
+from threadlens.operators.training import fit_classifiers
 from threadlens.operators.vocabulary import Vocabulary
 from threadlens.tags import tag_columns
 
@@ -69,3 +70,10 @@ def test_cross_validation_sends_no_weights_to_the_driver(spark, wide):
         areas = validation.cross_validate(wide, WIDE, (0.1, 1.0), 2, max_iterations=2).collect()
     assert len(areas) == 24 and all(row.mean_auc > 0.55 for row in areas)
     assert moved["to_driver"] < MODEL_BYTES
+
+
+def test_fitting_sends_only_the_final_weights_to_the_driver(spark, wide):
+    with traffic(spark) as moved:
+        classifiers = fit_classifiers(wide, WIDE)
+    assert all(own.weights[2 + at] > own.weights[0] == 0 for at, own in enumerate(classifiers))
+    assert 0 < moved["to_driver"] < (len(classifiers) + 1) * MODEL_BYTES

@@ -1,21 +1,18 @@
-"""Fitting one thresholded logistic regression per tag with Spark ML."""
+"""Fitting one thresholded logistic regression per tag."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
-from threading import Semaphore
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.cluster import cached, concurrently, small_frame
+from threadlens.cluster import small_frame
 from threadlens.functions.vectors import vector_products
+from threadlens.operators.regression import Regression, training_rows
 from threadlens.operators.scoring import LinearModel
-from threadlens.operators.totals import sums
 from threadlens.operators.vocabulary import Vocabulary
 from threadlens.sources.schemas import TABLES, ddl
 from threadlens.tags import TAGS, Tag, tag_columns
@@ -25,9 +22,6 @@ MAX_ITERATIONS = 10
 
 # Each iteration of each fit is a Spark job, so tasks with fewer rows would be mostly overhead.
 ROWS_PER_TASK = 50_000
-# Each running fit keeps its own standardised copy of the rows in executor storage.
-CONCURRENT_FITS_SETTING = "spark.threadlens.concurrentFits"
-_DEFAULT_CONCURRENT_FITS = 12
 
 # Log-odds whose probability is exactly 0 or 1 in a double.
 _CERTAIN_MARGIN = 1_000.0
@@ -78,40 +72,24 @@ def fit_classifiers(
 ) -> list[Classifier]:
     """One classifier per recipe, from rows with `features`, the six labels and perhaps a `fold`.
 
-    The fits share one cached copy of the rows and run side by side, which keeps the executors
-    busy while any one of them is between iterations. All calls of a process together run at most
-    `spark.threadlens.concurrentFits` at a time.
+    The fits share one cached copy of the rows and their passes over it. Only the final weights
+    come to the driver.
     """
-    spark = training.sparkSession
-    limit = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(_DEFAULT_CONCURRENT_FITS)))
-    n_terms, labels = len(vocabulary), tag_columns("label")
-    fold = F.col("fold") if "fold" in training.columns else F.lit(0).alias("fold")
-    with cached(training.select("features", *labels, fold)) as rows:
-        folds = rows.groupBy("fold").agg(F.count("*").alias("n_rows"), *sums(*labels)).collect()
-
-        def fit(recipe: Recipe) -> Classifier:
-            tag, strength, held_out, max_iterations = recipe
-            used = [sizes for sizes in folds if sizes.fold != held_out]
-            n_rows = sum(sizes.n_rows for sizes in used)
-            n_positive = sum(sizes[tag.label] for sizes in used)
-            described = (tag.name, tag.threshold, strength)
-            if n_positive in (0, n_rows):
-                return Classifier(*described, [0.0] * n_terms, None, int(n_positive > 0))
-
-            seen = rows if held_out is None else rows.where(F.col("fold") != held_out)
-            with _fit_slots(limit):
-                model = LogisticRegression(
-                    labelCol=tag.label, regParam=strength, maxIter=max_iterations
-                ).fit(sized_for_fitting(seen, n_rows))
-            weights = model.coefficients.toArray()[:n_terms].tolist()
-            return Classifier(*described, weights, model.intercept)
-
-        return concurrently(spark, fit, recipes, limit)
-
-
-@cache
-def _fit_slots(limit: int) -> Semaphore:
-    return Semaphore(limit)
+    regressions = [
+        Regression(TAGS.index(tag), strength, max_iterations, held_out)
+        for tag, strength, held_out, max_iterations in recipes
+    ]
+    with training_rows(training, len(vocabulary), tag_columns("label")) as rows:
+        fitted = rows.fit(regressions).collectAsMap()
+    return [_classifier(recipe, fitted[number][0]) for number, recipe in enumerate(recipes)]
+
+
+def _classifier(recipe: Recipe, fitted: np.ndarray) -> Classifier:
+    *weights, intercept = fitted.tolist()
+    described = (recipe.tag.name, recipe.tag.threshold, recipe.strength, weights)
+    if math.isinf(intercept):
+        return Classifier(*described, None, int(intercept > 0))
+    return Classifier(*described, intercept)
 
 
 def as_model(vocabulary: Vocabulary, classifiers: Sequence[Classifier]) -> LinearModel:
