@@ -86,7 +86,7 @@ class TrainingStages:
         return tables + self.classifiers
 
     def fit_and_validate(self) -> list[Classifier]:
-        """The six classifiers. Their fits and those of the cross-validation share one pool."""
+        """The six classifiers. Their fits and those of the cross-validation run side by side."""
         self.training.location()
 
         def values(stages: list[Stage]) -> list:
