@@ -1,11 +1,13 @@
 """Author influence against the exact solution of its linear system."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.support import GOOD_OR_BAD, assert_same_rows, comment, comment_frame
+from tests.support import GOOD_OR_BAD, assert_same_rows, comment, comment_frame, traffic
+from threadlens.cluster import materialize
 from threadlens.operators.comments import latest_fetches
 from threadlens.operators.influence import author_influence
 from threadlens.operators.replies import scored_reply_nodes
@@ -49,3 +51,17 @@ def test_filtered_comments_link_but_self_replies_and_lost_accounts_do_not(spark)
 
 def test_an_empty_forum_has_no_authors(spark, empty_folder):
     assert author_reply_influence(spark, empty_folder).isEmpty()
+
+
+def test_names_are_not_shuffled_again_in_every_step(spark):
+    rng = random.Random(0)
+    names = [rng.randbytes(2_000).hex() for _ in range(200)]
+    comments = [
+        comment(f"c{number}", author=name, parent_id=f"t1_c{rng.randrange(len(names))}")
+        for number, name in enumerate(names)
+    ]
+    nodes = materialize(scored_reply_nodes(comment_frame(spark, comments), GOOD_OR_BAD), "nodes")
+    with traffic(spark) as moved:
+        report = author_influence(nodes, damping=0.4)
+    assert sorted(row.author for row in report.collect()) == sorted(names)
+    assert moved["shuffled"] < 5 * sum(map(len, names))

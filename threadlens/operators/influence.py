@@ -1,14 +1,19 @@
 """The authors around whom the discussion turns: PageRank on who answers whom."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from threadlens.cluster import Scratch, Table, materialize, small_frame
+from threadlens.cluster import Scratch, Table, cached, materialize, small_frame
 from threadlens.operators.comments import has_known_author
 from threadlens.operators.replies import answered_comment
 from threadlens.operators.totals import count_flags, sums
 from threadlens.tags import tag_columns
 
+_MIN_LINKS_PER_TASK = 50_000
+_MAX_LINKS_PER_TASK = 2_000_000
+
 
 def author_influence(
     scored_nodes: DataFrame, damping: float = 0.85, max_error: float = 0.001
@@ -20,21 +25,16 @@ def author_influence(
     exact solution.
     """
     posts = scored_nodes.where(has_known_author())
-    answered = posts.select("id", "author")
-    replies = posts.select(answered_comment().alias("id"), F.col("author").alias("source"))
     own_totals = F.count_if("is_scored").alias("n_scored"), *count_flags()
     with Scratch(posts.sparkSession) as scratch:
-        authors = scratch.save(posts.groupBy("author").agg(*own_totals))
-        links = scratch.save(
-            replies.join(answered, "id")
-            .where(F.col("source") != F.col("author"))
-            .groupBy("source", "author")
-            .agg(F.count("*").alias("n_replies"))
-        ).rows
+        # Saving the authors fixes their numbers, which stand for the names in every step.
+        totals = posts.groupBy("author").agg(*own_totals)
+        authors = scratch.save(totals.withColumn("node", F.monotonically_increasing_id()))
+        links = _links(posts, authors.rows.select("author", "node"), scratch)
         floor, received = _page_rank(links, max(authors.n_rows, 1), damping, max_error, scratch)
         report = (
-            authors.rows.join(links.groupBy("author").agg(*sums("n_replies")), "author", "left")
-            .join(received, "author", "left")
+            authors.rows.join(links.rows.groupBy("node").agg(*sums("n_replies")), "node", "left")
+            .join(received, "node", "left")
             .fillna(0, ["n_replies", "received"])
             .withColumn("influence", floor + F.col("received"))
             .select("author", "n_replies", "influence", "n_scored", *tag_columns("count"))
@@ -42,28 +42,55 @@ def author_influence(
         return materialize(report, "author-influence")
 
 
+def _links(posts: DataFrame, nodes: DataFrame, scratch: Scratch) -> Table:
+    """How many replies each `source` has written to each other `node`."""
+    named = posts.select("id", answered_comment().alias("answered"), "author")
+    numbered = scratch.save(named.join(nodes.hint("merge"), "author").drop("author")).rows
+    replies = numbered.select(F.col("answered").alias("id"), F.col("node").alias("source"))
+    return scratch.save(
+        replies.join(numbered.select("id", "node").hint("merge"), "id")
+        .where(F.col("source") != F.col("node"))
+        .groupBy("source", "node")
+        .agg(F.count("*").alias("n_replies"))
+    )
+
+
 def _page_rank(
-    links: DataFrame, n_authors: int, damping: float, max_error: float, scratch: Scratch
+    links: Table, n_authors: int, damping: float, max_error: float, scratch: Scratch
 ) -> tuple[float, DataFrame]:
     """The influence that everyone has, and what each `author` has `received` on top of it.
 
     The exact ranks are a non-negative linear map of that floor. So once a step moves no rank by
     more than a small share of the floor, no rank is off by more than about twice that share.
+
+    The links are partitioned by source once and stay cached that way. A step shuffles only the
+    ranks, and each partition's sum per node.
     """
-    sent = scratch.save(links.groupBy("source").agg(F.sum("n_replies").alias("n_sent")))
+    spark = links.rows.sparkSession
+    n_busy = min(links.n_rows // _MIN_LINKS_PER_TASK, spark.sparkContext.defaultParallelism)
+    n_parts = max(2, n_busy, math.ceil(links.n_rows / _MAX_LINKS_PER_TASK))
+    by_source = links.rows.repartition(n_parts, "source")
+    sent = by_source.groupBy("source").agg(F.sum("n_replies").alias("n_sent"))
     weight = (damping * F.col("n_replies") / F.col("n_sent")).alias("weight")
-    edges = scratch.save(links.join(sent.rows, "source").select("source", "author", weight)).rows
-    nothing = small_frame(links.sparkSession, [], "author string, received double")
-    floor, ranks = 1 / n_authors, Table(nothing, 0)
-    while True:
-        before = ranks.rows.select(F.col("author").alias("source"), "received")
-        flow = F.col("weight") * (floor + F.coalesce("received", F.lit(0.0)))
-        flows = edges.join(before, "source", "left").select("author", flow.alias("received"))
-        earlier = before.toDF("author", "earlier")
-        both = flows.unionByName(earlier, allowMissingColumns=True).fillna(0)
-        ranks = scratch.save(both.groupBy("author").agg(*sums("received", "earlier")))
-        largest_move = F.max(F.abs(F.col("received") - F.col("earlier")))
-        total, moved = ranks.rows.agg(F.sum("received"), largest_move).fillna(0).first()
-        earlier_floor, floor = floor, (1 - total) / n_authors
-        if moved + abs(floor - earlier_floor) <= floor * max_error / (2 + max_error):
-            return floor, ranks.rows.drop("earlier")
+    weighted = by_source.join(sent.hint("shuffle_hash"), "source").select("source", "node", weight)
+    floor, ranks = 1 / n_authors, small_frame(spark, [], "node long, received double")
+    earlier = F.coalesce("earlier", F.lit(0.0))
+    largest_move = F.max(F.abs(F.col("received") - earlier)).alias("moved")
+    with cached(weighted.sortWithinPartitions("node")) as edges:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        edges.count()
+        while True:
+            before = ranks.toDF("at", "earlier").repartition(n_parts, "at").hint("shuffle_hash")
+            step = Observation()
+            ranks = scratch.save(
+                edges.join(before, F.col("source") == F.col("at"), "left")
+                .groupBy("node")
+                .agg(F.sum(F.col("weight") * (floor + earlier)).alias("received"))
+                .join(before, F.col("node") == F.col("at"), "left")
+                .observe(step, F.sum("received").alias("total"), largest_move)
+                .select("node", "received")
+            ).rows
+            total, moved = (step.get[name] or 0.0 for name in ("total", "moved"))
+            earlier_floor, floor = floor, (1 - total) / n_authors
+            if moved + abs(floor - earlier_floor) <= floor * max_error / (2 + max_error):
+                return floor, ranks
