@@ -32,3 +32,10 @@ def test_training_with_validation_collects_six_classifiers_and_no_more(spark, fo
         weights = training.train_classifiers(spark, folder)
     assert weights.count() == len(TAGS) * N_TERMS
     assert moved["to_driver"] < (len(TAGS) + 1) * MODEL_BYTES
+
+
+def test_cross_validation_collects_no_classifier(spark, folder):
+    with traffic(spark) as moved:
+        areas = training.cross_validation_auc(spark, folder).collect()
+    assert [row.mean_auc for row in areas] == [1.0] * 30
+    assert moved["to_driver"] < 2 * MODEL_BYTES
