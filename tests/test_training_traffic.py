@@ -1,10 +1,15 @@
 """What the training jobs send to the driver when the vocabulary is large."""
 
+import json
+
 import pytest
 
-from tests.support import comment, traffic, write_tables
+from tests.support import comment, traffic, write_lines, write_tables
 from threadlens.plans.corpus import Corpus
+from threadlens.plans.full_run import SentimentRun
+from threadlens.plans.stages import Workspace
 from threadlens.queries import training
+from threadlens.sources.dumps import LABEL_HEADER
 from threadlens.tags import SUBJECTS, TAGS, rating_column
 
 # Made up for the test: three texts without a common word, each rated often enough to count.
@@ -39,3 +44,16 @@ def test_cross_validation_collects_no_classifier(spark, folder):
         areas = training.cross_validation_auc(spark, folder).collect()
     assert [row.mean_auc for row in areas] == [1.0] * 30
     assert moved["to_driver"] < 2 * MODEL_BYTES
+
+
+def test_a_run_on_raw_files_collects_six_classifiers_and_no_more(spark, tmp_path):
+    ratings = [",".join(rating.values()) for rating in RATINGS]
+    write_lines(tmp_path / "comments" / "a.json", [*map(json.dumps, COMMENTS)])
+    write_lines(tmp_path / "submissions" / "a.json", ['{"id":"a"}'])
+    write_lines(tmp_path / "labels" / "a.csv", [LABEL_HEADER, *ratings])
+    stages = SentimentRun.from_dumps(Workspace(spark, f"{tmp_path}/stages"), str(tmp_path)).stages
+    stages.training.location()
+    with traffic(spark) as moved:
+        classifiers = stages.fit_and_validate()
+    assert [len(own.weights) for own in classifiers] == [N_TERMS] * len(TAGS)
+    assert moved["to_driver"] < (len(TAGS) + 1) * MODEL_BYTES
