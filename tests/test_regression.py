@@ -77,3 +77,14 @@ def test_fitting_sends_only_the_final_weights_to_the_driver(spark, wide):
         classifiers = fit_classifiers(wide, WIDE)
     assert all(own.weights[2 + at] > own.weights[0] == 0 for at, own in enumerate(classifiers))
     assert 0 < moved["to_driver"] < (len(classifiers) + 1) * MODEL_BYTES
+
+
+def test_a_balanced_softmax_is_the_weighted_one_of_spark_ml(narrow):
+    stances = narrow.withColumn("label", F.col("demp") - F.col("demn") + 1)
+    weights = stances.groupBy("label").agg((400 / 3 / F.count("*")).alias("weight"))
+    expected = built_in_weights(
+        stances.join(weights, "label"), weightCol="weight", regParam=0.1, maxIter=20
+    )
+    with training_rows(stances, N_USED, [F.col("label") - 1]) as rows:
+        ((_, fitted),) = rows.fit([Regression(0, 0.1, 20, balanced_softmax=True)]).collect()
+    assert fitted == pytest.approx(expected, rel=1e-8, abs=1e-12)

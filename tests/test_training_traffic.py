@@ -57,3 +57,12 @@ def test_a_run_on_raw_files_collects_six_classifiers_and_no_more(spark, tmp_path
         classifiers = stages.fit_and_validate()
     assert [len(own.weights) for own in classifiers] == [N_TERMS] * len(TAGS)
     assert moved["to_driver"] < (len(TAGS) + 1) * MODEL_BYTES
+
+
+def test_three_way_stances_collect_one_weight_per_class_and_term(spark, tmp_path):
+    folder = write_tables(tmp_path, {"forum_comments": COMMENTS, "hand_labels": RATINGS})
+    with traffic(spark) as for_vocabulary:
+        Corpus(spark, folder).training().vocabulary.location()
+    with traffic(spark) as moved:
+        assert training.three_way_stance(spark, folder).count() == 27
+    assert moved["to_driver"] < for_vocabulary["to_driver"] + (3 * len(SUBJECTS) + 1) * MODEL_BYTES

@@ -50,12 +50,16 @@ _ROUNDING = 1e-10
 
 
 class Regression(NamedTuple):
-    """What to fit: the position of a 0/1 label, an L2 penalty, and perhaps a fold to leave out."""
+    """What to fit: the position of a 0/1 label, an L2 penalty, and perhaps a fold to leave out.
+
+    A `balanced_softmax` takes a label with any few values, and weighs all of its classes alike.
+    """
 
     label: int
     strength: float
     max_iterations: int
     held_out: int | None = None
+    balanced_softmax: bool = False
 
 
 class TrainingRows:
@@ -76,7 +80,8 @@ class TrainingRows:
     def fit(self, regressions: Sequence[Regression]) -> RDD:
         """The position of each regression, and a row of its raw weights with the intercept last.
 
-        A label with one value gets zero weights and an infinite intercept.
+        A softmax has such a row per class, in ascending order. A label with one value gets zero
+        weights and an infinite intercept.
         """
         usual = max(1, _CONCURRENT_WEIGHTS // (self._n_terms + 1))
         limit = int(self._spark.conf.get(CONCURRENT_FITS_SETTING, str(usual)))
@@ -183,6 +188,8 @@ class _Fit:
         self._descent = None
         if self.is_done:
             intercepts = [math.inf if sizes[1] else -math.inf]
+        elif regression.balanced_softmax:
+            intercepts = [0.0] * len(sizes)
         else:
             intercepts = [math.log(sizes[1] / sizes[0])]
         self.weights = np.column_stack([np.zeros((len(intercepts), n_terms)), intercepts])
@@ -209,6 +216,9 @@ class _Fit:
 
     def _standardise(self, mean: np.ndarray, mean_square: np.ndarray) -> None:
         n_rows = self.sizes.total()
+        if self.regression.balanced_softmax:
+            # As many rows of equal weight would estimate the variance equally well.
+            n_rows = len(self.sizes) ** 2 / sum(1 / size for size in self.sizes.values())
         variance = (mean_square - mean**2) * n_rows / (n_rows - 1)
         self._mean = mean
         self._scale = np.where(variance > _ROUNDING * mean**2, variance, np.inf) ** -0.5
@@ -221,7 +231,12 @@ def _add_block(sums: np.ndarray, block: _Block, trial: tuple) -> None:
         return
     margins, labels = block.margins(weights), block.labels[:, regression.label]
     shares = np.full(len(labels), 1 / sizes.total())
-    targets, log_total = labels, np.logaddexp(0, margins[0])
+    if regression.balanced_softmax:
+        classes, n_rows = np.array(sorted(sizes.items())).T
+        targets, log_total = classes[:, None] == labels, np.logaddexp.reduce(margins)
+        shares *= (n_rows.mean() / n_rows) @ targets
+    else:
+        targets, log_total = labels, np.logaddexp(0, margins[0])
     sums[0] += shares @ (log_total - (targets * margins).sum(axis=0))
     errors = shares * (np.exp(margins - log_total) - targets)
     per_term = sums[1:].reshape(-1, weights.shape[1])

@@ -20,9 +20,6 @@ from threadlens.tags import TAGS, Tag, tag_columns
 STRENGTH = 1.0
 MAX_ITERATIONS = 10
 
-# Each iteration of each fit is a Spark job, so tasks with fewer rows would be mostly overhead.
-ROWS_PER_TASK = 50_000
-
 # Log-odds whose probability is exactly 0 or 1 in a double.
 _CERTAIN_MARGIN = 1_000.0
 
@@ -62,11 +59,6 @@ class Classifier:
         return math.inf if self.only_class else -math.inf
 
 
-def sized_for_fitting(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Merge partitions, without a shuffle, until each is worth a task."""
-    return rows.coalesce(max(1, math.ceil(n_rows / ROWS_PER_TASK)))
-
-
 def fit_classifiers(
     training: DataFrame, vocabulary: Vocabulary, recipes: Sequence[Recipe] = USUAL_RECIPES
 ) -> list[Classifier]:

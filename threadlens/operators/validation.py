@@ -1,15 +1,15 @@
 """Testing freshly fitted classifiers on labelled rows that they haven't seen."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.cluster import Scratch, cached, concurrently, small_frame
+from threadlens.cluster import Scratch, concurrently, small_frame
 from threadlens.functions.dates import utc_month
 from threadlens.functions.text import MAX_GRAM
 from threadlens.functions.vectors import vector_products
@@ -22,7 +22,6 @@ from threadlens.operators.training import (
     STRENGTH,
     fit_classifiers,
     margins_of_features,
-    sized_for_fitting,
 )
 from threadlens.operators.vocabulary import Vocabulary, fit_vocabulary, tokenize, vectorize
 from threadlens.tags import STANCES, SUBJECTS, TAGS, polar_tags, tag_columns
@@ -174,12 +173,12 @@ def three_way_confusion(
     """
     spark = documents.sparkSession
     vocabulary, earlier, later = _split_in_time(documents, first_test)
-    with cached(earlier) as rows:
-        predictions = concurrently(
-            spark,
-            lambda subject: _fit_stance(rows, vocabulary, subject, strength, max_iterations),
-            SUBJECTS,
-        )
+    labels = range(len(SUBJECTS))
+    # Most comments are neutral. Weighting all stances alike stops the model from always saying so.
+    regressions = [Regression(at, strength, max_iterations, balanced_softmax=True) for at in labels]
+    with training_rows(earlier, len(vocabulary), [*map(_stance, SUBJECTS)]) as rows:
+        fitted = rows.fit(regressions).collectAsMap()
+        predictions = [_predict_stance(spark, fitted[at], rows.class_sizes(at)) for at in labels]
     predicted = later.withColumns(dict(zip(SUBJECTS, predictions, strict=True)))
     cells = [cell for name in SUBJECTS for cell in (F.lit(name), _stance(name), F.col(name))]
     keys = ["subject", "actual", "predicted"]
@@ -230,29 +229,15 @@ def _stance(subject: str) -> Column:
     return F.col(positive.label) - F.col(negative.label)
 
 
-def _fit_stance(
-    training: DataFrame, vocabulary: Vocabulary, subject: str, strength: float, max_iterations: int
-) -> Column:
+def _predict_stance(spark: SparkSession, fitted: np.ndarray, sizes: Counter) -> Column:
     """The expression that predicts a subject's stance from `features`."""
-    stance = _stance(subject)
-    sizes = dict(training.groupBy(stance).count().collect())
-    stances = sorted(sizes)
-    if len(stances) < 2 or not vocabulary.terms:
+    stances, weights, intercepts = sorted(sizes), fitted[:, :-1], fitted[:, -1]
+    if len(stances) < 2 or not weights.size:
         return F.lit(max(stances, key=sizes.get, default=0))
 
-    # Most comments are neutral. Weighting all stances alike stops the model from always saying so.
-    n_rows = sum(sizes.values())
-    label = F.array_position(F.lit(stances), stance).cast("int") - 1
-    weight = F.lit([n_rows / (len(stances) * sizes[value]) for value in stances])[label]
-    rows = training.select("features", label.alias("label"), weight.alias("weight"))
-    model = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=strength, maxIter=max_iterations
-    ).fit(sized_for_fitting(rows, n_rows))
-
-    weights = np.array([model.coefficientMatrix.toArray()])
-    products = vector_products(training.sparkSession, "features", F.lit(0), weights)
+    products = vector_products(spark, "features", F.lit(0), np.array([weights]))
     scores = [
         F.struct((products[i] + intercept).alias("margin"), F.lit(stances[i]).alias("stance"))
-        for i, intercept in enumerate(model.interceptVector.toArray().tolist())
+        for i, intercept in enumerate(intercepts.tolist())
     ]
     return F.greatest(*scores)["stance"]
