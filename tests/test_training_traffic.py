@@ -66,3 +66,16 @@ def test_three_way_stances_collect_one_weight_per_class_and_term(spark, tmp_path
     with traffic(spark) as moved:
         assert training.three_way_stance(spark, folder).count() == 27
     assert moved["to_driver"] < for_vocabulary["to_driver"] + (3 * len(SUBJECTS) + 1) * MODEL_BYTES
+
+
+def test_a_restarted_run_collects_each_missing_classifier_once(spark, tmp_path):
+    folder = write_tables(tmp_path, {"forum_comments": COMMENTS, "hand_labels": RATINGS})
+    stopped, restarted = (
+        SentimentRun.from_tables(Workspace(spark, f"{folder}/run"), Corpus(spark, folder))
+        for _ in range(2)
+    )
+    stopped.stages.training.location()
+    with traffic(spark) as moved:
+        scored, _ = restarted.report_inputs()
+    assert scored.count() == len(COMMENTS)
+    assert moved["to_driver"] < (len(TAGS) + 1) * MODEL_BYTES
