@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm import support
 from tests.support import settings
+from threadlens.llm import queries
 from threadlens.llm.line_dedup import drop_repeated_lines
 
 
@@ -76,3 +77,11 @@ def test_odd_rows(spark, dedup):
     assert Counter(row[:2] for row in untouched) == Counter(support.ODD_ROWS)
     assert [(row.text, row[-1]) for row in rows if row.n_removed_lines] == [("\nnew\n", 3)]
     assert dedup(support.documents(spark, [])).collect() == []
+
+
+def test_the_ready_made_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    docs = support.numbered(spark, ["Home\nfirst", "Home\nsecond"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("pyspark.sql.udf._wrap_function", lambda *_: pytest.fail("a Python UDF"))
+    rows = sorted(queries.deduplicated_lines(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in rows] == [("Home\nfirst", 0), ("second", 1)]
