@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from tests.support import comment, traffic, write_lines, write_tables
+from tests.support import comment, settings, traffic, write_lines, write_tables
+from threadlens.operators.vocabulary import fit_vocabulary
 from threadlens.plans.corpus import Corpus
 from threadlens.plans.full_run import SentimentRun
 from threadlens.plans.stages import Workspace
@@ -79,3 +80,12 @@ def test_a_restarted_run_collects_each_missing_classifier_once(spark, tmp_path):
         scored, _ = restarted.report_inputs()
     assert scored.count() == len(COMMENTS)
     assert moved["to_driver"] < (len(TAGS) + 1) * MODEL_BYTES
+
+
+def test_terms_that_tie_for_a_full_vocabulary_stay_on_the_executors(spark):
+    documents = spark.range(40_000).selectExpr("array(string(id)) AS tokens")
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, as_if_large), traffic(spark) as moved:
+        vocabulary = fit_vocabulary(documents, min_doc_freq=1, max_terms=4_000)
+    assert vocabulary.terms == sorted(map(str, range(40_000)))[:4_000]
+    assert moved["to_driver"] < 20 * len(vocabulary)

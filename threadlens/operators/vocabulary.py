@@ -113,6 +113,10 @@ def most_frequent(terms: DataFrame, limit: int) -> DataFrame:
 def fit_vocabulary(
     documents: DataFrame, min_doc_freq: int = MIN_DOC_FREQ, max_terms: int = MAX_TERMS
 ) -> Vocabulary:
-    """Choose the vocabulary of tokenised documents. The same documents give the same numbering."""
-    chosen = term_frequencies(documents, min_doc_freq, max_terms).collect()
-    return Vocabulary(sorted(row.term for row in chosen), min_doc_freq, max_terms)
+    """Choose the vocabulary of tokenised documents. The same documents give the same numbering.
+
+    The driver gets the chosen terms and nothing else, however many others tie with the last one.
+    """
+    # With `collect`, every partition would send up to `max_terms` rows for the driver to merge.
+    chosen = term_frequencies(documents, min_doc_freq, max_terms).select("term").toArrow()
+    return Vocabulary(sorted(chosen["term"].to_pylist()), min_doc_freq, max_terms)
