@@ -23,6 +23,7 @@ RATINGS = [
 ]
 N_TERMS = len(TEXTS) * (3 * N_WORDS - 3)
 MODEL_BYTES = 8 * N_TERMS
+VOCABULARY_BYTES = 20 * N_TERMS
 
 
 @pytest.fixture
@@ -89,3 +90,14 @@ def test_terms_that_tie_for_a_full_vocabulary_stay_on_the_executors(spark):
         vocabulary = fit_vocabulary(documents, min_doc_freq=1, max_terms=4_000)
     assert vocabulary.terms == sorted(map(str, range(40_000)))[:4_000]
     assert moved["to_driver"] < 20 * len(vocabulary)
+
+
+def test_a_run_on_raw_files_collects_its_terms_without_their_counts(spark, tmp_path):
+    ratings = [",".join(rating.values()) for rating in RATINGS]
+    write_lines(tmp_path / "comments" / "a.json", [*map(json.dumps, COMMENTS)])
+    write_lines(tmp_path / "submissions" / "a.json", ['{"id":"a"}'])
+    write_lines(tmp_path / "labels" / "a.csv", [LABEL_HEADER, *ratings])
+    stages = SentimentRun.from_dumps(Workspace(spark, f"{tmp_path}/stages"), str(tmp_path)).stages
+    with traffic(spark) as moved:
+        assert len(stages.vocabulary.get()) == N_TERMS
+    assert moved["to_driver"] < VOCABULARY_BYTES
