@@ -101,3 +101,15 @@ def test_a_run_on_raw_files_collects_its_terms_without_their_counts(spark, tmp_p
     with traffic(spark) as moved:
         assert len(stages.vocabulary.get()) == N_TERMS
     assert moved["to_driver"] < VOCABULARY_BYTES
+
+
+def test_a_restarted_run_collects_a_missing_vocabulary_without_its_counts(spark, tmp_path):
+    folder = write_tables(tmp_path, {"forum_comments": COMMENTS, "hand_labels": RATINGS})
+    stopped, restarted = (
+        SentimentRun.from_tables(Workspace(spark, f"{folder}/run"), Corpus(spark, folder))
+        for _ in range(2)
+    )
+    stopped.stages.clean.location()
+    with traffic(spark) as moved:
+        assert len(restarted.stages.vocabulary.get()) == N_TERMS
+    assert moved["to_driver"] < VOCABULARY_BYTES
