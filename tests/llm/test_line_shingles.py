@@ -39,3 +39,24 @@ def test_bands_depend_on_all_shingles_of_a_line_and_on_nothing_else(spark, form)
     none_in_common = [(ring, ring[::-1]) for ring in rings] + [("a", "b"), ("Home", "Home.")]
     shared = shared_bands(spark, form, same_shingles + none_in_common)
     assert shared == [N_BANDS] * len(same_shingles) + [0] * len(none_in_common)
+
+
+def test_exactly_the_pairs_that_reach_the_threshold_are_kept(spark, form):
+    rng, pairs = random.Random(2), [("Home", "Home"), ("Home", "Home."), ("é", "e")]
+    for alphabet in (ALPHABET, ALPHABET[:26]):
+        line = "".join(rng.choices(alphabet, k=59))
+        pairs += [(line, line[cut:]) for cut in range(15)]
+        pairs += [(line + "語" * extra, line) for extra in range(15)]
+        pairs += [(line * 5, line[cut:]) for cut in range(6)]
+
+    def similarity(pair: tuple[str, str]) -> float:
+        one, other = (
+            {line[at : at + SIZE] for at in range(max(len(line) - SIZE + 1, 1))} for line in pair
+        )
+        return len(one & other) / len(one | other)
+
+    rows = [(number, *pair) for number, pair in enumerate(pairs)]
+    frame = small_frame(spark, rows, "id long, left string, right string")
+    kept = form(SIZE, N_BANDS, BAND_SIZE).jaccard().reaching(frame, 0.8).select("id").collect()
+    expected = [number for number, pair in enumerate(pairs) if similarity(pair) >= 0.8]
+    assert sorted(row.id for row in kept) == expected and 10 < len(expected) < len(pairs) - 10

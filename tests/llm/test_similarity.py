@@ -67,3 +67,17 @@ def test_a_family_and_its_distant_relatives_cost_a_few_comparisons_each(spark):
     roots = roots_in_one_bucket(spark, sets, OF_SETS._replace(of=counted.asNondeterministic()))
     assert roots == [*range(300), *[300] * 300]
     assert comparisons.value < 4 * len(sets)
+
+
+def test_sets_without_weights_lose_no_link_even_if_keys_differ_only_in_high_bits(spark):
+    rng, sets = random.Random(2), [set(range(30))]
+    for _ in range(120):
+        parent = sorted(rng.choice(sets))
+        kept = rng.sample(parent, len(parent) - rng.randrange(7))
+        sets.append({*kept, *rng.sample(range(-30, 60), rng.randrange(12))})
+    sets += [{70, 71, 72, 73}, {70, 71, 72, 73, 74}, {80}, {81}, {82}]
+    sets = [{(key // 20 << 50) + key % 20 for key in own} for own in sets]
+    plain = OF_SETS._replace(elements=lambda items: OF_SETS.elements(items).drop("weight"))
+    expected = support.components(sets, lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    assert 10 < len(set(expected)) < 100
+    assert roots_in_one_bucket(spark, sets, plain) == expected

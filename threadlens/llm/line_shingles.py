@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.reuse import bind, evaluated_once
 from threadlens.llm.batches import code_points, per_text, portions, scramble, window_hashes
-from threadlens.llm.similarity import Jaccard
+from threadlens.llm.similarity import Jaccard, Similarity
 
 _CHARACTER_BYTES = 4
 _BIN_WIDTH = 1 << 32
@@ -62,20 +62,23 @@ class SqlShingles(_Shingles):
 
         The high bits of a hash number its bin. An exclusive or clears them for the bin's own hashes
         and leaves all others above its range, so `least` skips those on a branch that the processor
-        predicts. A row holds a run of shingles, since updating an aggregate costs far more.
+        predicts. A row holds a run of shingles, since updating an aggregate costs far more. The run
+        is cut out first, so that the starts in it are constants and need no overflow check.
         """
-        characters, last = F.col("characters"), F.col("last")
+        characters, run, span = F.col("characters"), F.col("run"), self.size * _CHARACTER_BYTES
 
         def placed(number: int) -> Column:
-            start = F.least(F.col("start") + number * _CHARACTER_BYTES, last)
-            return F.shiftrightunsigned(self._hash(characters, start), 32) * len(bins)
+            start = F.least(F.lit(1 + number * _CHARACTER_BYTES), F.col("last"))
+            return F.shiftrightunsigned(_hash(run, start, span), 32) * len(bins)
 
         hashes = {f"hash_{number}": placed(number) for number in range(_SHINGLES_PER_ROW)}
-        stride = F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES)
+        stride = _SHINGLES_PER_ROW * _CHARACTER_BYTES
+        run_bytes = stride + span - _CHARACTER_BYTES
         runs = (
             lines.select("id", _fixed_width(F.col("line")).alias("characters"))
-            .withColumn("last", self._last_start(characters))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), last, stride)))
+            .withColumn("start", F.explode(_starts(characters, span, stride)))
+            .withColumn("run", F.substring(characters, F.col("start"), run_bytes))
+            .withColumn("last", _last_start(run, span))
             .withColumns(hashes)
         )
 
@@ -85,30 +88,47 @@ class SqlShingles(_Shingles):
 
         return runs.groupBy("id").agg(*(minimum(at).alias(name) for at, name in enumerate(bins)))
 
-    def jaccard(self) -> Jaccard:
-        def hashes(characters: Column) -> Column:
-            return F.transform(self._starts(characters), lambda at: self._hash(characters, at))
+    def jaccard(self) -> Similarity:
+        return _SqlJaccard(self.size)
 
-        def shingles(line: Column) -> Column:
-            return bind(_fixed_width(line), hashes)
 
-        def ratio(both: Column) -> Column:
-            one, other = both[0], both[1]
-            return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+@dataclass(frozen=True)
+class _SqlJaccard:
+    """Set operations stay out of lambdas and generators here, where Spark wouldn't compile them."""
 
-        return Jaccard(
-            _unit_elements(F.array_distinct(shingles(F.col("item")))),
-            lambda left, right: bind(F.array(shingles(left), shingles(right)), ratio),
+    size: int
+
+    def elements(self, items: DataFrame) -> DataFrame:
+        hashes = self._hashes(_fixed_width(F.col("item")), _CHARACTER_BYTES)
+        hashed = items.withColumn("item", evaluated_once(hashes))
+        return _unit_elements(F.array_distinct("item"))(hashed)
+
+    def reaching(self, pairs: DataFrame, threshold: float) -> DataFrame:
+        """The union alone rules out most pairs, since it bounds the overlap of the two lists."""
+        sides = ("left", "right")
+        both = F.concat(*map(F.make_valid_utf8, sides))
+        pairs = pairs.withColumn("is_ascii", F.length(both) == F.octet_length(both))
+        for side in sides:
+            narrow = self._hashes(F.col(side).cast("binary"), 1)
+            wide = self._hashes(_fixed_width(F.col(side)), _CHARACTER_BYTES)
+            hashes = F.when(F.col("is_ascii"), narrow).otherwise(wide)
+            pairs = pairs.withColumn(side, evaluated_once(hashes))
+        n_either = F.col("n_either")
+        return (
+            pairs.withColumn("n_either", evaluated_once(F.size(F.array_union(*sides))))
+            .where((F.size("left") + F.size("right") - n_either) / n_either >= threshold)
+            .withColumn("n_both", evaluated_once(F.size(F.array_intersect(*sides))))
+            .where(F.col("n_both") / n_either >= threshold)
         )
 
-    def _starts(self, characters: Column) -> Column:
-        return F.sequence(F.lit(1), self._last_start(characters), F.lit(_CHARACTER_BYTES))
+    def _hashes(self, characters: Column, width: int) -> Column:
+        """A hash per shingle, repeats included, of characters that take `width` bytes each."""
+        span = self.size * width
 
-    def _last_start(self, characters: Column) -> Column:
-        return F.greatest(F.length(characters) - self.size * _CHARACTER_BYTES + 1, F.lit(1))
+        def hashes(own: Column) -> Column:
+            return F.transform(_starts(own, span, width), lambda start: _hash(own, start, span))
 
-    def _hash(self, characters: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(characters, start, self.size * _CHARACTER_BYTES))
+        return bind(characters, hashes)
 
 
 class ArrowShingles(_Shingles):
@@ -118,7 +138,7 @@ class ArrowShingles(_Shingles):
         buckets = per_text(buckets_of, "array<long>", F.col("line"))
         return lines.select("id", buckets.alias("buckets")).distinct()
 
-    def jaccard(self) -> Jaccard:
+    def jaccard(self) -> Similarity:
         sets_of = partial(_sorted_sets, self.size)
 
         def keys(lines: pa.Array) -> pa.Array:
@@ -138,10 +158,22 @@ def _fixed_width(line: Column) -> Column:
     return F.encode(F.make_valid_utf8(line), "UTF-32")
 
 
+def _starts(characters: Column, span: int, stride: int) -> Column:
+    return F.sequence(F.lit(1), _last_start(characters, span), F.lit(stride))
+
+
+def _last_start(characters: Column, span: int) -> Column:
+    return F.greatest(F.length(characters) - (span - 1), F.lit(1))
+
+
+def _hash(characters: Column, start: Column, span: int) -> Column:
+    return F.xxhash64(F.substring(characters, start, span))
+
+
 def _unit_elements(keys: Column) -> Callable[[DataFrame], DataFrame]:
     def elements(items: DataFrame) -> DataFrame:
-        weighed = {"total": F.size("item"), "weight": F.lit(1), "key": F.explode("item")}
-        return items.withColumn("item", evaluated_once(keys)).withColumns(weighed).drop("item")
+        counted = {"total": F.size("item"), "key": F.explode("item")}
+        return items.withColumn("item", evaluated_once(keys)).withColumns(counted).drop("item")
 
     return elements
 

@@ -14,7 +14,7 @@ tables, which Spark splits.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,26 +25,41 @@ from threadlens.operators.membership import sparse_join
 
 _N_PIVOTS = 3
 _SIZE_STEP = 1.01
+_KEY_BITS = 44
 # Rounding must not lose a pair that lies exactly on the threshold.
 _TOLERANCE = 1e-9
 
 
+class Similarity(Protocol):
+    """A plain or weighted Jaccard similarity of items."""
+
+    def elements(self, items: DataFrame) -> DataFrame:
+        """Replace each `item` by a row per distinct `key`, with the item's `total`.
+
+        That is the sum of the keys' positive `weight`, or their number without such a column.
+        """
+
+    def reaching(self, pairs: DataFrame, threshold: float) -> DataFrame:
+        """The rows whose items `left` and `right` are at least so similar."""
+
+
 class Jaccard(NamedTuple):
-    """A plain or weighted Jaccard similarity of items.
+    """A `Similarity` that one expression gives.
 
-    `elements(items)` replaces each `item` by a row per distinct `key`, with its positive `weight`
-    and the item's `total`. `of(left, right)` is the sum of the lesser weights of two items over the
-    sum of the greater ones.
+    `of(left, right)` is the sum of the lesser weights of two items over that of the greater ones.
     """
 
     elements: Callable[[DataFrame], DataFrame]
     of: Callable[[Column, Column], Column]
 
+    def reaching(self, pairs: DataFrame, threshold: float) -> DataFrame:
+        return pairs.where(self.of(pairs.left, pairs.right) >= threshold)
+
 
 def similar_classes(
     signatures: DataFrame,
     items: Callable[[Table], DataFrame],
-    jaccard: Jaccard,
+    jaccard: Similarity,
     threshold: float,
     scratch: Scratch,
 ) -> UnionFind:
@@ -65,7 +80,7 @@ def similar_classes(
 
     def link(pairs: DataFrame) -> None:
         both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-        classes.union(both.where(jaccard.of(both.left, both.right) >= threshold).select("a", "b"))
+        classes.union(jaccard.reaching(both, threshold).select("a", "b"))
 
     link(_pivot_pairs(members.rows, scratch))
     unsettled = _unsettled(members.rows, classes, scratch)
@@ -128,11 +143,35 @@ def _prefixes(elements: DataFrame, threshold: float, scratch: Scratch) -> DataFr
     `rest` is the weight of that element and all commoner ones, and so bounds such an overlap.
     """
     shared = scratch.save(_spanning_classes(elements, "key"))
+    cut = _weighted_prefixes if "weight" in elements.columns else _plain_prefixes
+    prefixes = cut(elements.join(shared.join_side, "key"), threshold)
+    return scratch.save(prefixes.select("key", "id", "root", "total", "rest")).rows
+
+
+def _weighted_prefixes(elements: DataFrame, threshold: float) -> DataFrame:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "key")
     rest = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = elements.join(shared.join_side, "key").withColumn("rest", rest)
-    prefixes = ranked.where(F.col("rest") >= threshold * F.col("total"))
-    return scratch.save(prefixes.select("key", "id", "root", "total", "rest")).rows
+    return elements.withColumn("rest", rest).where(F.col("rest") >= threshold * F.col("total"))
+
+
+def _plain_prefixes(elements: DataFrame, threshold: float) -> DataFrame:
+    """Without weights, a position gives the `rest`, so an item is shuffled and sorted as one list.
+
+    The frequency replaces the high bits of a key. Any order that all items share will do, and keys
+    that become equal only propose more pairs.
+    """
+    frequency = F.least("frequency", F.lit(2 ** (63 - _KEY_BITS) - 1))
+    rank = F.shiftleft(frequency, _KEY_BITS).bitwiseOR(F.col("key").bitwiseAND(2**_KEY_BITS - 1))
+    items = elements.withColumn("rank", rank).groupBy("id", "root", "total")
+    n_shared = F.size("ranks")
+    length = F.greatest(n_shared - F.ceil(threshold * F.col("total")) + 1, F.lit(0))
+    rarest = F.slice(F.sort_array("ranks"), 1, length.cast("int"))
+    return (
+        items.agg(F.collect_list("rank").alias("ranks"))
+        .withColumn("n_shared", n_shared)
+        .select("id", "root", "total", "n_shared", F.posexplode(rarest).alias("n_rarer", "key"))
+        .withColumn("rest", F.col("n_shared") - F.col("n_rarer"))
+    )
 
 
 def _prefix_pairs(prefixes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
