@@ -76,6 +76,10 @@ def test_growing_tables_are_broadcast_only_if_their_size_allows(
         assert not re.search("Broadcast|Cartesian", plan_of(query(spark, awkward_folder)))
 
 
+def test_threads_meet_their_scores_without_passing_the_driver(spark, awkward_folder, plan_of):
+    assert "Broadcast" not in plan_of(reports.sentiment_by_submission_score(spark, awkward_folder))
+
+
 def test_only_the_bounded_label_filter_is_broadcast_and_few_unrated_bodies_are_shuffled(
     spark, sample, plan_of
 ):

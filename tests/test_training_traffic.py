@@ -24,6 +24,8 @@ RATINGS = [
 N_TERMS = len(TEXTS) * (3 * N_WORDS - 3)
 MODEL_BYTES = 8 * N_TERMS
 VOCABULARY_BYTES = 20 * N_TERMS
+MANY_RATINGS = [RATINGS[number % 3] | {"input_id": f"c{number}"} for number in range(100_000)]
+FILTER_BYTES = 5 * len(MANY_RATINGS)
 
 
 @pytest.fixture
@@ -113,3 +115,14 @@ def test_a_restarted_run_collects_a_missing_vocabulary_without_its_counts(spark,
     with traffic(spark) as moved:
         assert len(restarted.stages.vocabulary.get()) == N_TERMS
     assert moved["to_driver"] < VOCABULARY_BYTES
+
+
+def test_a_run_on_raw_files_keeps_its_ratings_on_the_executors(spark, tmp_path):
+    ratings = [",".join(rating.values()) for rating in MANY_RATINGS]
+    write_lines(tmp_path / "comments" / "a.json", [*map(json.dumps, COMMENTS)])
+    write_lines(tmp_path / "submissions" / "a.json", ['{"id":"a"}'])
+    write_lines(tmp_path / "labels" / "a.csv", [LABEL_HEADER, *ratings])
+    stages = SentimentRun.from_dumps(Workspace(spark, f"{tmp_path}/stages"), str(tmp_path)).stages
+    with traffic(spark) as moved:
+        assert stages.labelled.get().count() == len(COMMENTS)
+    assert moved["to_driver"] < FILTER_BYTES

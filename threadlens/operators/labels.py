@@ -24,13 +24,14 @@ def _subjects_and_ratings() -> Column:
 def match_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per pair of a prepared comment and a rating of it; repeats on both sides multiply.
 
-    Ratings grow with the corpus, so the join carries no hint: Spark broadcasts them while they are
-    small and splits skewed partitions once they aren't. A Bloom filter of bounded size drops nearly
-    all unrated comments in the scan, so that their bodies are never shuffled.
+    Ratings grow with the corpus and compress so well that Spark would broadcast a million of them,
+    so they are merged on the executors, with skewed partitions split. The driver gets only a Bloom
+    filter of bounded size, which drops nearly all unrated comments before they are shuffled.
     """
     ratings = labels.select(F.col("input_id").alias("id"), *RATING_COLUMNS)
     bodies = comments.select("id", "body", "created_utc")
-    return keep_likely(bodies, bodies.id, ratings.select("id"), ratings.count()).join(ratings, "id")
+    likely = keep_likely(bodies, bodies.id, ratings.select("id"), ratings.count())
+    return likely.join(ratings.hint("merge"), "id")
 
 
 def with_tag_labels(rated: DataFrame) -> DataFrame:

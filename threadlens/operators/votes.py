@@ -23,8 +23,12 @@ def sentiment_by_score_bucket(scored: DataFrame, width: int = 100) -> DataFrame:
 
 
 def with_submission_score(threads: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Thread totals, once for each fetch of the thread's submission, with that fetch's `score`."""
-    return threads.join(submissions.select(F.col("id").alias("link_id"), "score"), "link_id")
+    """Thread totals, once for each fetch of the thread's submission, with that fetch's `score`.
+
+    Both sides have about a row per thread, so neither is worth broadcasting through the driver.
+    """
+    scores = submissions.select(F.col("id").alias("link_id"), "score")
+    return threads.join(scores.hint("merge"), "link_id")
 
 
 def sentiment_by_submission_score(voted_threads: DataFrame) -> DataFrame:
