@@ -126,3 +126,15 @@ def test_a_run_on_raw_files_keeps_its_ratings_on_the_executors(spark, tmp_path):
     with traffic(spark) as moved:
         assert stages.labelled.get().count() == len(COMMENTS)
     assert moved["to_driver"] < FILTER_BYTES
+
+
+def test_a_restarted_run_keeps_its_saved_ratings_on_the_executors(spark, tmp_path):
+    folder = write_tables(tmp_path, {"forum_comments": COMMENTS, "hand_labels": MANY_RATINGS})
+    stopped, restarted = (
+        SentimentRun.from_tables(Workspace(spark, f"{folder}/run"), Corpus(spark, folder))
+        for _ in range(2)
+    )
+    with traffic(spark) as moved:
+        stopped.stages.labelled.location()
+        assert restarted.stages.labelled.get().count() == len(COMMENTS)
+    assert moved["to_driver"] < FILTER_BYTES
